@@ -1,0 +1,22 @@
+"""Detector jobs agree with the reference SQL on the stored telemetry."""
+
+import pytest
+from frames import assert_same_rows
+
+from roadsense.plans import detection
+from roadsense.plans.sql import reference_sql
+
+JOBS = {
+    "motion_features": detection.motion_features_report,
+    "crash_signals": detection.crash_signals,
+    "crash_signals_record_time": detection.crash_signals_record_time,
+    "engine_load_stats": detection.engine_load_stats_report,
+    "engine_signals": detection.engine_signals,
+    "engine_signals_record_time": detection.engine_signals_record_time,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, sf001, name):
+    rows = assert_same_rows(JOBS[name](spark, sf001), sf001, reference_sql(name))
+    assert rows > 0
