@@ -66,3 +66,33 @@ def with_previous(
             F.when(F.col("_pos") == 1, F.col("_prior_tail").getField(c)).otherwise(F.col(f"_lag_{c}")),
         )
     return joined.drop("_bucket", "_pos", "_prior_tail", *[f"_lag_{c}" for c in carry])
+
+
+def running_max(
+    df: DataFrame,
+    key: str | None,
+    time_col: str,
+    value: str,
+    out: str,
+    inclusive: bool = True,
+    bucket: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same ``key`` at or before ``time_col``.
+
+    With ``inclusive=False`` only rows strictly earlier count. ``key=None`` takes
+    the maximum over the whole table (a fleet-wide clock). As in
+    ``with_previous``, the work is cut into (key, time bucket) partitions: a
+    running maximum inside each bucket, plus the maximum of all earlier buckets
+    from a small per-bucket summary joined back on (key, bucket).
+    """
+    width = duration_micros(bucket)
+    keys = [key] if key else []
+    staged = df.withColumn("_bucket", time_bucket(time_col, width)).withColumn("_us", F.unix_micros(F.col(time_col)))
+    upper = 0 if inclusive else -1
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, upper)
+    staged = staged.withColumn("_within", F.max(value).over(within))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(*keys, "_bucket", F.max("_bucket_max").over(before).alias("_prefix"))
+    joined = staged.join(prefix, on=[*keys, "_bucket"], how="left")
+    return joined.withColumn(out, F.greatest("_within", "_prefix")).drop("_bucket", "_us", "_within", "_prefix")
