@@ -19,32 +19,37 @@ def severity_icon(severity: Column) -> Column:
     return F.coalesce(F.try_element_at(icons, severity), F.lit(DEFAULT_ICON))
 
 
-def with_verdict(df: DataFrame, alert_json: str, prefix: str = "_") -> DataFrame:
-    """Add ``severity``, ``explanation`` and ``recommended_action`` read from the VARIANT column ``alert_json``.
+def verdict_fields(alert_json: Column) -> Column:
+    """struct(severity, explanation, recommended_action) from an ``alert_json`` member (VARIANT).
 
     An embedded object is used as is; a string is parsed whole as one JSON value,
     and text that does not parse becomes the explanation; an absent member counts
-    as empty text. A verdict that is not an object gives '?', '' and ''. Each step
-    is its own column so the parse runs once per record.
+    as empty text. A verdict that is not an object gives '?', '' and ''.
     """
-    a = F.col(alert_json)
-    text_col, parsed_col, verdict_col = prefix + "text", prefix + "parsed_text", prefix + "verdict"
-    df = df.withColumn(text_col, F.when(a.isNull(), F.lit("")).when(J.is_string(a), J.as_string(a)))
-    df = df.withColumn(parsed_col, J.parse_exact(F.col(text_col)))
-    df = df.withColumn(verdict_col, F.when(F.col(text_col).isNotNull(), F.col(parsed_col)).otherwise(a))
-    text, verdict = F.col(text_col), F.col(verdict_col)
-    unparsed = text.isNotNull() & F.col(parsed_col).isNull()
-    is_obj = J.is_object(verdict)
-    sev = J.as_string(J.member(verdict, "severity"))
-    severity = F.when(is_obj & sev.isNotNull() & (sev != ""), F.upper(sev)).otherwise(F.lit(UNKNOWN))
-    explanation = F.coalesce(J.as_string(J.member(verdict, "explanation")), F.lit(""))
-    action = F.coalesce(J.as_string(J.member(verdict, "recommended_action")), F.lit(""))
-    return (
-        df.withColumn("severity", F.when(unparsed, F.lit(UNKNOWN)).otherwise(severity))
-        .withColumn("explanation", F.when(unparsed, text).when(is_obj, explanation).otherwise(F.lit("")))
-        .withColumn("recommended_action", F.when(unparsed, F.lit("")).when(is_obj, action).otherwise(F.lit("")))
-        .drop(text_col, parsed_col, verdict_col)
-    )
+
+    def from_member(a: Column) -> Column:
+        def from_text(text: Column) -> Column:
+            def from_parsed(parsed: Column) -> Column:
+                def from_verdict(v: Column) -> Column:
+                    unparsed = text.isNotNull() & parsed.isNull()
+                    is_obj = J.is_object(v)
+                    sev = J.as_string(J.member(v, "severity"))
+                    severity = F.when(is_obj & sev.isNotNull() & (sev != ""), F.upper(sev)).otherwise(F.lit(UNKNOWN))
+                    explanation = F.coalesce(J.as_string(J.member(v, "explanation")), F.lit(""))
+                    action = F.coalesce(J.as_string(J.member(v, "recommended_action")), F.lit(""))
+                    return F.struct(
+                        F.when(unparsed, F.lit(UNKNOWN)).otherwise(severity).alias("severity"),
+                        F.when(unparsed, text).when(is_obj, explanation).otherwise(F.lit("")).alias("explanation"),
+                        F.when(unparsed, F.lit("")).when(is_obj, action).otherwise(F.lit("")).alias("recommended_action"),
+                    )
+
+                return J.bind(F.when(text.isNotNull(), parsed).otherwise(a), from_verdict)
+
+            return J.bind(J.parse_exact(text), from_parsed)
+
+        return J.bind(F.when(a.isNull(), F.lit("")).when(J.is_string(a), J.as_string(a)), from_text)
+
+    return J.bind(alert_json, from_member)
 
 
 def render_message(icon: Column, kind: Column, vehicle_id: Column, severity: Column, explanation: Column, action: Column) -> Column:

@@ -117,3 +117,14 @@ def object_entries_as_text(v: Column) -> Column:
 
 def object_keys(v: Column) -> Column:
     return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+
+
+def bind(value: Column, fn) -> Column:
+    """``fn(v)`` with ``v`` bound to ``value``, so ``value`` is computed once however often ``fn`` uses it.
+
+    Filter pushdown replaces a column alias by its whole expression at every
+    place it is used; an expression that refers to a parsed document forty
+    times would parse it forty times. Inside ``bind`` the document is one
+    lambda variable, so it is parsed once per row wherever the result goes.
+    """
+    return F.transform(F.array(value), fn).getItem(0)

@@ -8,7 +8,7 @@ live stream of both topics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.config import CRASH, CRASH_ALERTS_TOPIC, ENGINE
@@ -33,28 +33,48 @@ def _vehicle_text(v):
     )
 
 
+def record_parts(value: Column) -> Column:
+    """struct(rec, a, verdict) of an alert record, from a single parse.
+
+    ``rec`` is the record when it is exactly one JSON object (else null), ``a``
+    its ``alert_json`` member, ``verdict`` that member parsed when it is text.
+    """
+
+    def from_rec(rec: Column) -> Column:
+        def from_member(a: Column) -> Column:
+            verdict = F.when(J.is_string(a), J.parse_exact(J.as_string(a))).otherwise(a)
+            return F.struct(rec.alias("rec"), a.alias("a"), verdict.alias("verdict"))
+
+        return J.bind(J.member(rec, "alert_json"), from_member)
+
+    return J.bind(J.bind(J.parse_exact(value), lambda p: F.when(J.is_object(p), p)), from_rec)
+
+
 def parse_alerts(records: DataFrame) -> DataFrame:
     """kind, record_time, parseable, vehicle_id, severity, icon, explanation, recommended_action.
 
     Keeps ``topic``, ``record_key`` and ``value`` as well for later steps.
     """
-    staged = records.withColumn("_parsed", J.parse_exact(F.col("value")))
-    staged = staged.withColumn("_rec", F.when(J.is_object(F.col("_parsed")), F.col("_parsed")))
-    staged = staged.withColumn("_alert_json", J.member(F.col("_rec"), "alert_json"))
-    staged = A.with_verdict(staged, "_alert_json")
-    ok = F.col("_rec").isNotNull()
-    out = staged.select(
-        "topic",
-        "record_key",
-        "value",
-        alert_kind(F.col("topic")).alias("kind"),
-        "record_time",
-        ok.alias("parseable"),
-        F.when(ok, _vehicle_text(F.col("_rec"))).otherwise(F.lit(A.UNKNOWN)).alias("vehicle_id"),
-        F.when(ok, F.col("severity")).otherwise(F.lit(A.UNKNOWN)).alias("severity"),
-        F.when(ok, F.col("explanation")).otherwise(F.lit("")).alias("explanation"),
-        F.when(ok, F.col("recommended_action")).otherwise(F.lit("")).alias("recommended_action"),
-    )
+
+    def fields(parts: Column) -> Column:
+        rec = parts["rec"]
+        ok = rec.isNotNull()
+
+        def from_verdict(v: Column) -> Column:
+            return F.struct(
+                ok.alias("parseable"),
+                F.when(ok, _vehicle_text(rec)).otherwise(F.lit(A.UNKNOWN)).alias("vehicle_id"),
+                F.when(ok, v["severity"]).otherwise(F.lit(A.UNKNOWN)).alias("severity"),
+                F.when(ok, v["explanation"]).otherwise(F.lit("")).alias("explanation"),
+                F.when(ok, v["recommended_action"]).otherwise(F.lit("")).alias("recommended_action"),
+            )
+
+        return J.bind(A.verdict_fields(parts["a"]), from_verdict)
+
+    parsed = J.bind(record_parts(F.col("value")), fields)
+    out = records.select(
+        "topic", "record_key", "value", alert_kind(F.col("topic")).alias("kind"), "record_time", parsed.alias("_f")
+    ).select("topic", "record_key", "value", "kind", "record_time", "_f.*")
     return out.withColumn("icon", A.severity_icon(F.col("severity")))
 
 
@@ -78,28 +98,22 @@ def alert_feed(records: DataFrame) -> DataFrame:
     return render_alerts(parse_alerts(records)).select("kind", "record_time", "vehicle_id", "severity", "message")
 
 
-def _stage_verdict(records: DataFrame) -> DataFrame:
-    """Add ``_rec`` (the record object), ``_a`` (its alert_json member) and ``_verdict``, one column each."""
-    staged = records.withColumn("_parsed", J.parse_exact(F.col("value")))
-    staged = staged.withColumn("_rec", F.when(J.is_object(F.col("_parsed")), F.col("_parsed")))
-    staged = staged.withColumn("_a", J.member(F.col("_rec"), "alert_json"))
-    a = F.col("_a")
-    return staged.withColumn("_verdict", F.when(J.is_string(a), J.parse_exact(J.as_string(a))).otherwise(a))
-
-
 def parse_failures(records: DataFrame) -> DataFrame:
     """topic, record_time, problem, value for every record the consumer cannot fully use."""
-    staged = _stage_verdict(records)
-    rec, a, verdict = F.col("_rec"), F.col("_a"), F.col("_verdict")
-    sev = J.member(verdict, "severity")
-    problem = (
-        F.when(rec.isNull(), F.lit("RECORD_NOT_OBJECT"))
-        .when(J.is_null_or_absent(a) | (F.coalesce(J.as_string(a), F.lit("x")) == ""), F.lit("VERDICT_MISSING"))
-        .when(J.is_string(a) & verdict.isNull(), F.lit("VERDICT_NOT_JSON"))
-        .when(~J.is_object(verdict), F.lit("VERDICT_NOT_OBJECT"))
-        .when(~J.is_string(sev) | (F.coalesce(J.as_string(sev), F.lit("")) == ""), F.lit("NO_SEVERITY"))
-    )
-    return staged.select("topic", "record_time", problem.alias("problem"), "value").where(F.col("problem").isNotNull())
+
+    def first_problem(parts: Column) -> Column:
+        rec, a, verdict = parts["rec"], parts["a"], parts["verdict"]
+        sev = J.member(verdict, "severity")
+        return (
+            F.when(rec.isNull(), F.lit("RECORD_NOT_OBJECT"))
+            .when(J.is_null_or_absent(a) | (F.coalesce(J.as_string(a), F.lit("x")) == ""), F.lit("VERDICT_MISSING"))
+            .when(J.is_string(a) & verdict.isNull(), F.lit("VERDICT_NOT_JSON"))
+            .when(~J.is_object(verdict), F.lit("VERDICT_NOT_OBJECT"))
+            .when(~J.is_string(sev) | (F.coalesce(J.as_string(sev), F.lit("")) == ""), F.lit("NO_SEVERITY"))
+        )
+
+    problem = J.bind(record_parts(F.col("value")), first_problem)
+    return records.select("topic", "record_time", problem.alias("problem"), "value").where(F.col("problem").isNotNull())
 
 
 def _problems(verdict, not_json):
@@ -127,16 +141,18 @@ def verdict_conformance(records: DataFrame) -> DataFrame:
     BAD_SEVERITY (not exactly LOW, MEDIUM, HIGH or CRITICAL), NO_EXPLANATION,
     NO_ACTION, EXTRA_KEYS.
     """
-    staged = _stage_verdict(records).where(F.col("_rec").isNotNull())
-    a, verdict = F.col("_a"), F.col("_verdict")
-    not_json = J.is_null_or_absent(a) | (J.is_string(a) & verdict.isNull())
-    staged = staged.withColumn("problems", _problems(verdict, not_json))
-    return staged.select(
-        "topic",
-        "record_time",
-        _vehicle_text(F.col("_rec")).alias("vehicle_id"),
-        (F.size("problems") == 0).alias("conforms"),
-        "problems",
+
+    def check(parts: Column) -> Column:
+        rec, a, verdict = parts["rec"], parts["a"], parts["verdict"]
+        not_json = J.is_null_or_absent(a) | (J.is_string(a) & verdict.isNull())
+        return F.struct(
+            rec.isNotNull().alias("is_record"), _vehicle_text(rec).alias("vehicle_id"), _problems(verdict, not_json).alias("problems")
+        )
+
+    staged = records.select("topic", "record_time", J.bind(record_parts(F.col("value")), check).alias("_c"))
+    return staged.where(F.col("_c.is_record")).select(
+        "topic", "record_time", F.col("_c.vehicle_id").alias("vehicle_id"),
+        (F.size("_c.problems") == 0).alias("conforms"), F.col("_c.problems").alias("problems"),
     )
 
 

@@ -118,9 +118,10 @@ def record_reasons(v: Column) -> Column:
 
 def judge_device_records(records: DataFrame) -> DataFrame:
     """Normalised columns plus ``reasons`` (empty when accepted), ``record_key`` and raw ``value``."""
-    parsed = J.parse_exact(F.col("value"))
-    staged = records.withColumn("_v", F.when(J.is_object(parsed), parsed))
-    reasons = F.when(F.col("_v").isNull(), F.array(F.lit(UNPARSEABLE))).otherwise(record_reasons(F.col("_v")))
+    staged = records.withColumn("_v", J.bind(J.parse_exact(F.col("value")), lambda p: F.when(J.is_object(p), p)))
+    reasons = J.bind(
+        F.col("_v"), lambda v: F.when(v.isNull(), F.array(F.lit(UNPARSEABLE))).otherwise(record_reasons(v))
+    )
     return staged.select(
         *normalized_columns(F.col("_v"), F.col("record_time")),
         reasons.alias("reasons"),
@@ -131,9 +132,8 @@ def judge_device_records(records: DataFrame) -> DataFrame:
 
 def normalize_device_records(records: DataFrame) -> DataFrame:
     """Every record whose value is one JSON object, in the telemetry schema plus device extras."""
-    parsed = J.parse_exact(F.col("value"))
-    staged = records.withColumn("_v", parsed).where(J.is_object(F.col("_v")))
-    return staged.select(*normalized_columns(F.col("_v"), F.col("record_time")))
+    staged = records.withColumn("_v", J.bind(J.parse_exact(F.col("value")), lambda p: F.when(J.is_object(p), p)))
+    return staged.where(F.col("_v").isNotNull()).select(*normalized_columns(F.col("_v"), F.col("record_time")))
 
 
 NORMALIZED_FIELDS = [

@@ -59,8 +59,9 @@ def engine_alerts(spark: SparkSession, data_dir: str, model_factory=enrich.offli
 
 def reply_verdict(df: DataFrame, reply_col: str) -> DataFrame:
     """Add severity, explanation and recommended_action read from a raw reply string."""
-    staged = df.withColumn("_reply_variant", F.col(reply_col).cast("variant"))
-    return A.with_verdict(staged, "_reply_variant").drop("_reply_variant")
+    return df.withColumn("_verdict_fields", A.verdict_fields(F.col(reply_col).cast("variant"))).select(
+        *df.columns, "_verdict_fields.*"
+    )
 
 
 def offline_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
