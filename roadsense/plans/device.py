@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from roadsense.operators import device
 from roadsense.session import new_run_dir
 from roadsense.sources import TableStore, read_device_records
+from roadsense.sources.tables import spread_for_parsing
 
 
 def device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firmware payloads in the telemetry schema, every parseable record kept."""
-    return device.normalize_device_records(read_device_records(spark, data_dir))
+    return device.normalize_device_records(spread_for_parsing(read_device_records(spark, data_dir)))
 
 
 def run_device_ingest(records: DataFrame, store: TableStore) -> None:
@@ -23,10 +24,10 @@ def run_device_ingest(records: DataFrame, store: TableStore) -> None:
 def device_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted device rows appended to the telemetry table; rejects quarantined with reasons."""
     store = TableStore(spark, new_run_dir(spark, "device_ingest"))
-    run_device_ingest(read_device_records(spark, data_dir), store)
+    run_device_ingest(spread_for_parsing(read_device_records(spark, data_dir)), store)
     return store.read("telemetry")
 
 
 def device_record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device records that cannot become telemetry, with the failing field names."""
-    return device.device_quarantine(device.judge_device_records(read_device_records(spark, data_dir)))
+    return device.device_quarantine(device.judge_device_records(spread_for_parsing(read_device_records(spark, data_dir))))
