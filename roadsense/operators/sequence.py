@@ -38,34 +38,32 @@ def with_previous(
 
     ``order`` names the sort columns within a key, time first, each ascending
     with nulls first; rows with a null ``time_col`` must be filtered out by the
-    caller. Columns in ``carry``
-    take the value of the row immediately before in that order, or null for a
-    key's first row.
+    caller; rows with a null key are dropped. Columns in ``carry`` take the value
+    of the row immediately before in that order, or null for a key's first row.
     """
     width = duration_micros(bucket)
-    staged = df.withColumn("_bucket", time_bucket(time_col, width))
+    # Rows without a key belong to no series. Filtering them here also keeps both branches of
+    # the plan identical, so the tail branch reuses the readings' shuffle instead of redoing it.
+    staged = df.where(F.col(key).isNotNull()).withColumn("_bucket", time_bucket(time_col, width))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    staged = staged.withColumn("_pos", F.row_number().over(in_bucket))
+    # One window pass gives each row's predecessor inside its bucket and marks the bucket's last row.
+    staged = staged.withColumn("_first", F.lag(F.lit(1)).over(in_bucket).isNull())
+    staged = staged.withColumn("_last", F.lead(F.lit(1)).over(in_bucket).isNull())
     for c in carry:
         staged = staged.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
 
-    # Struct comparison goes field by field with nulls lowest: the same total order.
-    order_struct = F.struct(*[F.col(c) for c in order])
-    tails = staged.groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), order_struct).alias("_tail")
-    )
+    tails = staged.where("_last").select(key, "_bucket", F.struct(*[F.col(c).alias(c) for c in carry]).alias("_tail"))
     by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    prior_tail = tails.select(
-        key, "_bucket", F.lag("_tail").over(by_bucket).alias("_prior_tail")
-    )
+    prior_tail = tails.select(key, "_bucket", F.lag("_tail").over(by_bucket).alias("_prior_tail"))
 
-    joined = staged.join(prior_tail, on=[key, "_bucket"], how="left")
+    # Sort-merge join: the readings stay where the window put them, only the small tail table moves.
+    joined = staged.join(prior_tail.hint("merge"), on=[key, "_bucket"], how="left")
     for c in carry:
         joined = joined.withColumn(
             prefix + c,
-            F.when(F.col("_pos") == 1, F.col("_prior_tail").getField(c)).otherwise(F.col(f"_lag_{c}")),
+            F.when(F.col("_first"), F.col("_prior_tail").getField(c)).otherwise(F.col(f"_lag_{c}")),
         )
-    return joined.drop("_bucket", "_pos", "_prior_tail", *[f"_lag_{c}" for c in carry])
+    return joined.drop("_bucket", "_first", "_last", "_prior_tail", *[f"_lag_{c}" for c in carry])
 
 
 def running_max(
@@ -94,5 +92,5 @@ def running_max(
     summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*keys, "_bucket", F.max("_bucket_max").over(before).alias("_prefix"))
-    joined = staged.join(prefix, on=[*keys, "_bucket"], how="left")
+    joined = staged.join(prefix.hint("merge"), on=[*keys, "_bucket"], how="left")
     return joined.withColumn(out, F.greatest("_within", "_prefix")).drop("_bucket", "_us", "_within", "_prefix")
