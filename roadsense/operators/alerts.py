@@ -8,13 +8,13 @@ live stream of both topics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.config import CRASH, CRASH_ALERTS_TOPIC, ENGINE
 from roadsense.functions import alerts as A
 from roadsense.functions import json as J
-from roadsense.functions.time import diff_ms, micros, utc_day
+from roadsense.functions.time import diff_ms, utc_day
 
 SEVERITIES = list(A.SEVERITY_ICONS)
 VERDICT_KEYS = ["severity", "explanation", "recommended_action"]
@@ -188,17 +188,11 @@ def latest_alert_per_vehicle(records: DataFrame) -> DataFrame:
 
 def vehicle_alert_history(records: DataFrame) -> DataFrame:
     """Each vehicle's alerts with seq (ties share) and the gap to the latest strictly earlier alert."""
-    alerts = known_vehicle_alerts(records).withColumn("_us", micros("record_time"))
-    by_time = Window.partitionBy("vehicle_id").orderBy("_us")
-    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
-    return alerts.select(
-        "vehicle_id",
-        "record_time",
-        "kind",
-        "severity",
-        F.rank().over(by_time).cast("bigint").alias("seq"),
-        diff_ms(F.col("record_time"), F.timestamp_micros(F.max("_us").over(earlier))).alias("gap_ms"),
-    )
+    from roadsense.operators.sequence import time_rank
+
+    alerts = known_vehicle_alerts(records).select("vehicle_id", "record_time", "kind", "severity")
+    ranked = time_rank(alerts, "vehicle_id", "record_time", bucket="1 day")
+    return ranked.select("vehicle_id", "record_time", "kind", "severity", "seq", diff_ms("record_time", "prev_time").alias("gap_ms"))
 
 
 def redeliveries(records: DataFrame) -> DataFrame:

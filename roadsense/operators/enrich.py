@@ -63,18 +63,18 @@ def load_agents(configs: DataFrame) -> dict[str, Agent]:
     return agents
 
 
-def crash_requests(signals: DataFrame) -> DataFrame:
-    """kind, vehicle_id, signal_time, prompt for crash signals, plus their measured values."""
+def crash_requests(signals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """kind, vehicle_id, signal_time, prompt for crash signals, plus their measured values and ``keep``."""
     return signals.select(
-        F.lit(CRASH).alias("kind"), "vehicle_id", "signal_time", crash_prompt().alias("prompt"),
+        *keep, F.lit(CRASH).alias("kind"), "vehicle_id", "signal_time", crash_prompt().alias("prompt"),
         "speed_delta", "accel_mag", "reason",
     )
 
 
-def engine_requests(signals: DataFrame) -> DataFrame:
-    """kind, vehicle_id, signal_time (the window end), prompt for engine signals."""
+def engine_requests(signals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """kind, vehicle_id, signal_time (the window end), prompt for engine signals, plus ``keep``."""
     return signals.select(
-        F.lit(ENGINE).alias("kind"), "vehicle_id", F.col("window_end").alias("signal_time"),
+        *keep, F.lit(ENGINE).alias("kind"), "vehicle_id", F.col("window_end").alias("signal_time"),
         engine_prompt().alias("prompt"), "avg_load", "stddev_load", "load_range", "reason",
     )
 

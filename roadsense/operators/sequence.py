@@ -94,3 +94,35 @@ def running_max(
     prefix = summary.select(*keys, "_bucket", F.max("_bucket_max").over(before).alias("_prefix"))
     joined = staged.join(prefix.hint("merge"), on=[*keys, "_bucket"], how="left")
     return joined.withColumn(out, F.greatest("_within", "_prefix")).drop("_bucket", "_us", "_within", "_prefix")
+
+
+def time_rank(
+    df: DataFrame, key: str, time_col: str, seq: str = "seq", prev_time: str = "prev_time", bucket: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """Add ``seq`` (1 + rows of the key strictly earlier, so ties share) and ``prev_time``
+    (the greatest strictly earlier time of the key, null for the first).
+
+    Computed per (key, time bucket) with a small per-bucket summary for the
+    earlier buckets, so a hot key is spread over its buckets.
+    """
+    width = duration_micros(bucket)
+    staged = (
+        df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .withColumn("_bucket", time_bucket(time_col, width))
+        .withColumn("_us", F.unix_micros(F.col(time_col)))
+    )
+    within = Window.partitionBy(key, "_bucket").orderBy("_us")
+    staged = staged.withColumn("_rank_in", F.rank().over(within)).withColumn(
+        "_prev_in", F.max("_us").over(within.rangeBetween(Window.unboundedPreceding, -1))
+    )
+    summary = staged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max("_us").alias("_max"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(
+        key, "_bucket", F.sum("_n").over(before).alias("_before_n"), F.max("_max").over(before).alias("_before_max")
+    )
+    joined = staged.join(prefix.hint("merge"), on=[key, "_bucket"], how="left")
+    return (
+        joined.withColumn(seq, (F.col("_rank_in") + F.coalesce("_before_n", F.lit(0))).cast("bigint"))
+        .withColumn(prev_time, F.timestamp_micros(F.coalesce("_prev_in", "_before_max")))
+        .drop("_bucket", "_us", "_rank_in", "_prev_in", "_before_n", "_before_max")
+    )

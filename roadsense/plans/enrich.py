@@ -7,7 +7,7 @@ model twice for a stored alert and never sees two different replies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
@@ -127,9 +127,11 @@ def agent_verdict_attempts(spark: SparkSession, data_dir: str, model_factory=enr
 class AlertFlow:
     """The batch alert flow over one store: signals, agent calls, stored alerts, rendered feed.
 
-    Rerunning over the same store reuses every stored alert; only signals
-    without one are sent to the model. A signal is identified by kind, vehicle,
-    time, prompt and its copy number, so repeated signals each get an alert.
+    Each stored signal gets an id when it is written. A rerun over the same
+    store reuses the stored signals and every stored alert; only signals
+    without an alert are sent to the model. Repeated signals are separate rows
+    with their own ids, so each gets its own alert and no group of copies is
+    ever gathered in one place.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, settings: FlowSettings = FlowSettings(), model_factory=enrich.offline_model):
@@ -139,28 +141,26 @@ class AlertFlow:
         self.model_factory = model_factory
 
     def detect(self, telemetry: DataFrame) -> DataFrame:
-        crash = detect_crashes(telemetry, self.settings.crash).select(*schemas.CRASH_SIGNAL_FIELDS)
-        engine = detect_engine_instability(telemetry, self.settings.engine).select(*schemas.ENGINE_SIGNAL_FIELDS)
-        crash.write.mode("overwrite").parquet(self.store.path("crash_signals"))
-        engine.write.mode("overwrite").parquet(self.store.path("engine_signals"))
-        return enrich.prompts(
-            self.store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA),
-            self.store.read("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA),
+        """Stored signals of both detectors as agent requests (computed and stored on the first run)."""
+        if not (self.store.exists("crash_signals/_SUCCESS") and self.store.exists("engine_signals/_SUCCESS")):
+            crash = detect_crashes(telemetry, self.settings.crash).select(*schemas.CRASH_SIGNAL_FIELDS)
+            engine = detect_engine_instability(telemetry, self.settings.engine).select(*schemas.ENGINE_SIGNAL_FIELDS)
+            crash.withColumn("signal_id", F.expr("uuid()")).write.mode("overwrite").parquet(self.store.path("crash_signals"))
+            engine.withColumn("signal_id", F.expr("uuid()")).write.mode("overwrite").parquet(self.store.path("engine_signals"))
+        crash = self.store.read("crash_signals")
+        engine = self.store.read("engine_signals")
+        cols = ["signal_id", "kind", "vehicle_id", "signal_time", "prompt"]
+        return enrich.crash_requests(crash, ("signal_id",)).select(*cols).unionByName(
+            enrich.engine_requests(engine, ("signal_id",)).select(*cols)
         )
 
-    @staticmethod
-    def _numbered(requests: DataFrame) -> DataFrame:
-        copies = Window.partitionBy("kind", "vehicle_id", "signal_time", "prompt").orderBy("prompt")
-        return requests.withColumn("copy", F.row_number().over(copies))
-
     def enrich(self, requests: DataFrame, agents: dict) -> None:
-        identity = ["kind", "vehicle_id", "signal_time", "prompt", "copy"]
-        numbered = self._numbered(requests)
+        """Call the agent for every request without a stored alert and append the replies."""
         if self.store.exists("alerts"):
-            numbered = numbered.join(self.store.read("alerts").select(*identity), on=identity, how="left_anti")
+            requests = requests.join(self.store.read("alerts").select("signal_id"), on="signal_id", how="left_anti")
         for kind, agent in agents.items():
-            calls = enrich.run_agent(numbered.where(F.col("kind") == kind), agent, self.model_factory)
-            self.store.append(calls.select(*identity, "alert_json", "attempts", "error"), "alerts")
+            calls = enrich.run_agent(requests.where(F.col("kind") == kind), agent, self.model_factory)
+            self.store.append(calls.select("signal_id", "kind", "vehicle_id", "signal_time", "prompt", "alert_json", "attempts", "error"), "alerts")
 
     def feed(self) -> DataFrame:
         alerts = self.store.read("alerts")

@@ -73,3 +73,21 @@ def test_stored_records(spark, data_root):
 
 def test_odd_folder_records(spark, data_root):
     check_all(read_alert_records(spark, f"{data_root}/odd"))
+
+
+def test_alert_history_equals_plain_window(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    for folder in ("sf0.1", "odd"):
+        records = read_alert_records(spark, f"{data_root}/{folder}")
+        got = alerts.vehicle_alert_history(records)
+        a = alerts.known_vehicle_alerts(records).withColumn("_us", F.unix_micros("record_time"))
+        w = Window.partitionBy("vehicle_id").orderBy("_us")
+        earlier = F.max("_us").over(w.rangeBetween(Window.unboundedPreceding, -1))
+        want = a.select(
+            "vehicle_id", "record_time", "kind", "severity", F.rank().over(w).cast("bigint").alias("seq"),
+            F.floor((F.col("_us") - earlier) / 1000).cast("bigint").alias("gap_ms"),
+        )
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
