@@ -35,9 +35,3 @@ def write_records(records: DataFrame, path: str) -> None:
     """Append key/value records to a JSON folder (a topic stand-in)."""
     records.write.mode("append").json(path)
 
-
-def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
-    """Options for Spark's Kafka sink or source; credentials come from the caller."""
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
-    opts.update(extra)
-    return opts

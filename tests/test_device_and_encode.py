@@ -107,3 +107,24 @@ def test_encode_round_trip(spark, sf0001):
     assert any('"accel":null' in r.value for r in encoded.collect()) or all(r.accel is not None for r in source.collect())
     stored = ingest_jobs.telemetry_encode(spark, sf0001)
     assert stored.count() == source.count()
+
+
+def test_topic_records_round_trip(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from roadsense.sources.kafka import telemetry_from_records, topic_records
+
+    source = read_telemetry(spark, sf0001)
+    encoded = encode_records(source.withColumn("_t", F.col("record_time")), fields=schemas.EVENT_FIELDS).select("key", "value")
+    # Shape the encoded rows like Kafka's source columns (binary key and value, broker timestamp).
+    with_time = encode_records(source).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("vehicle_telemetry").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+    )
+    assert encoded.count() == with_time.count()
+    raw = with_time.withColumn("timestamp", F.lit(None).cast("timestamp"))
+    records = topic_records(raw)
+    assert records.columns == ["topic", "record_key", "record_time", "value"]
+    decoded = telemetry_from_records(records).drop("record_time")
+    assert decoded.columns == [c for c in schemas.TELEMETRY_FIELDS if c != "record_time"]
+    assert decoded.count() == source.count()
