@@ -20,13 +20,14 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
+    """A comparable, hashable form: kinds tagged, floats kept raw, structs as sorted items."""
     if v is None:
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, digits) + 0.0)
+        return (2, v + 0.0)
     if isinstance(v, bool):
         return (3, v)
     if isinstance(v, int):
@@ -38,38 +39,49 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         return (5, v.isoformat())
     if isinstance(v, dict):
-        return (6, tuple(sorted((k, _norm(x, digits)) for k, x in v.items())))
+        return (6, tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return (6, tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items())))
+        return (6, tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
-        return (7, tuple(_norm(x, digits) for x in v))
-    if hasattr(v, "asDict"):
-        return (6, tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items())))
+        return (7, tuple(_norm(x) for x in v))
     return (8, str(v))
 
 
-def normalise(rows, digits: int = 6) -> list:
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def normalise(rows) -> list:
     out = []
     for r in rows:
-        vals = list(r) if not hasattr(r, "asDict") else [r[i] for i in range(len(r))]
-        out.append(tuple(_norm(v, digits) for v in vals))
-    return sorted(out, key=repr)
+        vals = [r[i] for i in range(len(r))]
+        out.append(tuple(_norm(v) for v in vals))
+    return sorted(out, key=lambda t: repr(_coarse(t)))
 
 
 def spark_rows(df) -> tuple[list[str], list]:
     return df.columns, df.collect()
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> int:
+def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
+    """Same rows as the reference SQL, as multisets; doubles equal within 1e-9 (relative or absolute)."""
     cols, srows = spark_rows(spark_df)
     dcols, drows = duck_rows(data_dir, sql)
     assert [c.lower() for c in cols] == [c.lower() for c in dcols], (cols, dcols)
-    a, b = normalise(srows, digits), normalise(drows, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_spark = [r for r in a if r not in sb][:5]
-        only_duck = [r for r in b if r not in sa][:5]
-        raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} reference rows\nonly spark: {only_spark}\nonly reference: {only_duck}"
-        )
+    a, b = normalise(srows), normalise(drows)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} spark rows vs {len(b)} reference rows; first differences: {bad[:3]}")
     return len(a)
