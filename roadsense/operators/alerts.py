@@ -202,3 +202,41 @@ def redeliveries(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def alert_signal_keys(records: DataFrame) -> DataFrame:
+    """kind, vehicle_id, signal_time of every alert record that names its signal.
+
+    The time is ``signal_time`` for crash alerts and ``window_end`` for engine
+    alerts, read as ISO-8601 text.
+    """
+    from roadsense.operators.ingest import parse_event_time
+
+    def keys(parts: Column) -> Column:
+        rec = parts["rec"]
+        t = F.coalesce(J.as_string(J.member(rec, "signal_time")), J.as_string(J.member(rec, "window_end")))
+        return F.struct(J.as_string(J.member(rec, "vehicle_id")).alias("vehicle_id"), parse_event_time(t).alias("signal_time"))
+
+    staged = records.select(alert_kind(F.col("topic")).alias("kind"), J.bind(record_parts(F.col("value")), keys).alias("_k"))
+    return staged.select("kind", "_k.vehicle_id", "_k.signal_time").where(
+        F.col("vehicle_id").isNotNull() & F.col("signal_time").isNotNull()
+    )
+
+
+def reconcile(signals: DataFrame, alert_keys: DataFrame) -> DataFrame:
+    """Per UTC day and kind: signals, signals with an alert, signals without one, and alerts without a signal.
+
+    Signals and alerts are matched on kind, vehicle id and time (the crash
+    signal time, the engine window end). Both sides are first counted per key,
+    so repeated signals or redelivered alerts never fan out in the join.
+    """
+    keys = ["kind", "vehicle_id", "signal_time"]
+    s = signals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_signals"))
+    a = alert_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_alerts"))
+    both = s.join(a, keys, "full_outer")
+    return both.groupBy(utc_day("signal_time").alias("day"), "kind").agg(
+        F.sum(F.coalesce("_signals", F.lit(0))).cast("bigint").alias("signals"),
+        F.sum(F.when(F.col("_alerts").isNotNull(), F.coalesce("_signals", F.lit(0))).otherwise(F.lit(0))).cast("bigint").alias("alerted_signals"),
+        F.sum(F.when(F.col("_alerts").isNull(), F.col("_signals")).otherwise(F.lit(0))).cast("bigint").alias("unalerted_signals"),
+        F.sum(F.when(F.col("_signals").isNull(), F.col("_alerts")).otherwise(F.lit(0))).cast("bigint").alias("orphan_alerts"),
+    )

@@ -185,3 +185,16 @@ def alerts_end_to_end(spark: SparkSession, data_dir: str, settings: FlowSettings
     flow = AlertFlow(spark, new_run_dir(spark, "alerts_end_to_end"), settings, model_factory)
     agents = enrich.load_agents(read_agent_configs(spark, data_dir))
     return flow.run(read_telemetry(spark, data_dir), agents)
+
+
+def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily match of signals detected from telemetry against alerts seen on the alert topics."""
+    from roadsense.sources import read_alert_records
+
+    telemetry = read_telemetry(spark, data_dir)
+    crash = detect_crashes(telemetry).select(F.lit(CRASH).alias("kind"), "vehicle_id", "signal_time")
+    engine = detect_engine_instability(telemetry).select(
+        F.lit(ENGINE).alias("kind"), "vehicle_id", F.col("window_end").alias("signal_time")
+    )
+    keys = alert_ops.alert_signal_keys(read_alert_records(spark, data_dir))
+    return alert_ops.reconcile(crash.unionByName(engine), keys)

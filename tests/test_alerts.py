@@ -91,3 +91,29 @@ def test_alert_history_equals_plain_window(spark, data_root):
         )
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reconciliation_matches_alerts_to_signals(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from roadsense.operators.crash import detect_crashes
+    from roadsense.sources import read_telemetry
+
+    signals = detect_crashes(read_telemetry(spark, sf001))
+    # Alert records made up for the test: one per signal, plus one for a signal that never happened.
+    made = signals.select(
+        F.lit("crash_alerts").alias("topic"), F.col("vehicle_id").alias("record_key"), F.col("signal_time").alias("record_time"),
+        F.to_json(F.struct("vehicle_id", "signal_time", F.lit('{"severity":"LOW"}').alias("alert_json")),
+                  {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}).alias("value"),
+    )
+    extra = spark.createDataFrame(
+        [("crash_alerts", "X", None, '{"vehicle_id": "X", "signal_time": "2026-06-03T00:00:00.000Z", "alert_json": "{}"}')],
+        "topic string, record_key string, record_time timestamp, value string",
+    )
+    out = alerts.reconcile(
+        signals.select(F.lit("CRASH").alias("kind"), "vehicle_id", "signal_time"),
+        alerts.alert_signal_keys(made.unionByName(extra)),
+    ).collect()
+    total = signals.count()
+    assert sum(r.signals for r in out) == total == sum(r.alerted_signals for r in out)
+    assert sum(r.unalerted_signals for r in out) == 0 and sum(r.orphan_alerts for r in out) == 1
