@@ -206,3 +206,35 @@ class OfflineTriageModel:
 
 def offline_model() -> TextModel:
     return OfflineTriageModel()
+
+
+def agent_table_function(agent: Agent, model_factory: ModelFactory):
+    """A Python table function for SQL users: ``LATERAL <name>(prompt, request_key)``.
+
+    Returns a UDTF class yielding one row (``agent_output``, ``attempts``,
+    ``error``) per input row, with the same retries as ``run_agent``. Register
+    it with ``spark.udtf.register(name, fn)``; the DataFrame path
+    (``run_agent``) is the faster one for large inputs.
+    """
+    from pyspark.sql.functions import udtf
+
+    system_prompt, limit = agent.system_prompt, agent.max_iterations
+
+    @udtf(returnType="agent_output string, attempts int, error string", useArrow=True)
+    class AgentCall:
+        def __init__(self):
+            self.model = model_factory()
+
+        def eval(self, prompt: str, request_key: str):
+            reply, error, n = None, None, 0
+            while n < limit:
+                n += 1
+                try:
+                    reply = self.model.generate(system_prompt, prompt, request_key)
+                    error = None
+                    break
+                except Exception as exc:  # a failed call counts as one attempt
+                    error = f"{type(exc).__name__}: {exc}"
+            yield reply, n, error
+
+    return AgentCall

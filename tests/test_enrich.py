@@ -105,3 +105,19 @@ def test_rerun_reuses_stored_alerts(spark, sf001):
     second = jobs.AlertFlow(spark, store_dir, model_factory=broken_model).run(read_telemetry(spark, sf001), agents).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
     assert all(r.reply is not None for r in second)
+
+
+def test_sql_table_function_matches_dataframe_path(spark, sf001):
+    from roadsense.operators.crash import detect_crashes
+
+    agent = enrich.load_agents(read_agent_configs(spark, sf001))[CRASH]
+    spark.udtf.register("crash_triage", enrich.agent_table_function(agent, enrich.offline_model))
+    requests = enrich.crash_requests(detect_crashes(read_telemetry(spark, sf001)))
+    requests.createOrReplaceTempView("crash_requests")
+    via_sql = spark.sql(
+        "SELECT r.vehicle_id, r.signal_time, a.agent_output AS alert_json FROM crash_requests r, "
+        "LATERAL crash_triage(r.prompt, r.vehicle_id) a"
+    )
+    via_df = enrich.run_agent(requests, agent, enrich.offline_model).select("vehicle_id", "signal_time", "alert_json")
+    assert via_sql.count() == via_df.count() > 0
+    assert via_sql.exceptAll(via_df).count() == 0
