@@ -60,11 +60,13 @@ def implausible_times(telemetry: DataFrame, ahead: str = "60 seconds", behind: s
     ).where(F.col("issue").isNotNull())
 
 
-def late_rows(telemetry: DataFrame, delay: str = "2 seconds", bucket: str = "1 minute") -> DataFrame:
+def late_rows(telemetry: DataFrame, delay: str = "2 seconds", bucket: str = "1 second") -> DataFrame:
     """Rows a fleet-wide event-time watermark ``delay`` behind would drop, reading in arrival order.
 
     The watermark of a row is the greatest event time among rows that arrived
-    strictly earlier, minus ``delay``.
+    strictly earlier, minus ``delay``. Arrival time is cut into one-second
+    buckets: an upload burst lands in few seconds, and the per-bucket summary
+    (one row per second of history) is what crosses buckets.
     """
     timed = telemetry.where(F.col("event_time").isNotNull()).withColumn("_et", micros("event_time"))
     seen = running_max(timed, None, "record_time", "_et", "_seen", inclusive=False, bucket=bucket)
