@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadsense.config import HARD_DECEL, IMPACT_SPIKE, CrashRules
 from roadsense.functions.telemetry import accel_magnitude
 from roadsense.functions.time import diff_ms, duration_micros, micros
-from roadsense.operators.sequence import with_previous
+from roadsense.operators.sequence import with_close_previous, with_previous
 
 
 def motion_features(telemetry: DataFrame, time_col: str = "event_time", bucket: str | None = None) -> DataFrame:
@@ -43,6 +43,28 @@ def motion_features(telemetry: DataFrame, time_col: str = "event_time", bucket:
     )
 
 
+def close_pairs(telemetry: DataFrame, max_gap: str = "2 seconds", time_col: str = "event_time") -> DataFrame:
+    """Like ``motion_features``, but the predecessor is only exact when at most ``max_gap`` older.
+
+    Enough for everything that judges close pairs only (the detector, the
+    threshold sweep), and cheaper: one shuffle and no join.
+    """
+    df = telemetry.where(F.col(time_col).isNotNull()).withColumn("accel_mag", accel_magnitude("accel"))
+    df = with_close_previous(
+        df,
+        key="vehicle_id",
+        time_col=time_col,
+        order=[time_col, "event_id", "speed_kmph", "accel_mag"],
+        carry=["speed_kmph", time_col],
+        max_gap=max_gap,
+    )
+    return (
+        df.withColumnRenamed("prev_speed_kmph", "prev_speed")
+        .withColumnRenamed(f"prev_{time_col}", "prev_time")
+        .withColumn("speed_delta", F.col("speed_kmph") - F.col("prev_speed"))
+    )
+
+
 def crash_condition(rules: CrashRules, time_col: str | None = None):
     """The guard and both thresholds as one boolean column over ``motion_features`` output."""
     t = time_col or rules.time_col
@@ -63,7 +85,7 @@ def detect_crashes(telemetry: DataFrame, rules: CrashRules = CrashRules(), keep:
     ``keep`` names extra input columns of the raising reading to carry along.
     """
     t = rules.time_col
-    features = motion_features(telemetry, time_col=t)
+    features = close_pairs(telemetry, rules.max_gap, time_col=t)
     signals = features.where(crash_condition(rules, t))
     return signals.select(
         "vehicle_id",

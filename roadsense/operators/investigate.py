@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadsense.config import HARD_DECEL, IMPACT_SPIKE, CrashRules, EngineRules
 from roadsense.functions.telemetry import accel_magnitude
 from roadsense.functions.time import diff_ms, duration_micros, micros, time_bucket
-from roadsense.operators.crash import detect_crashes, motion_features
+from roadsense.operators.crash import close_pairs, detect_crashes, motion_features
 
 # Default tuning grids.
 SPEED_DROPS = [30.0, 35.0, 40.0, 45.0, 50.0, 60.0]
@@ -77,7 +77,7 @@ def crash_threshold_sweep(
     telemetry: DataFrame, speed_drops=SPEED_DROPS, impacts=IMPACTS, max_gap: str = "2 seconds"
 ) -> DataFrame:
     """Signal counts for every (speed_drop, impact) pair, in one pass with conditional counts."""
-    features = motion_features(telemetry)
+    features = close_pairs(telemetry, max_gap)
     close = F.col("prev_time").isNotNull() & ((micros("event_time") - micros("prev_time")) <= duration_micros(max_gap))
     pairs = features.where(close).select("speed_delta", "accel_mag")
     grid = [(d, i) for d in speed_drops for i in impacts]

@@ -126,3 +126,41 @@ def time_rank(
         .withColumn(prev_time, F.timestamp_micros(F.coalesce("_prev_in", "_before_max")))
         .drop("_bucket", "_us", "_rank_in", "_prev_in", "_before_n", "_before_max")
     )
+
+
+def with_close_previous(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    order: list[str],
+    carry: list[str],
+    max_gap: str,
+    prefix: str = "prev_",
+    bucket: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Like ``with_previous``, exact whenever the previous row is at most ``max_gap`` older.
+
+    Rows in the last ``max_gap`` of a time bucket are also placed, as context, at
+    the start of the next bucket, so every (key, bucket) partition holds each
+    row's close predecessor; a ``lag`` inside the partition then finds it. A
+    row whose predecessor is older than ``max_gap`` may get a null or a
+    different earlier row, so callers must judge only close pairs (as the crash
+    guard does). One shuffle, one sort, no join; the copies are
+    ``max_gap / bucket`` of the rows (0.2% for 2 s in 15 minutes).
+    """
+    width = duration_micros(bucket)
+    gap = duration_micros(max_gap)
+    if gap >= width:
+        raise ValueError("the time bucket must be longer than the largest gap")
+    b = time_bucket(time_col, width)
+    in_tail = F.unix_micros(F.col(time_col)) >= (b + 1) * F.lit(width) - F.lit(gap)
+    home = F.struct(b.alias("b"), F.lit(False).alias("ctx"))
+    copy = F.struct((b + 1).alias("b"), F.lit(True).alias("ctx"))
+    placed = df.where(F.col(key).isNotNull()).withColumn(
+        "_place", F.explode(F.when(in_tail, F.array(home, copy)).otherwise(F.array(home)))
+    )
+    placed = placed.withColumn("_bucket", F.col("_place.b")).withColumn("_ctx", F.col("_place.ctx")).drop("_place")
+    w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    for c in carry:
+        placed = placed.withColumn(prefix + c, F.lag(c).over(w))
+    return placed.where(~F.col("_ctx")).drop("_bucket", "_ctx")

@@ -24,11 +24,19 @@ def test_engine_detector_is_one_partial_aggregate_and_one_shuffle(spark, sf001):
     assert "PushedFilters: [IsNotNull(event_time)" in plan
 
 
-def test_crash_detector_shuffles_readings_once(spark, sf001):
+def test_crash_detector_is_one_scan_one_shuffle_no_join(spark, sf001):
     plan = executed_plan(detect_crashes(read_telemetry(spark, sf001)))
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan and "BroadcastExchange" not in plan
+    assert "gps" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_exact_predecessor_shuffles_readings_once(spark, sf001):
+    from roadsense.operators.crash import motion_features
+
+    plan = executed_plan(motion_features(read_telemetry(spark, sf001)))
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
     assert "BroadcastExchange" not in plan
-    assert "gps" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_backfill_pushes_the_time_range_to_the_scan(spark, sf001):
