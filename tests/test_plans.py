@@ -32,9 +32,7 @@ def test_crash_detector_is_one_scan_one_shuffle_no_join(spark, sf001):
 
 
 def test_exact_predecessor_shuffles_readings_once(spark, sf001):
-    from roadsense.operators.crash import motion_features
-
-    plan = executed_plan(motion_features(read_telemetry(spark, sf001)))
+    plan = executed_plan(detection.motion_features_report(spark, sf001))
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
     assert "BroadcastExchange" not in plan
 
