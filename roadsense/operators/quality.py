@@ -11,7 +11,7 @@ from roadsense.config import CrashRules
 from roadsense.functions.telemetry import accel_magnitude
 from roadsense.functions.time import diff_ms, duration_micros, micros
 from roadsense.operators.crash import crash_condition, crash_reason
-from roadsense.operators.sequence import running_max, with_previous
+from roadsense.operators.sequence import running_max, with_close_previous, with_previous
 
 
 def duplicates(telemetry: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def clock_disagreements(telemetry: DataFrame, rules: CrashRules = CrashRules())
     breaks ties between identical copies the same way under both clocks.
     """
     rows = telemetry.withColumn("accel_mag", accel_magnitude("accel")).withColumn("_row", F.monotonically_increasing_id())
-    by_event = with_previous(
+    by_event = with_close_previous(
         rows.where(F.col("event_time").isNotNull()), "vehicle_id", "event_time",
-        ["event_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "event_time"], prefix="_e_",
+        ["event_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "event_time"], rules.max_gap, prefix="_e_",
     )
     device_rows = by_event.withColumn("prev_speed", F.col("_e_speed_kmph")).withColumn("prev_time", F.col("_e_event_time"))
     device_rows = device_rows.withColumn("speed_delta", F.col("speed_kmph") - F.col("prev_speed"))
@@ -124,9 +124,9 @@ def clock_disagreements(telemetry: DataFrame, rules: CrashRules = CrashRules())
     ).drop("prev_speed", "prev_time", "speed_delta", "_e_speed_kmph", "_e_event_time")
     untimed = rows.where(F.col("event_time").isNull()).withColumn("_device", F.lit(None).cast("string"))
     both = device_rows.unionByName(untimed)
-    by_record = with_previous(
+    by_record = with_close_previous(
         both, "vehicle_id", "record_time",
-        ["record_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "record_time"], prefix="_r_",
+        ["record_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "record_time"], rules.max_gap, prefix="_r_",
     )
     broker = (
         by_record.withColumn("prev_speed", F.col("_r_speed_kmph"))
