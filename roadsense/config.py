@@ -43,10 +43,18 @@ class EngineRules:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Event-time watermark delay and trigger settings of the continuous jobs."""
+    """Event-time watermark delay and trigger settings of the continuous jobs.
+
+    The watermark is global: one device whose clock runs far ahead would make
+    the whole fleet's later rows late. ``max_clock_ahead`` (for example
+    ``"60 seconds"``) keeps rows whose device time is further ahead of their
+    arrival time out of the detectors; report them with the implausible-times
+    job. Unset, every timed row is used.
+    """
 
     watermark_delay: str = "2 seconds"
     max_files_per_trigger: int | None = None
+    max_clock_ahead: str | None = None
 
 
 @dataclass(frozen=True)

@@ -100,12 +100,15 @@ def run_agent(
     key_col: str = "vehicle_id",
     attempts_done: int = 0,
     max_attempts: int | None = None,
+    concurrency: int = 1,
 ) -> DataFrame:
     """Add ``alert_json`` (the raw reply, null when every attempt failed), ``attempts`` and ``error``.
 
     A call that raises is retried, up to ``max_attempts`` (the agent's
     ``max_iterations`` by default) calls in all. ``attempts_done`` counts calls
-    already made for these rows by an earlier pass.
+    already made for these rows by an earlier pass. With ``concurrency`` above
+    one, each task keeps that many calls in flight (the model object must then
+    be safe to share between threads); the output order is unchanged.
     """
     limit = max_attempts if max_attempts is not None else agent.max_iterations
     system_prompt = agent.system_prompt
@@ -117,26 +120,39 @@ def run_agent(
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
-        for batch in batches:
-            replies, attempts, errors = [], [], []
-            for prompt, key in zip(batch[prompt_col], batch[key_col]):
-                reply, error, n = None, None, 0
-                while n < max(limit - attempts_done, 0):
-                    n += 1
-                    try:
-                        reply = model.generate(system_prompt, prompt, key)
-                        error = None
-                        break
-                    except Exception as exc:  # any provider failure counts as one failed attempt
-                        error = f"{type(exc).__name__}: {exc}"
-                replies.append(reply)
-                attempts.append(attempts_done + n)
-                errors.append(error)
-            out = batch[kept_names].copy()
-            out["alert_json"] = replies
-            out["attempts"] = pd.array(attempts, dtype="Int32")
-            out["error"] = errors
-            yield out
+
+        def call(prompt, key):
+            reply, error, n = None, None, 0
+            while n < max(limit - attempts_done, 0):
+                n += 1
+                try:
+                    reply = model.generate(system_prompt, prompt, key)
+                    error = None
+                    break
+                except Exception as exc:  # any provider failure counts as one failed attempt
+                    error = f"{type(exc).__name__}: {exc}"
+            return reply, attempts_done + n, error
+
+        pool = None
+        if concurrency > 1:
+            from concurrent.futures import ThreadPoolExecutor
+
+            pool = ThreadPoolExecutor(max_workers=concurrency)
+        try:
+            for batch in batches:
+                pairs = list(zip(batch[prompt_col], batch[key_col]))
+                results = list(pool.map(lambda pk: call(*pk), pairs)) if pool else [call(p, k) for p, k in pairs]
+                replies = [r[0] for r in results]
+                attempts = [r[1] for r in results]
+                errors = [r[2] for r in results]
+                out = batch[kept_names].copy()
+                out["alert_json"] = replies
+                out["attempts"] = pd.array(attempts, dtype="Int32")
+                out["error"] = errors
+                yield out
+        finally:
+            if pool:
+                pool.shutdown(wait=True)
 
     return requests.mapInPandas(call_partition, out_schema)
 

@@ -27,12 +27,22 @@ from roadsense.streaming import detect
 from roadsense.streaming.sinks import batch_done, start_append, start_foreach_batch, write_batch_once
 
 
+def plausible_rows(telemetry: DataFrame, settings: StreamSettings) -> DataFrame:
+    """The rows allowed to move the watermark: all, or those not too far ahead of arrival."""
+    if not settings.max_clock_ahead:
+        return telemetry
+    from roadsense.functions.time import duration_micros
+
+    ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
+    return telemetry.where(F.col("event_time").isNull() | (ahead <= F.lit(duration_micros(settings.max_clock_ahead))))
+
+
 def start_crash_signals(
     telemetry: DataFrame, sink: str, checkpoint: str, rules: CrashRules = CrashRules(),
     settings: StreamSettings = StreamSettings(), available_now: bool = True,
 ) -> StreamingQuery:
     """Checkpointed append of crash signals from a telemetry stream."""
-    signals = detect.stream_crash_signals(telemetry, rules, settings.watermark_delay)
+    signals = detect.stream_crash_signals(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
     return start_append(signals, sink, checkpoint, available_now)
 
 
@@ -41,7 +51,7 @@ def start_engine_signals(
     settings: StreamSettings = StreamSettings(), available_now: bool = True,
 ) -> StreamingQuery:
     """Checkpointed append of unstable engine windows, each emitted once when it closes."""
-    signals = detect.stream_engine_signals(telemetry, rules, settings.watermark_delay)
+    signals = detect.stream_engine_signals(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
     return start_append(signals, sink, checkpoint, available_now)
 
 
@@ -50,7 +60,7 @@ def start_engine_stats(
     settings: StreamSettings = StreamSettings(), available_now: bool = True,
 ) -> StreamingQuery:
     """Checkpointed append of every window's statistics, late rows left out."""
-    stats = detect.stream_engine_stats(telemetry, rules, settings.watermark_delay)
+    stats = detect.stream_engine_stats(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
     return start_append(stats, sink, checkpoint, available_now)
 
 

@@ -121,3 +121,15 @@ def test_sql_table_function_matches_dataframe_path(spark, sf001):
     via_df = enrich.run_agent(requests, agent, enrich.offline_model).select("vehicle_id", "signal_time", "alert_json")
     assert via_sql.count() == via_df.count() > 0
     assert via_sql.exceptAll(via_df).count() == 0
+
+
+def test_concurrent_calls_keep_rows_and_order(spark, sf001):
+    from roadsense.operators.crash import detect_crashes
+
+    agent = enrich.load_agents(read_agent_configs(spark, sf001))[CRASH]
+    requests = enrich.crash_requests(detect_crashes(read_telemetry(spark, sf001)))
+    one = enrich.run_agent(requests, agent, enrich.offline_model).select("vehicle_id", "signal_time", "prompt", "alert_json")
+    many = enrich.run_agent(requests, agent, enrich.offline_model, concurrency=4).select(
+        "vehicle_id", "signal_time", "prompt", "alert_json"
+    )
+    assert many.count() == one.count() > 0 and many.exceptAll(one).count() == 0

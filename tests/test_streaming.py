@@ -100,3 +100,30 @@ def test_restart_neither_loses_nor_repeats(spark):
     got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect()
     want = detect_crashes(spark.createDataFrame(rows, schemas.TELEMETRY_SCHEMA)).collect()
     assert len(want) > 0 and sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_clock_guard_keeps_a_future_device_from_moving_the_watermark(spark):
+    from roadsense.config import StreamSettings
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    # A made-up device whose clock is ten years ahead, then ordinary readings of another vehicle.
+    ahead = row(1000, vehicle="VEH-FUTURE")
+    ahead["event_time"] = ahead["event_time"] + dt.timedelta(days=3650)
+    batches = [[ahead], [row(2000), row(3000, speed=5)], [sentinel()]]
+    write_batches(spark, f"{root}/src", batches)
+    guarded = StreamSettings(max_clock_ahead="60 seconds")
+    jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck", settings=guarded).awaitTermination()
+    got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect()
+    assert [(r.vehicle_id, r.reason) for r in got] == [("VEH-1", "HARD_DECEL")]
+
+
+def test_without_the_guard_a_future_device_makes_later_rows_late(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # The same made-up future-clock device as above, with no guard set.
+    ahead = row(1000, vehicle="VEH-FUTURE")
+    ahead["event_time"] = ahead["event_time"] + dt.timedelta(days=3650)
+    write_batches(spark, f"{root}/src", [[ahead], [row(2000), row(3000, speed=5)], [sentinel()]])
+    q = jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
+    q.awaitTermination()
+    got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
+    assert got == [] and dropped_by_watermark(q) >= 2
