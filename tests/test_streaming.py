@@ -109,7 +109,8 @@ def test_clock_guard_keeps_a_future_device_from_moving_the_watermark(spark):
     # A made-up device whose clock is ten years ahead, then ordinary readings of another vehicle.
     ahead = row(1000, vehicle="VEH-FUTURE")
     ahead["event_time"] = ahead["event_time"] + dt.timedelta(days=3650)
-    batches = [[ahead], [row(2000), row(3000, speed=5)], [sentinel()]]
+    # Late rows are judged against the watermark of the batch before, so one batch sits in between.
+    batches = [[ahead], [row(1500, vehicle="VEH-2")], [row(2000), row(3000, speed=5)], [sentinel()]]
     write_batches(spark, f"{root}/src", batches)
     guarded = StreamSettings(max_clock_ahead="60 seconds")
     jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck", settings=guarded).awaitTermination()
@@ -122,7 +123,7 @@ def test_without_the_guard_a_future_device_makes_later_rows_late(spark):
     # The same made-up future-clock device as above, with no guard set.
     ahead = row(1000, vehicle="VEH-FUTURE")
     ahead["event_time"] = ahead["event_time"] + dt.timedelta(days=3650)
-    write_batches(spark, f"{root}/src", [[ahead], [row(2000), row(3000, speed=5)], [sentinel()]])
+    write_batches(spark, f"{root}/src", [[ahead], [row(1500, vehicle="VEH-2")], [row(2000), row(3000, speed=5)], [sentinel()]])
     q = jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
     q.awaitTermination()
     got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
