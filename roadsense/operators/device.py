@@ -88,32 +88,56 @@ def normalized_columns(v: Column, record_time: Column) -> list[Column]:
     ]
 
 
-def record_reasons(v: Column) -> Column:
-    """Sorted telemetry field names that fail for a parsed device payload; empty when it is accepted."""
-    metrics = J.member(v, "metrics")
-    checks: list[tuple[str, Column]] = [
-        ("vehicle_id", J.is_string(J.member(v, "vin"))),
-        ("speed_kmph", J.is_number(J.member(metrics, "vehicle_speed_kmh"))),
-        ("engine_load_pct", J.is_number(J.member(metrics, "engine_load_percentage"))),
-    ]
+def _type_ok(t: Column, number_ok: bool = True) -> Column:
+    """A member may be absent or null; when present it must be a JSON number."""
+    number = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+    return t.isNull() | (t == "VOID") | F.coalesce(number, F.lit(False))
 
-    def present_number(parent: Column, name: str) -> Column:
-        x = J.member(parent, name)
-        return J.is_null_or_absent(x) | J.is_number(x)
 
-    for name, field in METRICS.items():
-        if field not in ("speed_kmph", "engine_load_pct"):
-            checks.append((field, present_number(metrics, name)))
-    location = J.member(v, "location")
-    for name, field in LOCATION.items():
-        checks.append((field, present_number(location, name)))
-    accel = J.member(v, "accelerometer")
-    for name, field in ACCELEROMETER.items():
-        checks.append((field, present_number(accel, name)))
-    codes = _path(v, "diagnostics", "active_dtcs")
-    checks.append(("dtc_codes", J.is_null_or_absent(codes) | J.is_string_array(codes)))
-    failing = F.array_compact(F.array(*[F.when(~ok, F.lit(field)) for field, ok in checks]))
-    return F.array_sort(F.array_distinct(failing))
+def record_reasons(v: Column) -> Column:
+    """Sorted telemetry field names that fail for a parsed device payload; empty when it is accepted.
+
+    Each nested object and each member's JSON type is computed once.
+    """
+
+    def with_parts(p: Column) -> Column:
+        metrics, location, accel = p["metrics"], p["location"], p["accel"]
+
+        def with_types(ts: Column) -> Column:
+            def number(name: str) -> Column:
+                return F.coalesce(ts[name].isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | ts[name].startswith("DECIMAL"), F.lit(False))
+
+            checks: list[tuple[str, Column]] = [
+                ("vehicle_id", F.coalesce(ts["vin"] == "STRING", F.lit(False))),
+                ("speed_kmph", number("m_vehicle_speed_kmh")),
+                ("engine_load_pct", number("m_engine_load_percentage")),
+            ]
+            for name, field in METRICS.items():
+                if field not in ("speed_kmph", "engine_load_pct"):
+                    checks.append((field, _type_ok(ts[f"m_{name}"])))
+            for name, field in LOCATION.items():
+                checks.append((field, _type_ok(ts[f"l_{name}"])))
+            for name, field in ACCELEROMETER.items():
+                checks.append((field, _type_ok(ts[f"a_{name}"])))
+            checks.append(("dtc_codes", J.is_null_or_absent(p["codes"]) | J.is_string_array(p["codes"])))
+            failing = F.array_compact(F.array(*[F.when(~ok, F.lit(field)) for field, ok in checks]))
+            return F.array_sort(F.array_distinct(failing))
+
+        types = F.struct(
+            J.json_type_name(J.member(v, "vin")).alias("vin"),
+            *[J.json_type_name(J.member(metrics, n)).alias(f"m_{n}") for n in METRICS],
+            *[J.json_type_name(J.member(location, n)).alias(f"l_{n}") for n in LOCATION],
+            *[J.json_type_name(J.member(accel, n)).alias(f"a_{n}") for n in ACCELEROMETER],
+        )
+        return J.bind(types, with_types)
+
+    parts = F.struct(
+        J.member(v, "metrics").alias("metrics"),
+        J.member(v, "location").alias("location"),
+        J.member(v, "accelerometer").alias("accel"),
+        _path(v, "diagnostics", "active_dtcs").alias("codes"),
+    )
+    return J.bind(parts, with_parts)
 
 
 def judge_device_records(records: DataFrame) -> DataFrame:
