@@ -3,12 +3,12 @@ threshold sweeps and distributions near the thresholds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.config import HARD_DECEL, IMPACT_SPIKE, CrashRules, EngineRules
 from roadsense.functions.telemetry import accel_magnitude
-from roadsense.functions.time import diff_ms, duration_micros, micros, time_bucket
+from roadsense.functions.time import diff_ms, duration_micros, micros, time_bucket, utc_day
 from roadsense.operators.crash import close_pairs, detect_crashes, motion_features
 
 # Default tuning grids.
@@ -137,8 +137,6 @@ def window_code_aggs() -> list:
 
 def signal_reason_counts(crash: DataFrame, engine: DataFrame) -> DataFrame:
     """kind, vehicle_id, day inputs for daily counts: crashes by signal day, engine by window start."""
-    from roadsense.functions.time import utc_day
-
     return crash.select(utc_day("signal_time").alias("day"), F.lit("CRASH").alias("kind"), "reason", "vehicle_id").unionByName(
         engine.select(utc_day("window_start").alias("day"), F.lit("ENGINE").alias("kind"), "reason", "vehicle_id")
     )
@@ -155,8 +153,6 @@ def top_vehicles(crash: DataFrame, k: int = 10) -> DataFrame:
         F.count_if(F.col("reason") == HARD_DECEL).alias("hard_decel"),
         F.count_if(F.col("reason") == IMPACT_SPIKE).alias("impact_spike"),
     )
-    from pyspark.sql import Window
-
     levels = per_vehicle.groupBy("crash_signals").agg(F.count(F.lit(1)).alias("_vehicles"))
     higher = Window.orderBy(F.col("crash_signals").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranked = levels.select("crash_signals", (F.coalesce(F.sum("_vehicles").over(higher), F.lit(0)) + 1).alias("rank"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadsense import schemas
 from roadsense.config import CrashRules, EngineRules
+from roadsense.functions.time import MICROS_PER_DAY, duration_micros
 from roadsense.operators.crash import detect_crashes, motion_features
 from roadsense.operators.engine import detect_engine_instability, engine_load_stats
-from roadsense.session import new_run_dir
+from roadsense.session import cut_lineage, new_run_dir
 from roadsense.sources import TableStore, read_telemetry
 
 
@@ -61,12 +65,6 @@ def engine_signals_record_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_span(spark: SparkSession, data_dir: str):
     """The second UTC day of recorded history, as an aware [start, end): the default backfill range."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from roadsense.functions.time import MICROS_PER_DAY
-
     day = read_telemetry(spark, data_dir).agg(F.floor(F.min(F.unix_micros("record_time")) / MICROS_PER_DAY).alias("d")).first().d
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     start = epoch + dt.timedelta(days=(day if day is not None else 0) + 1)
@@ -80,12 +78,6 @@ def backfill_crash_signals(telemetry: DataFrame, start, end, rules: CrashRules =
     before ``start - max_gap`` are never needed; the time filter reaches the
     Parquet scan.
     """
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from roadsense.functions.time import duration_micros
-
     t = rules.time_col
     lead = dt.timedelta(microseconds=duration_micros(rules.max_gap))
     scoped = telemetry.where((F.col(t) >= F.lit(start - lead)) & (F.col(t) < F.lit(end)))
@@ -95,8 +87,6 @@ def backfill_crash_signals(telemetry: DataFrame, start, end, rules: CrashRules =
 
 def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules = EngineRules()) -> DataFrame:
     """Exactly the engine signals whose window starts in ``[start, end)`` (multiples of the window)."""
-    from pyspark.sql import functions as F
-
     t = rules.time_col
     scoped = telemetry.where((F.col(t) >= F.lit(start)) & (F.col(t) < F.lit(end)))
     return detect_engine_instability(scoped, rules)
@@ -104,10 +94,6 @@ def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules
 
 def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str, start, end, schema) -> None:
     """Swap the rows of ``[start, end)`` in a stored signal table for ``rows``, keeping all others."""
-    from pyspark.sql import functions as F
-
-    from roadsense.session import cut_lineage
-
     if store.exists(table):
         kept = store.read(table, schema).where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
         merged = cut_lineage(kept.unionByName(rows.select(*schema.fieldNames())))
@@ -123,8 +109,6 @@ def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None
     store = TableStore(spark, new_run_dir(spark, "crash_signals_range"))
     rows = backfill_crash_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "crash_signals", rows, "signal_time", start, end, schemas.CRASH_SIGNAL_SCHEMA)
-    from pyspark.sql import functions as F
-
     stored = store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA)
     return stored.where((F.col("signal_time") >= F.lit(start)) & (F.col("signal_time") < F.lit(end)))
 
@@ -136,7 +120,5 @@ def engine_signals_range(spark: SparkSession, data_dir: str, start=None, end=Non
     store = TableStore(spark, new_run_dir(spark, "engine_signals_range"))
     rows = backfill_engine_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "engine_signals", rows, "window_start", start, end, schemas.ENGINE_SIGNAL_SCHEMA)
-    from pyspark.sql import functions as F
-
     stored = store.read("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA)
     return stored.where((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end)))

@@ -19,7 +19,7 @@ from roadsense.operators.crash import detect_crashes
 from roadsense.operators.engine import detect_engine_instability
 from roadsense.plans.detection import store_crash_signals, store_engine_signals
 from roadsense.session import new_run_dir
-from roadsense.sources import TableStore, read_agent_configs, read_telemetry
+from roadsense.sources import TableStore, read_agent_configs, read_alert_records, read_telemetry
 
 CALL_COLUMNS = ["kind", "vehicle_id", "signal_time", "prompt", "alert_json", "attempts", "error"]
 
@@ -189,8 +189,6 @@ def alerts_end_to_end(spark: SparkSession, data_dir: str, settings: FlowSettings
 
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily match of signals detected from telemetry against alerts seen on the alert topics."""
-    from roadsense.sources import read_alert_records
-
     telemetry = read_telemetry(spark, data_dir)
     crash = detect_crashes(telemetry).select(F.lit(CRASH).alias("kind"), "vehicle_id", "signal_time")
     engine = detect_engine_instability(telemetry).select(

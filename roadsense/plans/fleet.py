@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
-from roadsense.config import CrashRules, EngineRules
+from roadsense.config import EngineRules
 from roadsense.functions.time import utc_day
 from roadsense.operators import fleet, investigate, quality, sketches
 from roadsense.operators.crash import detect_crashes

@@ -20,19 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from roadsense import schemas
 from roadsense.config import CrashRules, EngineRules, StreamSettings
 from roadsense.functions import alerts as A
+from roadsense.functions.time import duration_micros
 from roadsense.operators import alerts as alert_ops
 from roadsense.operators import device, enrich, fleet, ingest
 from roadsense.plans.enrich import reply_verdict
 from roadsense.streaming import detect
-from roadsense.streaming.sinks import batch_done, start_append, start_foreach_batch, write_batch_once
+from roadsense.streaming.sinks import batch_done, dropped_by_watermark, start_append, start_foreach_batch, write_batch_once
 
 
 def plausible_rows(telemetry: DataFrame, settings: StreamSettings) -> DataFrame:
     """The rows allowed to move the watermark: all, or those not too far ahead of arrival."""
     if not settings.max_clock_ahead:
         return telemetry
-    from roadsense.functions.time import duration_micros
-
     ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
     return telemetry.where(F.col("event_time").isNull() | (ahead <= F.lit(duration_micros(settings.max_clock_ahead))))
 
@@ -66,8 +65,6 @@ def start_engine_stats(
 
 def write_late_row_report(spark: SparkSession, queries: list[StreamingQuery], path: str) -> int:
     """Store how many rows the queries' watermarks dropped as late; returns that number."""
-    from roadsense.streaming.sinks import dropped_by_watermark
-
     dropped = sum(dropped_by_watermark(q) for q in queries)
     report = spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint")
     report.coalesce(1).write.mode("overwrite").json(path)
