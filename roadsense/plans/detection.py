@@ -71,6 +71,15 @@ def history_span(spark: SparkSession, data_dir: str):
     return start, start + dt.timedelta(days=1)
 
 
+def _prune_days(telemetry: DataFrame, time_col: str, start, end) -> DataFrame:
+    """On the archive (partitioned by the UTC day of record_time), restrict a broker-clock range to its days."""
+    if time_col != "record_time" or "day" not in telemetry.columns:
+        return telemetry
+    first = start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date()
+    last = end.astimezone(dt.timezone.utc).date() if end.tzinfo else end.date()
+    return telemetry.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
+
+
 def backfill_crash_signals(telemetry: DataFrame, start, end, rules: CrashRules = CrashRules()) -> DataFrame:
     """Exactly the crash signals of ``[start, end)``, reading only that range plus ``max_gap`` before it.
 
@@ -80,7 +89,7 @@ def backfill_crash_signals(telemetry: DataFrame, start, end, rules: CrashRules =
     """
     t = rules.time_col
     lead = dt.timedelta(microseconds=duration_micros(rules.max_gap))
-    scoped = telemetry.where((F.col(t) >= F.lit(start - lead)) & (F.col(t) < F.lit(end)))
+    scoped = _prune_days(telemetry.where((F.col(t) >= F.lit(start - lead)) & (F.col(t) < F.lit(end))), t, start - lead, end)
     signals = detect_crashes(scoped, rules)
     return signals.where(F.col("signal_time") >= F.lit(start))
 
@@ -88,7 +97,7 @@ def backfill_crash_signals(telemetry: DataFrame, start, end, rules: CrashRules =
 def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules = EngineRules()) -> DataFrame:
     """Exactly the engine signals whose window starts in ``[start, end)`` (multiples of the window)."""
     t = rules.time_col
-    scoped = telemetry.where((F.col(t) >= F.lit(start)) & (F.col(t) < F.lit(end)))
+    scoped = _prune_days(telemetry.where((F.col(t) >= F.lit(start)) & (F.col(t) < F.lit(end))), t, start, end)
     return detect_engine_instability(scoped, rules)
 
 

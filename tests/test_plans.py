@@ -54,3 +54,22 @@ def test_backfill_pushes_the_time_range_to_the_scan(spark, sf001):
 def test_no_python_outside_model_calls(spark, sf001, job):
     plan = executed_plan(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_broker_clock_backfill_prunes_archive_days(spark, sf001, tmp_path):
+    from roadsense.config import CrashRules
+    from roadsense.plans import fleet
+
+    path = str(tmp_path / "archive")
+    fleet.archive_days(read_telemetry(spark, sf001), path)
+    archive = fleet.read_archive(spark, path)
+    start, end = detection.history_span(spark, sf001)
+    rules = CrashRules(time_col="record_time")
+    df = detection.backfill_crash_signals(archive, start, end, rules)
+    plan = executed_plan(df)
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan.split("PartitionFilters:")[1].split("]")[0]
+    full = detect_crashes(read_telemetry(spark, sf001), rules)
+    from pyspark.sql import functions as F
+
+    want = full.where((F.col("signal_time") >= F.lit(start)) & (F.col("signal_time") < F.lit(end)))
+    assert df.count() == want.count() and df.exceptAll(want).count() == 0
