@@ -10,6 +10,7 @@ from roadsense.config import HARD_DECEL, IMPACT_SPIKE, CrashRules, EngineRules
 from roadsense.functions.telemetry import accel_magnitude
 from roadsense.functions.time import diff_ms, duration_micros, micros, time_bucket, utc_day
 from roadsense.operators.crash import close_pairs, detect_crashes, motion_features
+from roadsense.operators.engine import engine_load_stats, instability_condition
 
 # Default tuning grids.
 SPEED_DROPS = [30.0, 35.0, 40.0, 45.0, 50.0, 60.0]
@@ -160,3 +161,33 @@ def top_vehicles(crash: DataFrame, k: int = 10) -> DataFrame:
     return per_vehicle.join(F.broadcast(cut), "crash_signals").select(
         "vehicle_id", "crash_signals", "hard_decel", "impact_spike", F.col("rank").cast("int")
     )
+
+
+def signal_arrival_lag(telemetry: DataFrame, crash_rules=None, engine_rules=None) -> DataFrame:
+    """How long after each signal's time its evidence had arrived, per UTC day and kind.
+
+    A crash signal's evidence is its raising reading (arrival minus device
+    time); an engine window's is its last-arriving reading (latest arrival
+    minus window end). This is the part of event-to-alert latency that the
+    data itself imposes, before any watermark or model time. Quantiles are
+    approximate (rank within 0.1% of the group size); counts and maxima exact.
+    """
+    crash_rules = crash_rules or CrashRules()
+    engine_rules = engine_rules or EngineRules()
+    crash = detect_crashes(telemetry, crash_rules, keep=["record_time"]).select(
+        F.lit("CRASH").alias("kind"), "signal_time", diff_ms("record_time", "signal_time").alias("lag_ms")
+    )
+    stats = engine_load_stats(
+        telemetry, engine_rules.time_col, engine_rules.window, [F.max("record_time").alias("last_arrival")]
+    )
+    engine = stats.where(instability_condition(engine_rules)).select(
+        F.lit("ENGINE").alias("kind"), F.col("window_end").alias("signal_time"),
+        diff_ms("last_arrival", "window_end").alias("lag_ms"),
+    )
+    q = F.percentile_approx("lag_ms", [0.5, 0.95], 1000)
+    return (
+        crash.unionByName(engine)
+        .groupBy(utc_day("signal_time").alias("day"), "kind")
+        .agg(F.count(F.lit(1)).alias("signals"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
+        .select("day", "kind", "signals", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"), "max_lag_ms")
+    )

@@ -69,6 +69,11 @@ def engine_window_dtc_codes(spark: SparkSession, data_dir: str, rules: EngineRul
     )
 
 
+def signal_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and kind: how long after each signal's time its evidence had arrived."""
+    return investigate.signal_arrival_lag(read_telemetry(spark, data_dir))
+
+
 def clock_signal_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows raising a crash signal on only one of the two clocks."""
     return quality.clock_disagreements(read_telemetry(spark, data_dir))

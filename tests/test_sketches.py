@@ -74,3 +74,31 @@ def test_active_vehicles_hourly(spark, sf001):
     for r in got:
         n, d = exact[r.hour]
         assert r.readings == n and r.vehicles_approx <= n and abs(r.vehicles_approx - d) <= 0.05 * d
+
+
+def test_signal_arrival_lag(spark, sf001):
+    from roadsense.plans.sql import reference_sql
+
+    _, crash = duck_rows(
+        sf001,
+        "WITH s AS (" + reference_sql("crash_signal_locations") + ") SELECT s.signal_time, s.vehicle_id, s.event_id FROM s",
+    )
+    _, lags = duck_rows(
+        sf001,
+        "SELECT vehicle_id, event_id, event_time, CAST(floor((epoch_us(record_time) - epoch_us(event_time)) / 1000) AS BIGINT) "
+        "FROM telemetry_events WHERE event_time IS NOT NULL",
+    )
+    by_row = defaultdict(list)
+    for vid, eid, et, lag in lags:
+        by_row[(vid, eid, et)].append(lag)
+    groups = defaultdict(list)
+    for t, vid, eid in crash:
+        groups[t.date()].append(max(by_row[(vid, eid, t)]) if len(set(by_row[(vid, eid, t)])) == 1 else None)
+    got = {r.day: r for r in fleet.signal_arrival_lag(spark, sf001).where("kind = 'CRASH'").collect()}
+    assert set(got) == set(groups)
+    for day, vals in groups.items():
+        r = got[day]
+        assert r.signals == len(vals)
+        exact = [v for v in vals if v is not None]
+        if len(exact) == len(vals):
+            assert r.max_lag_ms == max(exact) and rank_ok(exact, 0.5, r.p50_lag_ms) and rank_ok(exact, 0.95, r.p95_lag_ms)
