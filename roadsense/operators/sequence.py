@@ -5,14 +5,22 @@ vehicle to one task. Fleets have hot keys (a default id shared by many devices
 can hold a large share of all rows), so the series is cut into epoch-aligned
 time buckets instead:
 
-1. ``lag`` runs inside each (vehicle, bucket) partition;
-2. each bucket's last reading is found by an aggregate over the already
-   partitioned rows (no extra shuffle of the readings);
-3. the first reading of every bucket takes the last reading of the vehicle's
+``with_previous`` (exact for any gap):
+
+1. ``lag`` runs inside each (vehicle, bucket) partition, and the same window
+   pass marks each bucket's last reading (``lead`` is null);
+2. the first reading of every bucket takes the last reading of the vehicle's
    previous non-empty bucket, found by a ``lag`` over the small table of bucket
-   tails and attached with an equi-join on (vehicle, bucket).
+   tails and attached with a sort-merge join on (vehicle, bucket); the readings
+   are shuffled once and the tail branch reuses that shuffle.
+
+``with_close_previous`` (exact when the predecessor is at most a given gap
+older): each bucket also receives, as context, the rows in the last ``gap`` of
+the bucket before it, so a ``lag`` inside the bucket suffices: one shuffle, no
+join.
 
-The result equals a global ``lag`` exactly, whatever the gap between readings.
+``running_max`` and ``time_rank`` combine a window inside each bucket with a
+prefix over a small per-bucket summary in the same way.
 """
 
 from __future__ import annotations
