@@ -102,6 +102,7 @@ def run_agent(
     attempts_done: int = 0,
     max_attempts: int | None = None,
     concurrency: int = 1,
+    call_timeout: float | None = None,
 ) -> DataFrame:
     """Add ``alert_json`` (the raw reply, null when every attempt failed), ``attempts`` and ``error``.
 
@@ -109,7 +110,9 @@ def run_agent(
     ``max_iterations`` by default) calls in all. ``attempts_done`` counts calls
     already made for these rows by an earlier pass. With ``concurrency`` above
     one, each task keeps that many calls in flight (the model object must then
-    be safe to share between threads); the output order is unchanged.
+    be safe to share between threads); the output order is unchanged. With
+    ``call_timeout`` (seconds), an attempt that takes longer counts as failed
+    and the next attempt starts; the stalled call is abandoned.
     """
     limit = max_attempts if max_attempts is not None else agent.max_iterations
     system_prompt = agent.system_prompt
@@ -121,16 +124,26 @@ def run_agent(
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
+        watchdog = None
+        if call_timeout is not None:
+            from concurrent.futures import ThreadPoolExecutor
+
+            watchdog = ThreadPoolExecutor(max_workers=max(concurrency, 1) * max(limit, 1))
+
+        def generate(prompt, key):
+            if watchdog is None:
+                return model.generate(system_prompt, prompt, key)
+            return watchdog.submit(model.generate, system_prompt, prompt, key).result(timeout=call_timeout)
 
         def call(prompt, key):
             reply, error, n = None, None, 0
             while n < max(limit - attempts_done, 0):
                 n += 1
                 try:
-                    reply = model.generate(system_prompt, prompt, key)
+                    reply = generate(prompt, key)
                     error = None
                     break
-                except Exception as exc:  # any provider failure counts as one failed attempt
+                except Exception as exc:  # any provider failure or timeout counts as one failed attempt
                     error = f"{type(exc).__name__}: {exc}"
             return reply, attempts_done + n, error
 
@@ -154,6 +167,8 @@ def run_agent(
         finally:
             if pool:
                 pool.shutdown(wait=True)
+            if watchdog:
+                watchdog.shutdown(wait=False, cancel_futures=True)
 
     return requests.mapInPandas(call_partition, out_schema)
 

@@ -133,3 +133,26 @@ def test_concurrent_calls_keep_rows_and_order(spark, sf001):
         "vehicle_id", "signal_time", "prompt", "alert_json"
     )
     assert many.count() == one.count() > 0 and many.exceptAll(one).count() == 0
+
+
+class StalledModel:
+    """Never answers in time, as a hung provider would."""
+
+    def generate(self, system_prompt, prompt, request_key):
+        import time
+
+        time.sleep(2.0)
+        return "late"
+
+
+def stalled_model():
+    return StalledModel()
+
+
+def test_stalled_calls_time_out_and_still_give_rows(spark):
+    from pyspark.sql import Row
+
+    agent = enrich.Agent("crash_triage", CRASH, "m", "made-up prompt for the test", max_iterations=3)
+    requests = spark.createDataFrame([Row(vehicle_id="V1", prompt="vehicle_id=V1 speed_delta=-50.0 accel_mag=1.0 reason=HARD_DECEL")])
+    (row,) = enrich.run_agent(requests, agent, stalled_model, call_timeout=0.2).collect()
+    assert row.alert_json is None and row.attempts == 3 and "Timeout" in row.error
