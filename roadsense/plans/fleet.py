@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadsense import schemas
 from roadsense.config import EngineRules
@@ -198,8 +199,12 @@ def archive_days(telemetry: DataFrame, path: str) -> None:
     )
 
 
+ARCHIVE_SCHEMA = StructType(schemas.TELEMETRY_SCHEMA.fields + [StructField("day", DateType())])
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.TELEMETRY_FIELDS, "day")
+    """The day-partitioned archive; an archive with no days yet reads as an empty table."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*schemas.TELEMETRY_FIELDS, "day")
 
 
 def telemetry_archive(spark: SparkSession, data_dir: str) -> DataFrame:

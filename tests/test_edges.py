@@ -98,3 +98,25 @@ def test_case_collisions_and_padding(spark):
     df = rows(spark, [("abc-1", 0, 0, 0, {}), ("ABC-1 ", 0, 1, 0, {}), ("", 0, 2, 0, {}), ("xyz", 0, 3, 0, {})])
     got = {r.vehicle_id: list(r.issues) for r in quality.id_anomalies(df).collect()}
     assert got == {"abc-1": ["CASE_COLLISION"], "ABC-1 ": ["CASE_COLLISION", "PADDED"], "": ["EMPTY"]}
+
+
+def test_archive_of_an_empty_topic_reads_empty(spark, tmp_path):
+    from roadsense.plans.fleet import archive_days, read_archive
+
+    empty = spark.createDataFrame([], schemas.TELEMETRY_SCHEMA)
+    archive_days(empty, str(tmp_path / "archive"))
+    assert read_archive(spark, str(tmp_path / "archive")).count() == 0
+
+
+def test_archive_rewrites_only_the_days_given(spark, tmp_path):
+    from roadsense.plans.fleet import archive_days, read_archive
+
+    path = str(tmp_path / "archive")
+    day1 = rows(spark, [("V", 0, 0, 10, {}), ("V", 1, 1, 11, {})])
+    day2 = rows(spark, [("V", 86_400_000, 86_400_000, 20, {})])
+    archive_days(day1.unionByName(day2), path)
+    archive_days(rows(spark, [("W", 5, 5, 30, {})]), path)
+    got = sorted((r.vehicle_id, r.speed_kmph) for r in read_archive(spark, path).collect())
+    assert got == [("V", 20.0), ("W", 30.0)]
+    archive_days(rows(spark, [("W", 5, 5, 30, {})]), path)
+    assert read_archive(spark, path).count() == 2
