@@ -120,3 +120,13 @@ def test_archive_rewrites_only_the_days_given(spark, tmp_path):
     assert got == [("V", 20.0), ("W", 30.0)]
     archive_days(rows(spark, [("W", 5, 5, 30, {})]), path)
     assert read_archive(spark, path).count() == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from roadsense import cli
+
+    assert cli.main(["--list"]) == 0
+    assert "crash_signals" in capsys.readouterr().out
+    out = str(tmp_path / "engine")
+    assert cli.main(["engine_signals", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns[:3] == ["vehicle_id", "window_start", "window_end"]
