@@ -128,3 +128,17 @@ def test_without_the_guard_a_future_device_makes_later_rows_late(spark):
     q.awaitTermination()
     got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
     assert got == [] and dropped_by_watermark(q) >= 2
+
+
+def test_replayed_batch_replaces_its_own_output(spark):
+    from roadsense.streaming.jobs import read_batches
+    from roadsense.streaming.sinks import batch_done, write_batch_once
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    write_batch_once(first, f"{root}/out", 0)
+    assert batch_done(spark, f"{root}/out", 0) and not batch_done(spark, f"{root}/out", 1)
+    write_batch_once(first, f"{root}/out", 0)
+    write_batch_once(spark.createDataFrame([(3, "c")], "n int, s string"), f"{root}/out", 1)
+    got = sorted(r.n for r in read_batches(spark, f"{root}/out", "n int, s string").collect())
+    assert got == [1, 2, 3]
