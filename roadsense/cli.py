@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadsense", description="Run a roadsense batch job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the stored topics as <table>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet (default: show 20 rows)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet (default: show 20 rows)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -101,7 +101,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"roadsense {args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(20, truncate=80)
     return 0

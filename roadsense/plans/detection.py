@@ -102,13 +102,17 @@ def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules
 
 
 def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str, start, end, schema) -> None:
-    """Swap the rows of ``[start, end)`` in a stored signal table for ``rows``, keeping all others."""
-    if store.exists(table):
-        kept = store.read(table, schema).where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
-        merged = cut_lineage(kept.unionByName(rows.select(*schema.fieldNames())))
-        merged.write.mode("overwrite").parquet(store.path(table))
+    """Swap the rows of ``[start, end)`` in a versioned signal table for ``rows``, keeping all others.
+
+    The result is written as the table's next version; nothing already
+    written is deleted.
+    """
+    if store.versions(table):
+        current = store.read_latest(table, schema)
+        kept = current.where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
+        store.write_version(cut_lineage(kept.unionByName(rows.select(*schema.fieldNames()))), table)
     else:
-        rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(store.path(table))
+        store.write_version(rows.select(*schema.fieldNames()), table)
 
 
 def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -118,7 +122,7 @@ def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None
     store = TableStore(spark, new_run_dir(spark, "crash_signals_range"))
     rows = backfill_crash_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "crash_signals", rows, "signal_time", start, end, schemas.CRASH_SIGNAL_SCHEMA)
-    stored = store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA)
+    stored = store.read_latest("crash_signals", schemas.CRASH_SIGNAL_SCHEMA)
     return stored.where((F.col("signal_time") >= F.lit(start)) & (F.col("signal_time") < F.lit(end)))
 
 
@@ -129,5 +133,5 @@ def engine_signals_range(spark: SparkSession, data_dir: str, start=None, end=Non
     store = TableStore(spark, new_run_dir(spark, "engine_signals_range"))
     rows = backfill_engine_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "engine_signals", rows, "window_start", start, end, schemas.ENGINE_SIGNAL_SCHEMA)
-    stored = store.read("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA)
+    stored = store.read_latest("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA)
     return stored.where((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end)))

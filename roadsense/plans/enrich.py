@@ -145,8 +145,8 @@ class AlertFlow:
         if not (self.store.exists("crash_signals/_SUCCESS") and self.store.exists("engine_signals/_SUCCESS")):
             crash = detect_crashes(telemetry, self.settings.crash).select(*schemas.CRASH_SIGNAL_FIELDS)
             engine = detect_engine_instability(telemetry, self.settings.engine).select(*schemas.ENGINE_SIGNAL_FIELDS)
-            crash.withColumn("signal_id", F.expr("uuid()")).write.mode("overwrite").parquet(self.store.path("crash_signals"))
-            engine.withColumn("signal_id", F.expr("uuid()")).write.mode("overwrite").parquet(self.store.path("engine_signals"))
+            crash.withColumn("signal_id", F.expr("uuid()")).write.parquet(self.store.path("crash_signals"))
+            engine.withColumn("signal_id", F.expr("uuid()")).write.parquet(self.store.path("engine_signals"))
         crash = self.store.read("crash_signals")
         engine = self.store.read("engine_signals")
         cols = ["signal_id", "kind", "vehicle_id", "signal_time", "prompt"]

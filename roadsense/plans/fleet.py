@@ -140,16 +140,16 @@ def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "vehicle_latest_state"))
     latest = fleet.latest_state(read_telemetry(spark, data_dir))
     upsert_state(store, latest)
-    return store.read("vehicle_state").select(*fleet.LATEST_STATE_FIELDS)
+    return store.read_latest("vehicle_state").select(*fleet.LATEST_STATE_FIELDS)
 
 
 def upsert_state(store: TableStore, latest: DataFrame, table: str = "vehicle_state") -> None:
-    """Merge a batch's per-vehicle state into the stored current-state table."""
-    if store.exists(table):
-        merged = cut_lineage(fleet.merge_state(store.read(table), latest))
-        merged.write.mode("overwrite").parquet(store.path(table))
+    """Merge a batch's per-vehicle state into the stored current-state table, as its next version."""
+    if store.versions(table):
+        merged = cut_lineage(fleet.merge_state(store.read_latest(table), latest))
+        store.write_version(merged, table)
     else:
-        latest.write.mode("overwrite").parquet(store.path(table))
+        store.write_version(latest, table)
 
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,40 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df``; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of a versioned table, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            folder = status.getPath().getName()
+            if folder.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(folder.split("=", 1)[1]))
+        return sorted(found)
+
+    def write_version(self, df: DataFrame, name: str) -> int:
+        """Write ``df`` as the next version of a versioned table; earlier versions stay untouched.
+
+        Readers take the newest committed version, so replacing rows never
+        deletes files: a failed write leaves the previous version current.
+        """
+        existing = self.versions(name)
+        version = (existing[-1] + 1) if existing else 0
+        df.write.parquet(f"{self.path(name)}/version={version}")
+        return version
+
+    def read_latest(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The newest committed version of a versioned table."""
+        existing = self.versions(name)
+        if not existing:
+            raise FileNotFoundError(f"no committed version of {self.path(name)}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.path(name)}/version={existing[-1]}")
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm

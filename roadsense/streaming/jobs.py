@@ -67,7 +67,7 @@ def write_late_row_report(spark: SparkSession, queries: list[StreamingQuery], pa
     """Store how many rows the queries' watermarks dropped as late; returns that number."""
     dropped = sum(dropped_by_watermark(q) for q in queries)
     report = spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint")
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.json(path)
     return dropped
 
 
@@ -122,8 +122,11 @@ def start_latest_state(telemetry: DataFrame, state_dir: str, checkpoint: str, av
     state = timed.groupBy("vehicle_id").agg(F.max_by(winner, order).alias("s"), F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{state_dir}/version={batch_id}"
+        if batch_done(batch.sparkSession, state_dir, batch_id, prefix="version"):
+            return
         table = batch.select("vehicle_id", "s.*", "rows").select(*fleet.LATEST_STATE_FIELDS)
-        table.write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
+        table.write.mode("overwrite").parquet(folder)
 
     return start_foreach_batch(state, handle, checkpoint, available_now, output_mode="complete")
 

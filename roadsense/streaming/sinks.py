@@ -24,23 +24,26 @@ def start_append(
     return writer.start(path)
 
 
-def batch_path(path: str, batch_id: int) -> str:
-    return f"{path}/batch={batch_id}"
+def batch_path(path: str, batch_id: int, prefix: str = "batch") -> str:
+    return f"{path}/{prefix}={batch_id}"
 
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its own ``batch=<id>`` folder, replacing any earlier try.
+    """Write one micro-batch's rows under its own ``batch=<id>`` folder, once.
 
-    A replayed batch carries the same id and the same input, so the folder ends
-    up with one copy of its rows however often the batch runs.
+    A batch replayed after a restart carries the same id and input: if its
+    folder was committed, the replay writes nothing; if an earlier try failed
+    before committing, only that try's own leftovers are replaced.
     """
+    if batch_done(df.sparkSession, path, batch_id):
+        return
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
-def batch_done(spark: SparkSession, path: str, batch_id: int) -> bool:
+def batch_done(spark: SparkSession, path: str, batch_id: int, prefix: str = "batch") -> bool:
     """True when a batch's output folder was committed (its success marker exists)."""
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(batch_path(path, batch_id) + "/_SUCCESS")
+    marker = jvm.org.apache.hadoop.fs.Path(batch_path(path, batch_id, prefix) + "/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(marker)
 

@@ -130,3 +130,25 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "engine")
     assert cli.main(["engine_signals", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns[:3] == ["vehicle_id", "window_start", "window_end"]
+
+
+def test_range_replacement_writes_versions_and_keeps_other_rows(spark, tmp_path):
+    from roadsense.plans.detection import replace_range
+    from roadsense.sources import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    schema = schemas.CRASH_SIGNAL_SCHEMA
+
+    def signals(*specs):
+        return spark.createDataFrame(
+            [(v, T0 + dt.timedelta(seconds=s), 1.0, 2.0, -1.0, 1.0, r) for v, s, r in specs], schema
+        )
+
+    start, end = T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20)
+    replace_range(store, "crash_signals", signals(("A", 5, "HARD_DECEL"), ("B", 15, "HARD_DECEL")), "signal_time", T0, T0 + dt.timedelta(seconds=30), schema)
+    replace_range(store, "crash_signals", signals(("C", 12, "IMPACT_SPIKE")), "signal_time", start, end, schema)
+    assert store.versions("crash_signals") == [0, 1]
+    got = sorted((r.vehicle_id, r.reason) for r in store.read_latest("crash_signals", schema).collect())
+    assert got == [("A", "HARD_DECEL"), ("C", "IMPACT_SPIKE")]
+    first = sorted(r.vehicle_id for r in spark.read.parquet(store.path("crash_signals") + "/version=0").collect())
+    assert first == ["A", "B"]
