@@ -142,3 +142,38 @@ def test_replayed_batch_replaces_its_own_output(spark):
     write_batch_once(spark.createDataFrame([(3, "c")], "n int, s string"), f"{root}/out", 1)
     got = sorted(r.n for r in read_batches(spark, f"{root}/out", "n int, s string").collect())
     assert got == [1, 2, 3]
+
+
+class FailingModel:
+    """Fails every call; a restarted pipeline must not need it."""
+
+    def generate(self, system_prompt, prompt, request_key):
+        raise ConnectionError("provider unreachable")
+
+
+def failing_model():
+    return FailingModel()
+
+
+def test_pipeline_restart_calls_no_model_for_stored_alerts(spark):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from roadsense.operators import enrich
+
+    # The failing model runs in Python workers, which cannot import this test module.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    root = tempfile.mkdtemp(prefix="stream-")
+    # A made-up drive with one hard stop, then a swinging engine load.
+    rows = [row(0, speed=80), row(1000, speed=20)] + [row(20_000 + 1000 * i, load=(10 if i % 2 else 100), n=i) for i in range(6)]
+    write_batches(spark, f"{root}/src", [rows[:4], rows[4:], [sentinel()]])
+    agents = {
+        "CRASH": enrich.Agent("crash_triage", "CRASH", "m", "made-up standing prompt"),
+        "ENGINE": enrich.Agent("engine_triage", "ENGINE", "m", "made-up standing prompt"),
+    }
+    first = jobs.AlertPipeline(spark, f"{root}/pipe", agents).run(lambda: source(spark, f"{root}/src"))
+    before = sorted(map(tuple, first.collect()))
+    assert {r[0] for r in before} == {"CRASH", "ENGINE"} and all(r[3] is not None for r in before)
+    again = jobs.AlertPipeline(spark, f"{root}/pipe", agents, model_factory=failing_model).run(lambda: source(spark, f"{root}/src"))
+    assert sorted(map(tuple, again.collect())) == before
