@@ -1,4 +1,4 @@
-"""A plain-Python statement of the ingest contract, used to check the Spark jobs."""
+"""A plain-Python statement of the ingest rules, used to check the Spark jobs."""
 
 from __future__ import annotations
 
