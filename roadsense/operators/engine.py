@@ -12,28 +12,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.config import ENGINE_LOAD_INSTABILITY, EngineRules
+from roadsense.functions.time import duration_micros, time_bucket
 
 
 def engine_load_stats(
     telemetry: DataFrame, time_col: str = "event_time", window: str = "10 seconds", extra_aggs: list | None = None
 ) -> DataFrame:
-    """vehicle_id, window_start, window_end, readings, avg_load, stddev_load, load_range."""
+    """vehicle_id, window_start, window_end, readings, avg_load, stddev_load, load_range.
+
+    Batch input groups by the window's epoch number (one long per row); a stream
+    groups by Spark's window struct, which its watermark needs to close windows.
+    """
     load = F.col("engine_load_pct")
-    grouped = telemetry.where(F.col(time_col).isNotNull()).groupBy(
-        "vehicle_id", F.window(time_col, window).alias("w")
-    )
-    stats = grouped.agg(
+    aggs = [
         F.count(F.lit(1)).alias("readings"),
         F.avg(load).alias("avg_load"),
         F.stddev_samp(load).alias("stddev_load"),
         (F.max(load) - F.min(load)).alias("load_range"),
         *(extra_aggs or []),
-    )
+    ]
+    timed = telemetry.where(F.col(time_col).isNotNull())
+    if telemetry.isStreaming:
+        stats = timed.groupBy("vehicle_id", F.window(time_col, window).alias("w")).agg(*aggs)
+        start, end = F.col("w.start"), F.col("w.end")
+        drop = ("vehicle_id", "w")
+    else:
+        width = duration_micros(window)
+        stats = timed.groupBy("vehicle_id", time_bucket(time_col, width).alias("_w")).agg(*aggs)
+        start = F.timestamp_micros(F.col("_w") * F.lit(width))
+        end = F.timestamp_micros((F.col("_w") + 1) * F.lit(width))
+        drop = ("vehicle_id", "_w")
     return stats.select(
         "vehicle_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *[c for c in stats.columns if c not in ("vehicle_id", "w")],
+        start.alias("window_start"),
+        end.alias("window_end"),
+        *[c for c in stats.columns if c not in drop],
     )
 
 
