@@ -54,10 +54,19 @@ class Agent:
     output_keys: tuple[str, ...] = ("severity", "explanation", "recommended_action")
 
 
+class AgentsByKind(dict):
+    """Agents keyed by signal kind; a missing kind is reported by name."""
+
+    def __missing__(self, kind):
+        raise KeyError(f"no triage agent is configured for {kind} signals (known: {sorted(self)})")
+
+
 def load_agents(configs: DataFrame) -> dict[str, Agent]:
     """Agents by signal kind, from the agent configuration table (a handful of rows)."""
-    agents = {}
+    agents = AgentsByKind()
     for r in configs.collect():
+        if r.signal_kind in agents:
+            raise ValueError(f"two agents configured for {r.signal_kind} signals")
         agents[r.signal_kind] = Agent(
             r.agent_name, r.signal_kind, r.model_name, r.system_prompt, int(r.max_iterations), tuple(r.output_keys or ())
         )

@@ -156,3 +156,15 @@ def test_stalled_calls_time_out_and_still_give_rows(spark):
     requests = spark.createDataFrame([Row(vehicle_id="V1", prompt="vehicle_id=V1 speed_delta=-50.0 accel_mag=1.0 reason=HARD_DECEL")])
     (row,) = enrich.run_agent(requests, agent, stalled_model, call_timeout=0.2).collect()
     assert row.alert_json is None and row.attempts == 3 and "Timeout" in row.error
+
+
+def test_missing_agent_is_named(spark):
+    import pytest
+
+    configs = spark.createDataFrame(
+        [("crash_triage", CRASH, "m", "made-up standing prompt", 3, ["severity"])],
+        "agent_name string, signal_kind string, model_name string, system_prompt string, max_iterations int, output_keys array<string>",
+    )
+    agents = enrich.load_agents(configs)
+    with pytest.raises(KeyError, match="ENGINE"):
+        agents[ENGINE]
