@@ -128,8 +128,10 @@ class AlertFlow:
     """The batch alert flow over one store: signals, agent calls, stored alerts, rendered feed.
 
     Each stored signal gets an id when it is written. A rerun over the same
-    store reuses the stored signals and every stored alert; only signals
-    without an alert are sent to the model. Repeated signals are separate rows
+    store (after a failure) reuses the stored signals and every stored alert;
+    only signals without an alert are sent to the model. A store holds one run
+    over one input: for growing history use the continuous pipeline or a
+    backfill range per store. Repeated signals are separate rows
     with their own ids, so each gets its own alert and no group of copies is
     ever gathered in one place.
     """
