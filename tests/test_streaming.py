@@ -5,6 +5,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from test_crash_cases import CRASH_CASES, T0
 
 from roadsense import schemas
@@ -177,3 +179,36 @@ def test_pipeline_restart_calls_no_model_for_stored_alerts(spark):
     assert {r[0] for r in before} == {"CRASH", "ENGINE"} and all(r[3] is not None for r in before)
     again = jobs.AlertPipeline(spark, f"{root}/pipe", agents, model_factory=failing_model).run(lambda: source(spark, f"{root}/src"))
     assert sorted(map(tuple, again.collect())) == before
+
+
+drives = st.lists(
+    st.tuples(
+        st.sampled_from(["VEH-1", "VEH-2"]),
+        st.integers(0, 30).map(lambda s: s * 500),
+        st.sampled_from([0.0, 20.0, 45.0, 80.0, 85.0]),
+        st.sampled_from([(0, 0, 1), (20, 10, 30), (15, 0, 20), None]),
+        st.integers(0, 1500),
+    ),
+    min_size=2,
+    max_size=30,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(readings=drives, cuts=st.lists(st.integers(1, 29), max_size=3))
+def test_stream_equals_batch_for_disorder_within_the_watermark(spark, readings, cuts):
+    # Made-up readings: each arrives up to 1.5 s after its device time, so none is behind a 2 s watermark.
+    rows = []
+    for n, (vid, ms, speed, accel, delay) in enumerate(readings):
+        r = row(ms, speed=speed, accel=accel, vehicle=vid, n=n)
+        r["record_time"] = T0 + dt.timedelta(milliseconds=ms + delay)
+        rows.append(r)
+    rows.sort(key=lambda r: r["record_time"])
+    edges = sorted({c for c in cuts if c < len(rows)})
+    batches = [rows[a:b] for a, b in zip([0, *edges], [*edges, len(rows)]) if rows[a:b]]
+    root = tempfile.mkdtemp(prefix="stream-")
+    write_batches(spark, f"{root}/src", batches + [[sentinel()]])
+    jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck").awaitTermination()
+    got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
+    want = detect_crashes(spark.createDataFrame(rows, schemas.TELEMETRY_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
