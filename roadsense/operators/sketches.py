@@ -8,7 +8,7 @@ the shuffle, so hot groups cost no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.functions.time import diff_ms, utc_day, utc_hour
@@ -63,12 +63,14 @@ def top_codes(telemetry: DataFrame, share: float = 0.01) -> DataFrame:
     """Trouble codes holding at least ``share`` of all code reports, with their report counts.
 
     Counts are exact: codes are counted with partial aggregation, and the total
-    comes from the per-code table, whose size is the code vocabulary.
+    is a one-row aggregate joined to every code by broadcast (its size is one
+    row whatever the data), so no task ever sees the whole code table.
     """
-    per_code = telemetry.select(F.explode("dtc_codes").alias("code")).groupBy("code").agg(
-        F.count(F.lit(1)).alias("reports_approx")
-    )
-    total = F.sum("reports_approx").over(Window.partitionBy())
-    return per_code.withColumn("_total", total).where(F.col("reports_approx") >= F.col("_total") * share).select(
-        "code", "reports_approx"
+    codes = telemetry.select(F.explode("dtc_codes").alias("code"))
+    per_code = codes.groupBy("code").agg(F.count(F.lit(1)).alias("reports_approx")).withColumn("_one", F.lit(1))
+    total = codes.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    return (
+        per_code.join(F.broadcast(total), on="_one", how="inner")
+        .where(F.col("reports_approx") >= F.col("_total") * share)
+        .select("code", "reports_approx")
     )
