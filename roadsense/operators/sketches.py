@@ -62,15 +62,12 @@ def active_vehicles_hourly(telemetry: DataFrame) -> DataFrame:
 def top_codes(telemetry: DataFrame, share: float = 0.01) -> DataFrame:
     """Trouble codes holding at least ``share`` of all code reports, with their report counts.
 
-    Counts are exact: codes are counted with partial aggregation, and the total
-    is a one-row aggregate joined to every code by broadcast (its size is one
-    row whatever the data), so no task ever sees the whole code table.
+    Counts are exact: codes are counted with partial aggregation. The total
+    number of reports is one number, computed first by a partial aggregate
+    (``size`` of each list, summed) and used as a literal threshold, so no task
+    sees the whole code table and nothing is joined.
     """
+    total = telemetry.agg(F.sum(F.size("dtc_codes")).alias("n")).first().n or 0
     codes = telemetry.select(F.explode("dtc_codes").alias("code"))
-    per_code = codes.groupBy("code").agg(F.count(F.lit(1)).alias("reports_approx")).withColumn("_one", F.lit(1))
-    total = codes.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        per_code.join(F.broadcast(total), on="_one", how="inner")
-        .where(F.col("reports_approx") >= F.col("_total") * share)
-        .select("code", "reports_approx")
-    )
+    per_code = codes.groupBy("code").agg(F.count(F.lit(1)).alias("reports_approx"))
+    return per_code.where(F.col("reports_approx") >= F.lit(total * share))
