@@ -67,7 +67,8 @@ def top_codes(telemetry: DataFrame, share: float = 0.01) -> DataFrame:
     (``size`` of each list, summed) and used as a literal threshold, so no task
     sees the whole code table and nothing is joined.
     """
-    total = telemetry.agg(F.sum(F.size("dtc_codes")).alias("n")).first().n or 0
+    listed = F.when(F.col("dtc_codes").isNotNull(), F.size("dtc_codes")).otherwise(F.lit(0))
+    total = telemetry.agg(F.sum(listed).alias("n")).first().n or 0
     codes = telemetry.select(F.explode("dtc_codes").alias("code"))
     per_code = codes.groupBy("code").agg(F.count(F.lit(1)).alias("reports_approx"))
     return per_code.where(F.col("reports_approx") >= F.lit(total * share))
