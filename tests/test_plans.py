@@ -73,3 +73,12 @@ def test_broker_clock_backfill_prunes_archive_days(spark, sf001, tmp_path):
 
     want = full.where((F.col("signal_time") >= F.lit(start)) & (F.col("signal_time") < F.lit(end)))
     assert df.count() == want.count() and df.exceptAll(want).count() == 0
+
+
+def test_no_job_plans_a_cross_join_or_row_python(spark, sf0001):
+    from roadsense.cli import JOBS
+
+    for name, job in sorted(JOBS.items()):
+        plan = executed_plan(job(spark, sf0001))
+        for node in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
+            assert node not in plan, (name, node)
