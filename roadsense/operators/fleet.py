@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.functions.time import duration_micros, micros, utc_day, utc_hour
-from roadsense.operators.sequence import running_max, with_previous
+from roadsense.operators.sequence import running_max, with_close_previous
 
 LATEST_STATE_FIELDS = [
     "vehicle_id", "event_time", "record_time", "speed_kmph", "engine_load_pct", "fuel_level_pct", "odometer_km",
@@ -90,7 +90,9 @@ def daily_summary(telemetry: DataFrame, crash_signals: DataFrame, engine_signals
 def sessions(telemetry: DataFrame, gap: str = "5 minutes") -> DataFrame:
     """Driving sessions per vehicle: a new one starts after a silence longer than ``gap``."""
     timed = telemetry.where(F.col("event_time").isNotNull()).select("vehicle_id", "event_time", "speed_kmph", "odometer_km")
-    paired = with_previous(timed, "vehicle_id", "event_time", ["event_time"], ["event_time"])
+    # A reading starts a session exactly when no reading lies within ``gap`` before it, so the
+    # predecessor is only needed when it is that close: the halo lookup suffices (no join).
+    paired = with_close_previous(timed, "vehicle_id", "event_time", ["event_time"], ["event_time"], gap, bucket="1 hour")
     starts = paired.withColumn(
         "_start",
         F.when(

@@ -151,9 +151,9 @@ def with_close_previous(
     Rows in the last ``max_gap`` of a time bucket are also placed, as context, at
     the start of the next bucket, so every (key, bucket) partition holds each
     row's close predecessor; a ``lag`` inside the partition then finds it. A
-    row whose predecessor is older than ``max_gap`` may get a null or a
-    different earlier row, so callers must judge only close pairs (as the crash
-    guard does). One shuffle, one sort, no join; the copies are
+    row whose predecessor lies in an earlier bucket beyond the copied ``max_gap``
+    gets null; any predecessor returned is the true one. Callers therefore judge
+    close pairs exactly (the crash guard, session starts). One shuffle, one sort, no join; the copies are
     ``max_gap / bucket`` of the rows (0.2% for 2 s in 15 minutes).
     """
     width = duration_micros(bucket)

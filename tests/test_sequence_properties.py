@@ -76,6 +76,15 @@ def test_close_previous_is_exact_for_close_pairs(spark, rows):
         repr((r[0], r[1], r[2], r[3], p[3])) for r, p in brute_previous(rows) if p is not None and r[1] - p[1] <= 1000
     )
     assert got_close == want_close and len(got) == len(rows)
+    # Whatever the gap, a predecessor that is returned is the true one.
+    from collections import Counter
+
+    def ms(t):
+        return int((t - T0).total_seconds() * 1000 + 0.5)
+
+    returned = Counter(repr((g.k, ms(g.t), g.id, g.v, g.prev_v, ms(g.prev_t))) for g in got if g.prev_t is not None)
+    true_pairs = Counter(repr((r[0], r[1], r[2], r[3], p[3], p[1])) for r, p in brute_previous(rows) if p is not None)
+    assert not (returned - true_pairs)
 
 
 @SETTINGS
