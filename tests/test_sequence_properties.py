@@ -51,14 +51,14 @@ def brute_previous(rows):
 @given(rows=readings)
 def test_with_previous_equals_a_global_lag(spark, rows):
     got = with_previous(frame(spark, rows), "k", "t", ["t", "id", "v"], ["v", "t"], bucket="3 seconds").collect()
-    want = sorted(
+    want = [
         (r[0], r[1], r[2], r[3], None if p is None else p[3], None if p is None else p[1]) for r, p in brute_previous(rows)
-    )
-    got_rows = sorted(
+    ]
+    got_rows = [
         (g.k, int((g.t - T0).total_seconds() * 1000 + 0.5), g.id, g.v, g.prev_v,
          None if g.prev_t is None else int((g.prev_t - T0).total_seconds() * 1000 + 0.5))
         for g in got
-    )
+    ]
     # Equal order keys are interchangeable, so compare the multiset of (row, predecessor values).
     assert sorted(map(repr, got_rows)) == sorted(map(repr, want))
 
