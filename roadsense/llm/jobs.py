@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, near_duplicates
+from roadsense.llm import bpe, near_duplicates, packing, top_k, warc
+from roadsense.session import new_run_dir
 from roadsense.sources.tables import read_table
 
 
@@ -16,3 +18,21 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 1024, piece by piece."""
+    return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents"), bpe.BpeTokenizer(spark)))
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page in a new folder of WARC files, and list the captures read back from them."""
+    folder = new_run_dir(spark, "page_archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.capture_table(warc.read_records(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products for every 20th vector, on components in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.whole_steps(F.col("embedding")).alias("vector"))
+    return top_k.top_k(vectors, F.col("vec_id") % 20 == 0)
