@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, near_duplicates, packing, top_k, warc
+from roadsense.llm import bpe, language_id, near_duplicates, packing, top_k, toxicity, warc
+from roadsense.llm.token_counts import count_tokens
 from roadsense.session import new_run_dir
 from roadsense.sources.tables import read_table
 
@@ -36,3 +37,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products for every 20th vector, on components in steps of 1/64."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.whole_steps(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary: doc_id and n_tokens."""
+    return read_table(spark, data_dir, "documents").select("doc_id", count_tokens(spark, F.col("text")).alias("n_tokens"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network that never sees a third of them (held_out)."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _held_out(3, 1)
+    network = language_id.learn_languages(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(network, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that sees no label of a fifth of them (held_out)."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = toxicity.learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))

@@ -105,6 +105,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def without_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of one document from each group, and of every document without a group or doc_id.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
+    kept = near_duplicates(documents).where("kept and doc_id is not null").select("doc_id").distinct()
+    single = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(documents.where("doc_id is null"))
+
+
 def _links(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links a, b between documents with different sets, enough to connect all that are similar."""
     postings = firsts.select("first_id", F.posexplode("signature").alias("coordinate", "value"))
