@@ -22,6 +22,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,6 +207,17 @@ def _compiled(vocabulary: BpeVocabulary) -> MergeAutomaton:
     return MergeAutomaton(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def library_encoding(vocabulary: BpeVocabulary) -> tiktoken.Encoding:
+    """The vocabulary for tiktoken, which merges in the order of ids."""
+    merged = [c for _, _, c in vocabulary.merges]
+    if merged != sorted(merged):
+        raise ValueError("ids do not follow the order of merges")
+    special = dict(vocabulary.special)
+    ranks = {label: i for i, label in enumerate(vocabulary.labels) if label and i not in special.values()}
+    return tiktoken.Encoding("own", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
 class BpeTokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -227,6 +239,17 @@ class BpeTokenizer:
 
         return encode(text)
 
+    def library_ids(self, text: Column) -> Column:
+        """The same ids by the tiktoken library, in a fraction of the time, for jobs that need ids only."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            encoding = library_encoding(vocabulary.value)
+            return id_lists(encoding.encode_to_numpy(t or "", allowed_special="all").astype(np.uint32).tobytes() for t in _strings(texts))
+
+        return encode(text)
+
     def text(self, ids: Column) -> Column:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD, null ids an empty text."""
         vocabulary = self._vocabulary

@@ -39,7 +39,7 @@ def token_pieces(documents: DataFrame, tokenizer: BpeTokenizer, window: int = WI
         return pa.array([list(_cut(ids, window)) for ids in lists], pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
 
     cut.__annotations__ = {"lists": pa.Array, "return": pa.Array}
-    cuts = documents.select("doc_id", F.arrow_udf(cut, _PIECES)(tokenizer.ids(F.col("text"))).alias("pieces"))
+    cuts = documents.select("doc_id", F.arrow_udf(cut, _PIECES)(tokenizer.library_ids(F.col("text"))).alias("pieces"))
     total = F.element_at("pieces", -1)
     return cuts.select("doc_id", (total["start"] + total["length"]).alias("doc_tokens"), F.inline("pieces"))
 
