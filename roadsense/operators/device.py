@@ -65,7 +65,8 @@ def normalized_columns(v: Column, record_time: Column) -> list[Column]:
     return [
         J.as_string(J.member(v, "vin")).alias("vehicle_id"),
         F.lit(None).cast("string").alias("event_id"),
-        F.timestamp_millis(millis).alias("event_time"),
+        # A time beyond the range of timestamps is null and spares the other records.
+        F.timestamp_micros(F.try_multiply(millis, F.lit(1000))).alias("event_time"),
         m["speed_kmph"].alias("speed_kmph"),
         J.as_int(J.member(metrics, "engine_rpm")).alias("engine_rpm"),
         m["engine_load_pct"].alias("engine_load_pct"),

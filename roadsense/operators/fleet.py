@@ -20,13 +20,6 @@ LATEST_STATE_FIELDS = [
 ]
 
 
-def _state_candidates(telemetry: DataFrame) -> DataFrame:
-    return telemetry.where(F.col("event_time").isNotNull()).select(
-        "vehicle_id", "event_time", "record_time", "speed_kmph", "engine_load_pct", "fuel_level_pct", "odometer_km",
-        F.col("gps.lat").alias("lat"), F.col("gps.lon").alias("lon"), "dtc_codes", F.lit(1).cast("bigint").alias("rows"),
-    )
-
-
 def _winner_order():
     # Greatest event time wins; ties to record time, event id (null lowest), speed, then load.
     return F.struct("event_time", "record_time", "event_id", "speed_kmph", "engine_load_pct")

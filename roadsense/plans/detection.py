@@ -102,12 +102,12 @@ def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules
 
 
 def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str, start, end, schema) -> None:
-    """Swap the rows of ``[start, end)`` in a versioned signal table for ``rows``, keeping all others.
+    """Swap the rows of ``[start, end)`` in a signal table for ``rows``, keeping all others.
 
     The result is written as the table's next version; nothing already
     written is deleted.
     """
-    if store.versions(table):
+    if store.versions(table) or store.exists(f"{table}/_SUCCESS"):
         current = store.read_latest(table, schema)
         kept = current.where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
         store.write_version(cut_lineage(kept.unionByName(rows.select(*schema.fieldNames()))), table)
@@ -115,10 +115,20 @@ def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str,
         store.write_version(rows.select(*schema.fieldNames()), table)
 
 
+def _bounds(spark: SparkSession, data_dir: str, start, end) -> tuple:
+    """The given range; a missing bound is that of the second day of history."""
+    if start is not None and end is not None:
+        return start, end
+    first, last = history_span(spark, data_dir)
+    start, end = start if start is not None else first, end if end is not None else last
+    if start >= end:
+        raise ValueError(f"the range from {start} to {end} is empty; give both bounds")
+    return start, end
+
+
 def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Backfill crash signals for one time range (by default the second day of history)."""
-    if start is None or end is None:
-        start, end = history_span(spark, data_dir)
+    start, end = _bounds(spark, data_dir, start, end)
     store = TableStore(spark, new_run_dir(spark, "crash_signals_range"))
     rows = backfill_crash_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "crash_signals", rows, "signal_time", start, end, schemas.CRASH_SIGNAL_SCHEMA)
@@ -128,8 +138,7 @@ def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None
 
 def engine_signals_range(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Backfill engine signals for one time range (by default the second day of history)."""
-    if start is None or end is None:
-        start, end = history_span(spark, data_dir)
+    start, end = _bounds(spark, data_dir, start, end)
     store = TableStore(spark, new_run_dir(spark, "engine_signals_range"))
     rows = backfill_engine_signals(read_telemetry(spark, data_dir), start, end)
     replace_range(store, "engine_signals", rows, "window_start", start, end, schemas.ENGINE_SIGNAL_SCHEMA)

@@ -84,6 +84,7 @@ def attempt_verdicts(store: TableStore, requests: DataFrame, agents: dict, model
     kind, vehicle_id, signal_time, prompt, attempts, valid, alert_json.
     """
     limit = max(a.max_iterations for a in agents.values())
+    own_limit = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(a.max_iterations)) for kind, a in agents.items()])
     pending = requests.withColumn("alert_json", F.lit(None).cast("string")).withColumn("attempts", F.lit(0))
     finished = []
     for n in range(1, limit + 1):
@@ -103,9 +104,9 @@ def attempt_verdicts(store: TableStore, requests: DataFrame, agents: dict, model
         table = f"attempt_{n}"
         store.append(result, table)
         stored = store.read(table)
-        done = stored.where(F.col("valid") | (F.col("attempts") >= F.lit(limit)))
+        done = stored.where(F.col("valid") | (F.col("attempts") >= own_limit))
         finished.append(done)
-        pending = stored.where(~F.col("valid") & (F.col("attempts") < F.lit(limit))).drop("valid")
+        pending = stored.where(~F.col("valid") & (F.col("attempts") < own_limit)).drop("valid")
     out = finished[0]
     for f in finished[1:]:
         out = out.unionByName(f)
@@ -144,11 +145,13 @@ class AlertFlow:
 
     def detect(self, telemetry: DataFrame) -> DataFrame:
         """Stored signals of both detectors as agent requests (computed and stored on the first run)."""
-        if not (self.store.exists("crash_signals/_SUCCESS") and self.store.exists("engine_signals/_SUCCESS")):
+        # Appending also completes a table whose first write was broken off before its commit.
+        if not self.store.exists("crash_signals/_SUCCESS"):
             crash = detect_crashes(telemetry, self.settings.crash).select(*schemas.CRASH_SIGNAL_FIELDS)
+            self.store.append(crash.withColumn("signal_id", F.expr("uuid()")), "crash_signals")
+        if not self.store.exists("engine_signals/_SUCCESS"):
             engine = detect_engine_instability(telemetry, self.settings.engine).select(*schemas.ENGINE_SIGNAL_FIELDS)
-            crash.withColumn("signal_id", F.expr("uuid()")).write.parquet(self.store.path("crash_signals"))
-            engine.withColumn("signal_id", F.expr("uuid()")).write.parquet(self.store.path("engine_signals"))
+            self.store.append(engine.withColumn("signal_id", F.expr("uuid()")), "engine_signals")
         crash = self.store.read("crash_signals")
         engine = self.store.read("engine_signals")
         cols = ["signal_id", "kind", "vehicle_id", "signal_time", "prompt"]
@@ -158,7 +161,7 @@ class AlertFlow:
 
     def enrich(self, requests: DataFrame, agents: dict) -> None:
         """Call the agent for every request without a stored alert and append the replies."""
-        if self.store.exists("alerts"):
+        if self.store.exists("alerts/_SUCCESS"):
             requests = requests.join(self.store.read("alerts").select("signal_id"), on="signal_id", how="left_anti")
         for kind, agent in agents.items():
             calls = enrich.run_agent(requests.where(F.col("kind") == kind), agent, self.model_factory)

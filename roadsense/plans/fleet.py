@@ -188,10 +188,11 @@ def archive_days(telemetry: DataFrame, path: str) -> None:
 
     Only the days present in ``telemetry`` are replaced, so rewriting a day leaves
     the others untouched and writing the same input twice gives the same table.
+    A large day is split over several tasks and files.
     """
     (
         telemetry.select(*schemas.TELEMETRY_FIELDS, utc_day("record_time").alias("day"))
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

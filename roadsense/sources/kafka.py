@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadsense import schemas
+from roadsense.operators.ingest import parse_event_time
 from roadsense.sources.records import JSON_OPTIONS
 
 
@@ -23,21 +25,22 @@ def read_topics(
     spark: SparkSession,
     bootstrap_servers: str,
     topics: list[str],
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     streaming: bool = True,
     **options: str,
 ) -> DataFrame:
     """topic, record_key, record_time, value from one or more topics, subscribed together.
 
     ``record_time`` is the broker's record timestamp. The alert consumer reads
-    both alert topics this way, from the latest offset by default.
+    both alert topics this way. By default a stream starts at the latest offset and
+    a batch read at the earliest.
     """
     reader = (
         _reader(spark, streaming)
         .format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
+        .option("startingOffsets", starting_offsets or ("latest" if streaming else "earliest"))
     )
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -55,11 +58,13 @@ def topic_records(raw: DataFrame) -> DataFrame:
 
 
 def telemetry_from_records(records: DataFrame) -> DataFrame:
-    """Decode telemetry topic records (value JSON) into the stored telemetry columns."""
-    decoded = records.select("record_time", F.from_json("value", schemas.EVENT_SCHEMA, JSON_OPTIONS).alias("e"))
-    return decoded.select(
-        *[F.col(f"e.{f}") for f in schemas.EVENT_FIELDS[:3]], "record_time", *[F.col(f"e.{f}") for f in schemas.EVENT_FIELDS[3:]]
-    )
+    """Decode telemetry topic records (value JSON) into the stored telemetry columns.
+
+    ``event_time`` may be any ISO-8601 text; text without a zone is read as UTC.
+    """
+    as_text = StructType([StructField(f.name, StringType()) if f.name == "event_time" else f for f in schemas.EVENT_SCHEMA.fields])
+    decoded = records.select("record_time", F.from_json("value", as_text, JSON_OPTIONS).alias("e")).select("record_time", "e.*")
+    return decoded.withColumn("event_time", parse_event_time(F.col("event_time"))).select(*schemas.TELEMETRY_FIELDS)
 
 
 def read_telemetry_topic(

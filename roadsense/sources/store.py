@@ -53,8 +53,10 @@ class TableStore:
         return version
 
     def read_latest(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest committed version of a versioned table."""
+        """The newest committed version of a table, or the rows appended to it if it has no versions."""
         existing = self.versions(name)
+        if not existing and self.exists(f"{name}/_SUCCESS"):
+            return self.read(name, schema)
         if not existing:
             raise FileNotFoundError(f"no committed version of {self.path(name)}")
         reader = self.spark.read

@@ -20,19 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than the cluster has.
-
-    Parsing JSON bodies is CPU-bound; a small table stored as one file would
-    otherwise parse in a single task. Large inputs already split into many
-    partitions and pass through untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed telemetry topic: sixteen event fields plus ``record_time``."""
     return read_table(spark, data_dir, "telemetry_events", schemas.TELEMETRY_SCHEMA)

@@ -10,8 +10,6 @@ a batch whose alerts were already committed instead of calling the model again.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from roadsense.functions.time import duration_micros
 from roadsense.operators import alerts as alert_ops
 from roadsense.operators import device, enrich, fleet, ingest
 from roadsense.plans.enrich import reply_verdict
+from roadsense.sources import TableStore
 from roadsense.streaming import detect
 from roadsense.streaming.sinks import batch_done, dropped_by_watermark, start_append, start_foreach_batch, write_batch_once
 
@@ -133,9 +132,8 @@ def start_latest_state(telemetry: DataFrame, state_dir: str, checkpoint: str, av
 
 def read_latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest committed version of the current-state table."""
-    versions = spark.read.parquet(state_dir)
-    latest = versions.agg(F.max("version").alias("v")).first().v
-    return versions.where(F.col("version") == latest).drop("version")
+    root, _, name = state_dir.rstrip("/").rpartition("/")
+    return TableStore(spark, root).read_latest(name)
 
 
 def start_alert_enrichment(
@@ -229,8 +227,3 @@ class AlertPipeline:
         self.run_agents()
         self.run_feed()
         return self.spark.read.parquet(self.path("feed"))
-
-
-def describe(query: StreamingQuery) -> str:
-    """The last progress report of a query, as JSON text."""
-    return json.dumps(query.lastProgress)

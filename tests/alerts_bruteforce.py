@@ -1,10 +1,10 @@
-"""A plain-Python statement of the alert consumer rules, used to check the Spark jobs."""
+"""Which alert records are faulty, stated in plain Python to check the Spark jobs."""
 
 from __future__ import annotations
 
 import json
 
-ICONS = {"LOW": "🟢", "MEDIUM": "🟡", "HIGH": "🟠", "CRITICAL": "🔴"}
+SEVERITIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 MISSING = object()
 
 
@@ -15,35 +15,6 @@ def loads_exact(text):
         return False, None
 
 
-def parse(topic, value):
-    kind = "CRASH" if topic == "crash_alerts" else "ENGINE"
-    ok, rec = loads_exact(value)
-    if not ok or not isinstance(rec, dict):
-        return dict(kind=kind, parseable=False, vehicle_id="?", severity="?", explanation="", action="",
-                    message=f"[{kind}] (unparseable) {value}")
-    vid = rec.get("vehicle_id")
-    vid = "?" if vid is None else vid if isinstance(vid, str) else json.dumps(vid)
-    raw = rec.get("alert_json", "")
-    alert = raw
-    if isinstance(raw, str):
-        ok, alert = loads_exact(raw)
-        if not ok:
-            alert = {"explanation": raw}
-    if isinstance(alert, dict):
-        sev = alert.get("severity")
-        sev = sev.upper() if isinstance(sev, str) and sev else "?"
-        expl = alert.get("explanation") if isinstance(alert.get("explanation"), str) else ""
-        act = alert.get("recommended_action") if isinstance(alert.get("recommended_action"), str) else ""
-    else:
-        sev, expl, act = "?", "", ""
-    msg = f"{ICONS.get(sev, '⚪')} [{kind}] {vid}  severity={sev}"
-    if expl:
-        msg += f"\n    why:    {expl}"
-    if act:
-        msg += f"\n    action: {act}"
-    return dict(kind=kind, parseable=True, vehicle_id=vid, severity=sev, explanation=expl, action=act, message=msg)
-
-
 def failure(value):
     ok, rec = loads_exact(value)
     if not ok or not isinstance(rec, dict):
@@ -77,7 +48,7 @@ def conformance(value):
     if not isinstance(a, dict):
         return ["NOT_OBJECT"]
     p = []
-    if a.get("severity") not in ICONS or not isinstance(a.get("severity"), str):
+    if a.get("severity") not in SEVERITIES or not isinstance(a.get("severity"), str):
         p.append("BAD_SEVERITY")
     if not isinstance(a.get("explanation", MISSING), str):
         p.append("NO_EXPLANATION")
