@@ -156,7 +156,8 @@ def capture_table(records: DataFrame) -> DataFrame:
         "record_id",
         F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
         F.col("response.record_type").alias("record_type"),
-        F.col("response.refers_to").alias("original_id"),
+        # A response names itself here, so that no two rows share a null key.
+        F.coalesce("response.refers_to", "record_id").alias("original_id"),
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
     )
@@ -169,5 +170,5 @@ def capture_table(records: DataFrame) -> DataFrame:
         F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("original.payload_digest", "payload_digest").alias("payload_digest"),
         "record_type",
-        "refers_to",
+        F.when(F.col("record_type") == "revisit", F.col("refers_to")).alias("refers_to"),
     )
