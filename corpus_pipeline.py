@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.llm import language_id, near_duplicates, packing, toxicity
+from roadsense.llm.batches import hand_over_fewer_texts
 from roadsense.llm.bpe import BpeTokenizer
 from roadsense.session import new_run_dir
 from roadsense.sources.tables import read_table
@@ -20,23 +21,27 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those whose language cannot be told."""
+    hand_over_fewer_texts(spark)
     network = language_id.learn_languages(docs)
     return docs.where(language_id.language(network, F.col("text"))["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
+    hand_over_fewer_texts(spark)
     model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity(model, F.col("text")) < 0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    hand_over_fewer_texts(spark)
     return near_duplicates.without_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 1024."""
+    hand_over_fewer_texts(spark)
     return packing.pack(packing.token_pieces(docs, BpeTokenizer(spark)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.llm import bpe, language_id, near_duplicates, packing, top_k, toxicity, warc
+from roadsense.llm.batches import hand_over_fewer_texts
 from roadsense.llm.token_counts import count_tokens
 from roadsense.session import new_run_dir
 from roadsense.sources.tables import read_table
@@ -13,17 +14,17 @@ from roadsense.sources.tables import read_table
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """BPE tokens of every document, encoded and decoded, as counts and digests."""
-    return bpe.token_digests(read_table(spark, data_dir, "documents"), bpe.BpeTokenizer(spark))
+    return bpe.token_digests(_documents(spark, data_dir), bpe.BpeTokenizer(spark))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(_documents(spark, data_dir))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 1024, piece by piece."""
-    return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents"), bpe.BpeTokenizer(spark)))
+    return packing.pack(packing.token_pieces(_documents(spark, data_dir), bpe.BpeTokenizer(spark)))
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary: doc_id and n_tokens."""
-    return read_table(spark, data_dir, "documents").select("doc_id", count_tokens(spark, F.col("text")).alias("n_tokens"))
+    return _documents(spark, data_dir).select("doc_id", count_tokens(spark, F.col("text")).alias("n_tokens"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a network that never sees a third of them (held_out)."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     held_out = _held_out(3, 1)
     network = language_id.learn_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(network, F.col("text")).alias("found"))
@@ -55,11 +56,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that sees no label of a fifth of them (held_out)."""
-    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    documents, held_out = _documents(spark, data_dir), _held_out(5, 0)
     model = toxicity.learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    hand_over_fewer_texts(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
