@@ -55,6 +55,17 @@ class StreamSettings:
     watermark_delay: str = "2 seconds"
     max_files_per_trigger: int | None = None
     max_clock_ahead: str | None = None
+    trigger: str = "10 seconds"
+
+
+@dataclass(frozen=True)
+class CallSettings:
+    """How jobs call the text model: requests for each task, calls that a task keeps in
+    flight, and seconds after which a call counts as failed (unset: never)."""
+
+    rows_per_task: int = 1_000
+    concurrency: int = 1
+    timeout: float | None = None
 
 
 @dataclass(frozen=True)
@@ -64,3 +75,4 @@ class FlowSettings:
     crash: CrashRules = field(default_factory=CrashRules)
     engine: EngineRules = field(default_factory=EngineRules)
     stream: StreamSettings = field(default_factory=StreamSettings)
+    calls: CallSettings = field(default_factory=CallSettings)

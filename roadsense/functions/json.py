@@ -9,7 +9,7 @@ trailing text would have to begin with ``]`` to pass the first wrap and with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Spark type names that schema_of_variant reports for JSON numbers.
@@ -20,6 +20,14 @@ _FRACTIONAL = ["FLOAT", "DOUBLE"]
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def keep_last_key(spark: SparkSession) -> None:
+    """Let the session read an object that repeats a key as most JSON libraries do: the last value stays.
+
+    Spark's own default rejects the whole document. Every operator that parses JSON calls this.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_exact(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value (blank space allowed), else null."""
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))

@@ -57,7 +57,7 @@ def parse_alerts(records: DataFrame) -> DataFrame:
 
     Keeps ``topic``, ``record_key`` and ``value`` as well for later steps.
     """
-
+    J.keep_last_key(records.sparkSession)
     def fields(parts: Column) -> Column:
         rec = parts["rec"]
         ok = rec.isNotNull()
@@ -102,7 +102,7 @@ def alert_feed(records: DataFrame) -> DataFrame:
 
 def parse_failures(records: DataFrame) -> DataFrame:
     """topic, record_time, problem, value for every record the consumer cannot fully use."""
-
+    J.keep_last_key(records.sparkSession)
     def first_problem(parts: Column) -> Column:
         rec, a, verdict = parts["rec"], parts["a"], parts["verdict"]
         sev = J.member(verdict, "severity")
@@ -143,7 +143,7 @@ def verdict_conformance(records: DataFrame) -> DataFrame:
     BAD_SEVERITY (not exactly LOW, MEDIUM, HIGH or CRITICAL), NO_EXPLANATION,
     NO_ACTION, EXTRA_KEYS.
     """
-
+    J.keep_last_key(records.sparkSession)
     def check(parts: Column) -> Column:
         rec, a, verdict = parts["rec"], parts["a"], parts["verdict"]
         not_json = J.is_null_or_absent(a) | (J.is_string(a) & verdict.isNull())
@@ -210,6 +210,7 @@ def alert_signal_keys(records: DataFrame) -> DataFrame:
     The time is ``signal_time`` for crash alerts and ``window_end`` for engine
     alerts, read as ISO-8601 text.
     """
+    J.keep_last_key(records.sparkSession)
     def keys(parts: Column) -> Column:
         rec = parts["rec"]
         t = F.coalesce(J.as_string(J.member(rec, "signal_time")), J.as_string(J.member(rec, "window_end")))

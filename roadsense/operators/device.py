@@ -143,6 +143,7 @@ def record_reasons(v: Column) -> Column:
 
 def judge_device_records(records: DataFrame) -> DataFrame:
     """Normalised columns plus ``reasons`` (empty when accepted), ``record_key`` and raw ``value``."""
+    J.keep_last_key(records.sparkSession)
     staged = records.withColumn("_v", J.bind(J.parse_exact(F.col("value")), lambda p: F.when(J.is_object(p), p)))
     reasons = J.bind(
         F.col("_v"), lambda v: F.when(v.isNull(), F.array(F.lit(UNPARSEABLE))).otherwise(record_reasons(v))
@@ -157,6 +158,7 @@ def judge_device_records(records: DataFrame) -> DataFrame:
 
 def normalize_device_records(records: DataFrame) -> DataFrame:
     """Every record whose value is one JSON object, in the telemetry schema plus device extras."""
+    J.keep_last_key(records.sparkSession)
     staged = records.withColumn("_v", J.bind(J.parse_exact(F.col("value")), lambda p: F.when(J.is_object(p), p)))
     return staged.where(F.col("_v").isNotNull()).select(*normalized_columns(F.col("_v"), F.col("record_time")))
 

@@ -16,7 +16,10 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Protocol
 
 import pandas as pd
@@ -102,6 +105,26 @@ CALL_FIELDS = [
 ]
 
 
+def answer_within(seconds: float, call: Callable[[], str]) -> str:
+    """What ``call`` returns, or TimeoutError after ``seconds``; a stalled call is left to its own thread."""
+    outcome: SimpleQueue = SimpleQueue()
+
+    def run() -> None:
+        try:
+            outcome.put((call(), None))
+        except Exception as exc:
+            outcome.put((None, exc))
+
+    Thread(target=run, daemon=True).start()
+    try:
+        reply, error = outcome.get(timeout=seconds)
+    except Empty:
+        raise TimeoutError(f"no reply within {seconds:g} s") from None
+    if error is not None:
+        raise error
+    return reply
+
+
 def run_agent(
     requests: DataFrame,
     agent: Agent,
@@ -121,7 +144,7 @@ def run_agent(
     one, each task keeps that many calls in flight (the model object must then
     be safe to share between threads); the output order is unchanged. With
     ``call_timeout`` (seconds), an attempt that takes longer counts as failed
-    and the next attempt starts; the stalled call is abandoned.
+    and the next attempt starts; the stalled call is abandoned and holds up no other.
     """
     limit = max_attempts if max_attempts is not None else agent.max_iterations
     system_prompt = agent.system_prompt
@@ -133,16 +156,11 @@ def run_agent(
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
-        watchdog = None
-        if call_timeout is not None:
-            from concurrent.futures import ThreadPoolExecutor
-
-            watchdog = ThreadPoolExecutor(max_workers=max(concurrency, 1) * max(limit, 1))
 
         def generate(prompt, key):
-            if watchdog is None:
+            if call_timeout is None:
                 return model.generate(system_prompt, prompt, key)
-            return watchdog.submit(model.generate, system_prompt, prompt, key).result(timeout=call_timeout)
+            return answer_within(call_timeout, lambda: model.generate(system_prompt, prompt, key))
 
         def call(prompt, key):
             reply, error, n = None, None, 0
@@ -156,11 +174,7 @@ def run_agent(
                     error = f"{type(exc).__name__}: {exc}"
             return reply, attempts_done + n, error
 
-        pool = None
-        if concurrency > 1:
-            from concurrent.futures import ThreadPoolExecutor
-
-            pool = ThreadPoolExecutor(max_workers=concurrency)
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
         try:
             for batch in batches:
                 pairs = list(zip(batch[prompt_col], batch[key_col]))
@@ -176,8 +190,6 @@ def run_agent(
         finally:
             if pool:
                 pool.shutdown(wait=True)
-            if watchdog:
-                watchdog.shutdown(wait=False, cancel_futures=True)
 
     return requests.mapInPandas(call_partition, out_schema)
 

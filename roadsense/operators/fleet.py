@@ -8,11 +8,11 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.functions.time import duration_micros, micros, utc_day, utc_hour
-from roadsense.operators.sequence import running_max, with_close_previous
+from roadsense.operators.sequence import with_close_previous
 
 LATEST_STATE_FIELDS = [
     "vehicle_id", "event_time", "record_time", "speed_kmph", "engine_load_pct", "fuel_level_pct", "odometer_km",
@@ -85,7 +85,7 @@ def sessions(telemetry: DataFrame, gap: str = "5 minutes") -> DataFrame:
     timed = telemetry.where(F.col("event_time").isNotNull()).select("vehicle_id", "event_time", "speed_kmph", "odometer_km")
     # A reading starts a session exactly when no reading lies within ``gap`` before it, so the
     # predecessor is only needed when it is that close: the halo lookup suffices (no join).
-    paired = with_close_previous(timed, "vehicle_id", "event_time", ["event_time"], ["event_time"], gap, bucket="1 hour")
+    paired = with_close_previous(timed, "vehicle_id", "event_time", ["event_time"], ["event_time"], gap, bucket="1 hour", keep_bucket=True)
     starts = paired.withColumn(
         "_start",
         F.when(
@@ -94,12 +94,18 @@ def sessions(telemetry: DataFrame, gap: str = "5 minutes") -> DataFrame:
             F.col("event_time"),
         ),
     )
-    tagged = running_max(starts, "vehicle_id", "event_time", "_start", "session_start")
-    return tagged.groupBy("vehicle_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max("speed_kmph").alias("max_speed"),
-        (F.max("odometer_km") - F.min("odometer_km")).alias("distance_km"),
+    # Each hour sums up its own stretches; what comes before its first start goes on with an earlier session.
+    so_far = Window.partitionBy("vehicle_id", "_bucket").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = starts.withColumn("_start", F.max("_start").over(so_far)).groupBy("vehicle_id", "_bucket", "_start").agg(
+        F.max("event_time").alias("_end"), F.count(F.lit(1)).alias("_readings"), F.max("speed_kmph").alias("_speed"),
+        F.max("odometer_km").alias("_high"), F.min("odometer_km").alias("_low"),
+    )
+    earlier = Window.partitionBy("vehicle_id").orderBy("_bucket", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stretches.withColumn("session_start", F.max("_start").over(earlier)).groupBy("vehicle_id", "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("_readings").alias("readings"),
+        F.max("_speed").alias("max_speed"),
+        (F.max("_high") - F.min("_low")).alias("distance_km"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadsense.config import HARD_DECEL, IMPACT_SPIKE, CrashRules, EngineRules
 from roadsense.functions.telemetry import accel_magnitude
 from roadsense.functions.time import diff_ms, duration_micros, micros, time_bucket, utc_day
-from roadsense.operators.crash import close_pairs, detect_crashes, motion_features
+from roadsense.operators.crash import close_pairs, detect_crashes
 from roadsense.operators.engine import engine_load_stats, instability_condition
 
 # Default tuning grids.
@@ -113,8 +113,9 @@ def engine_threshold_sweep(stats: DataFrame, max_stddevs=MAX_STDDEVS, max_ranges
 
 def speed_delta_histogram(telemetry: DataFrame, width: float = 5.0, max_gap_ms: int = 2000) -> DataFrame:
     """Pairs of close consecutive readings per ``width`` km/h bucket of speed change."""
-    features = motion_features(telemetry)
-    close = features.where((F.col("gap_ms") <= max_gap_ms) & F.col("speed_delta").isNotNull())
+    # Gaps are whole milliseconds, rounded down, so the longest one is almost a millisecond more.
+    pairs = close_pairs(telemetry, f"{max_gap_ms * 1000 + 999} microseconds")
+    close = pairs.where((diff_ms("event_time", "prev_time") <= max_gap_ms) & F.col("speed_delta").isNotNull())
     bucket = (F.floor(F.col("speed_delta") / width) * width).cast("double")
     return close.groupBy(bucket.alias("bucket_low")).agg(F.count(F.lit(1)).alias("pairs"))
 

@@ -109,13 +109,14 @@ def odometer_regressions(telemetry: DataFrame) -> DataFrame:
 def clock_disagreements(telemetry: DataFrame, rules: CrashRules = CrashRules()) -> DataFrame:
     """Rows that raise a crash signal under exactly one clock, device time or broker time.
 
-    Both detectors run in one lineage over the same rows; a row id taken once
-    breaks ties between identical copies the same way under both clocks.
+    Both detectors run in one lineage over the same rows. Rows tied on one clock
+    follow the other one, and a row id taken once breaks ties between identical
+    copies the same way under both clocks.
     """
     rows = telemetry.withColumn("accel_mag", accel_magnitude("accel")).withColumn("_row", F.monotonically_increasing_id())
     by_event = with_close_previous(
         rows.where(F.col("event_time").isNotNull()), "vehicle_id", "event_time",
-        ["event_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "event_time"], rules.max_gap, prefix="_e_",
+        ["event_time", "event_id", "speed_kmph", "accel_mag", "record_time", "_row"], ["speed_kmph", "event_time"], rules.max_gap, prefix="_e_",
     )
     device_rows = by_event.withColumn("prev_speed", F.col("_e_speed_kmph")).withColumn("prev_time", F.col("_e_event_time"))
     device_rows = device_rows.withColumn("speed_delta", F.col("speed_kmph") - F.col("prev_speed"))
@@ -126,7 +127,7 @@ def clock_disagreements(telemetry: DataFrame, rules: CrashRules = CrashRules())
     both = device_rows.unionByName(untimed)
     by_record = with_close_previous(
         both, "vehicle_id", "record_time",
-        ["record_time", "event_id", "speed_kmph", "accel_mag", "_row"], ["speed_kmph", "record_time"], rules.max_gap, prefix="_r_",
+        ["record_time", "event_id", "speed_kmph", "accel_mag", "event_time", "_row"], ["speed_kmph", "record_time"], rules.max_gap, prefix="_r_",
     )
     broker = (
         by_record.withColumn("prev_speed", F.col("_r_speed_kmph"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from roadsense.functions.time import duration_micros, time_bucket
 
 DEFAULT_BUCKET = "15 minutes"
+STRETCH_BUCKETS = 3_600
 
 
 def with_previous(
@@ -89,7 +90,8 @@ def running_max(
     the maximum over the whole table (a fleet-wide clock). As in
     ``with_previous``, the work is cut into (key, time bucket) partitions: a
     running maximum inside each bucket, plus the maximum of all earlier buckets
-    from a small per-bucket summary joined back on (key, bucket).
+    from a small per-bucket summary joined back on (key, bucket). The summary is
+    cut again into stretches of ``STRETCH_BUCKETS``, so that no task orders all of it.
     """
     width = duration_micros(bucket)
     keys = [key] if key else []
@@ -97,9 +99,13 @@ def running_max(
     upper = 0 if inclusive else -1
     within = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, upper)
     staged = staged.withColumn("_within", F.max(value).over(within))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.select(*keys, "_bucket", F.max("_bucket_max").over(before).alias("_prefix"))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_max")).withColumn("_stretch", F.floor(F.col("_bucket") / STRETCH_BUCKETS))
+    stretches = summary.groupBy(*keys, "_stretch").agg(F.max("_max").alias("_max"))
+    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select(*keys, "_stretch", F.max("_max").over(before).alias("_earlier"))
+    before = Window.partitionBy(*keys, "_stretch").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.withColumn("_near", F.max("_max").over(before)).join(stretches, on=[*keys, "_stretch"])
+    prefix = prefix.select(*keys, "_bucket", F.greatest("_near", "_earlier").alias("_prefix"))
     joined = staged.join(prefix.hint("merge"), on=[*keys, "_bucket"], how="left")
     return joined.withColumn(out, F.greatest("_within", "_prefix")).drop("_bucket", "_us", "_within", "_prefix")
 
@@ -145,6 +151,7 @@ def with_close_previous(
     max_gap: str,
     prefix: str = "prev_",
     bucket: str = DEFAULT_BUCKET,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Like ``with_previous``, exact whenever the previous row is at most ``max_gap`` older.
 
@@ -154,7 +161,8 @@ def with_close_previous(
     row whose predecessor lies in an earlier bucket beyond the copied ``max_gap``
     gets null; any predecessor returned is the true one. Callers therefore judge
     close pairs exactly (the crash guard, session starts). One shuffle, one sort, no join; the copies are
-    ``max_gap / bucket`` of the rows (0.2% for 2 s in 15 minutes).
+    ``max_gap / bucket`` of the rows (0.2% for 2 s in 15 minutes). With ``keep_bucket``
+    the bucket's number stays as ``_bucket``, for further work on the same partitions.
     """
     width = duration_micros(bucket)
     gap = duration_micros(max_gap)
@@ -171,4 +179,5 @@ def with_close_previous(
     w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     for c in carry:
         placed = placed.withColumn(prefix + c, F.lag(c).over(w))
-    return placed.where(~F.col("_ctx")).drop("_bucket", "_ctx")
+    placed = placed.where(~F.col("_ctx")).drop("_ctx")
+    return placed if keep_bucket else placed.drop("_bucket")

@@ -12,7 +12,7 @@ from roadsense.config import CrashRules, EngineRules
 from roadsense.functions.time import MICROS_PER_DAY, duration_micros
 from roadsense.operators.crash import detect_crashes, motion_features
 from roadsense.operators.engine import detect_engine_instability, engine_load_stats
-from roadsense.session import cut_lineage, new_run_dir
+from roadsense.session import new_run_dir
 from roadsense.sources import TableStore, read_telemetry
 
 
@@ -110,7 +110,7 @@ def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str,
     if store.versions(table) or store.exists(f"{table}/_SUCCESS"):
         current = store.read_latest(table, schema)
         kept = current.where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
-        store.write_version(cut_lineage(kept.unionByName(rows.select(*schema.fieldNames()))), table)
+        store.write_version(kept.unionByName(rows.select(*schema.fieldNames())), table)
     else:
         store.write_version(rows.select(*schema.fieldNames()), table)
 

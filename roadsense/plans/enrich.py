@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
-from roadsense.config import CRASH, ENGINE, FlowSettings
+from roadsense.config import CRASH, ENGINE, CallSettings, FlowSettings
 from roadsense.functions import alerts as A
+from roadsense.functions import json as J
 from roadsense.operators import alerts as alert_ops
 from roadsense.operators import enrich
 from roadsense.operators.crash import detect_crashes
@@ -30,35 +31,48 @@ def agent_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.prompts(detect_crashes(telemetry), detect_engine_instability(telemetry))
 
 
-def _enrich_and_store(store: TableStore, table: str, requests: DataFrame, agent, model_factory) -> DataFrame:
+def call_agent(requests: DataFrame, agent, model_factory, calls: CallSettings, **attempts: int) -> DataFrame:
+    """``run_agent`` on stored requests, dealt out by their number and not by how files happen to hold them."""
+    tasks = max(1, -(-requests.count() // calls.rows_per_task))
+    return enrich.run_agent(
+        requests.repartition(tasks), agent, model_factory, concurrency=calls.concurrency, call_timeout=calls.timeout, **attempts
+    )
+
+
+def _enrich_and_store(store: TableStore, table: str, requests: DataFrame, agent, model_factory, settings: CallSettings) -> DataFrame:
     """Call the agent for every request, append the calls to ``table``, record failures, read back."""
-    calls = enrich.run_agent(requests, agent, model_factory).select(*CALL_COLUMNS)
+    calls = call_agent(requests, agent, model_factory, settings).select(*CALL_COLUMNS)
     store.append(calls, table)
     stored = store.read(table)
     store.append(stored.where(F.col("alert_json").isNull()), table + "_failures")
     return stored
 
 
-def crash_alerts(spark: SparkSession, data_dir: str, model_factory=enrich.offline_model) -> DataFrame:
+def crash_alerts(
+    spark: SparkSession, data_dir: str, model_factory=enrich.offline_model, calls: CallSettings = CallSettings()
+) -> DataFrame:
     """Crash signals stored, sent to the crash triage agent, and the replies stored as crash alerts."""
     store = TableStore(spark, new_run_dir(spark, "crash_alerts"))
     agent = enrich.load_agents(read_agent_configs(spark, data_dir))[CRASH]
     signals = store_crash_signals(store, detect_crashes(read_telemetry(spark, data_dir)))
-    stored = _enrich_and_store(store, "crash_alerts", enrich.crash_requests(signals), agent, model_factory)
+    stored = _enrich_and_store(store, "crash_alerts", enrich.crash_requests(signals), agent, model_factory, calls)
     return stored.select("vehicle_id", "signal_time", "alert_json")
 
 
-def engine_alerts(spark: SparkSession, data_dir: str, model_factory=enrich.offline_model) -> DataFrame:
+def engine_alerts(
+    spark: SparkSession, data_dir: str, model_factory=enrich.offline_model, calls: CallSettings = CallSettings()
+) -> DataFrame:
     """Engine signals stored, sent to the engine triage agent, and the replies stored as engine alerts."""
     store = TableStore(spark, new_run_dir(spark, "engine_alerts"))
     agent = enrich.load_agents(read_agent_configs(spark, data_dir))[ENGINE]
     signals = store_engine_signals(store, detect_engine_instability(read_telemetry(spark, data_dir)))
-    stored = _enrich_and_store(store, "engine_alerts", enrich.engine_requests(signals), agent, model_factory)
+    stored = _enrich_and_store(store, "engine_alerts", enrich.engine_requests(signals), agent, model_factory, calls)
     return stored.select("vehicle_id", F.col("signal_time").alias("window_end"), "alert_json")
 
 
 def reply_verdict(df: DataFrame, reply_col: str) -> DataFrame:
     """Add severity, explanation and recommended_action read from a raw reply string."""
+    J.keep_last_key(df.sparkSession)
     return df.withColumn("_verdict_fields", A.verdict_fields(F.col(reply_col).cast("variant"))).select(
         *df.columns, "_verdict_fields.*"
     )
@@ -77,12 +91,15 @@ def offline_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attempt_verdicts(store: TableStore, requests: DataFrame, agents: dict, model_factory) -> DataFrame:
+def attempt_verdicts(
+    store: TableStore, requests: DataFrame, agents: dict, model_factory, calls: CallSettings = CallSettings()
+) -> DataFrame:
     """Ask each request's agent until the reply is a well-formed verdict, at most ``max_iterations`` calls.
 
     One pass per attempt; each pass is stored before the next reads it. Returns
     kind, vehicle_id, signal_time, prompt, attempts, valid, alert_json.
     """
+    J.keep_last_key(store.spark)
     limit = max(a.max_iterations for a in agents.values())
     own_limit = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(a.max_iterations)) for kind, a in agents.items()])
     pending = requests.withColumn("alert_json", F.lit(None).cast("string")).withColumn("attempts", F.lit(0))
@@ -93,7 +110,7 @@ def attempt_verdicts(store: TableStore, requests: DataFrame, agents: dict, model
             if n > agent.max_iterations:
                 continue
             rows = pending.where(F.col("kind") == kind).withColumnRenamed("alert_json", "prev_reply")
-            called = enrich.run_agent(rows.drop("attempts"), agent, model_factory, attempts_done=n - 1, max_attempts=n)
+            called = call_agent(rows.drop("attempts"), agent, model_factory, calls, attempts_done=n - 1, max_attempts=n)
             passes.append(called.withColumn("alert_json", F.coalesce("alert_json", "prev_reply")).drop("prev_reply", "error"))
         if not passes:
             break
@@ -113,7 +130,9 @@ def attempt_verdicts(store: TableStore, requests: DataFrame, agents: dict, model
     return out
 
 
-def agent_verdict_attempts(spark: SparkSession, data_dir: str, model_factory=enrich.offline_model) -> DataFrame:
+def agent_verdict_attempts(
+    spark: SparkSession, data_dir: str, model_factory=enrich.offline_model, calls: CallSettings = CallSettings()
+) -> DataFrame:
     """Per signal: attempts made until a well-formed verdict (at most three), validity and last reply."""
     store = TableStore(spark, new_run_dir(spark, "agent_verdict_attempts"))
     agents = enrich.load_agents(read_agent_configs(spark, data_dir))
@@ -121,7 +140,7 @@ def agent_verdict_attempts(spark: SparkSession, data_dir: str, model_factory=enr
     crash = store_crash_signals(store, detect_crashes(telemetry))
     engine = store_engine_signals(store, detect_engine_instability(telemetry))
     requests = enrich.prompts(crash, engine)
-    result = attempt_verdicts(store, requests, agents, model_factory)
+    result = attempt_verdicts(store, requests, agents, model_factory, calls)
     return result.select("kind", "vehicle_id", "signal_time", F.col("attempts").cast("int"), "valid", "alert_json")
 
 
@@ -164,7 +183,7 @@ class AlertFlow:
         if self.store.exists("alerts/_SUCCESS"):
             requests = requests.join(self.store.read("alerts").select("signal_id"), on="signal_id", how="left_anti")
         for kind, agent in agents.items():
-            calls = enrich.run_agent(requests.where(F.col("kind") == kind), agent, self.model_factory)
+            calls = call_agent(requests.where(F.col("kind") == kind), agent, self.model_factory, self.settings.calls)
             self.store.append(calls.select("signal_id", "kind", "vehicle_id", "signal_time", "prompt", "alert_json", "attempts", "error"), "alerts")
 
     def feed(self) -> DataFrame:

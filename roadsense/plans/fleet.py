@@ -12,8 +12,9 @@ from roadsense.functions.time import utc_day
 from roadsense.operators import fleet, investigate, quality, sketches
 from roadsense.operators.crash import detect_crashes
 from roadsense.operators.engine import detect_engine_instability, engine_load_stats, instability_condition
-from roadsense.session import cut_lineage, new_run_dir
+from roadsense.session import new_run_dir
 from roadsense.sources import TableStore, read_telemetry
+from roadsense.sources.store import complete_parts, matching_paths, write_part
 
 
 def top_crash_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,17 +140,24 @@ def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every vehicle, upserted into a current-state table."""
     store = TableStore(spark, new_run_dir(spark, "vehicle_latest_state"))
     latest = fleet.latest_state(read_telemetry(spark, data_dir))
-    upsert_state(store, latest)
+    upsert_state(store, latest, 0)
     return store.read_latest("vehicle_state").select(*fleet.LATEST_STATE_FIELDS)
 
 
-def upsert_state(store: TableStore, latest: DataFrame, table: str = "vehicle_state") -> None:
-    """Merge a batch's per-vehicle state into the stored current-state table, as its next version."""
-    if store.versions(table):
-        merged = cut_lineage(fleet.merge_state(store.read_latest(table), latest))
-        store.write_version(merged, table)
-    else:
-        store.write_version(latest, table)
+def upsert_state(store: TableStore, latest: DataFrame, batch: int, table: str = "vehicle_state") -> None:
+    """Merge a batch's per-vehicle state into the stored current-state table.
+
+    Batches are numbered in rising order, and the table's versions carry these numbers. A batch
+    that was merged before changes nothing, so its rows are never counted twice.
+    """
+    merged = store.versions(table)
+    if batch in merged:
+        return
+    if merged and batch < merged[-1]:
+        raise ValueError(f"batch {batch} comes too late: batch {merged[-1]} is merged already")
+    if merged:
+        latest = fleet.merge_state(store.read_latest(table), latest)
+    write_part(latest, store.path(table), batch)
 
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,16 +196,11 @@ def archive_days(telemetry: DataFrame, path: str) -> None:
 
     Only the days present in ``telemetry`` are replaced, so rewriting a day leaves
     the others untouched and writing the same input twice gives the same table.
-    A large day is split over several tasks and files.
+    Each call adds a part, and readers take every day from the newest part that
+    holds it; nothing is deleted. A large day is split over several tasks and files.
     """
-    (
-        telemetry.select(*schemas.TELEMETRY_FIELDS, utc_day("record_time").alias("day"))
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    days = telemetry.select(*schemas.TELEMETRY_FIELDS, utc_day("record_time").alias("day")).hint("rebalance", "day")
+    write_part(days, path, 1 + max(complete_parts(telemetry.sparkSession, path), default=-1), ("day",))
 
 
 ARCHIVE_SCHEMA = StructType(schemas.TELEMETRY_SCHEMA.fields + [StructField("day", DateType())])
@@ -205,7 +208,13 @@ ARCHIVE_SCHEMA = StructType(schemas.TELEMETRY_SCHEMA.fields + [StructField("day"
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The day-partitioned archive; an archive with no days yet reads as an empty table."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*schemas.TELEMETRY_FIELDS, "day")
+    days = {}
+    for part in complete_parts(spark, path).values():
+        days |= {folder.rpartition("/")[2]: folder for folder in matching_paths(spark, f"{part}/day=*")}
+    if not days:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    newest = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(*days.values())
+    return newest.select(*schemas.TELEMETRY_FIELDS, "day")
 
 
 def telemetry_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ WITH base AS (
          CASE WHEN event_time IS NOT NULL THEN lag(event_time) OVER e END AS e_prev_time
   FROM base
   WINDOW e AS (PARTITION BY vehicle_id, event_time IS NULL
-               ORDER BY event_time, event_id NULLS FIRST, speed_kmph, accel_mag NULLS FIRST, rn)
+               ORDER BY event_time, event_id NULLS FIRST, speed_kmph, accel_mag NULLS FIRST, record_time, rn)
 ), by_record AS (
   SELECT *, lag(speed_kmph) OVER r AS r_prev_speed, lag(record_time) OVER r AS r_prev_time
   FROM by_event
-  WINDOW r AS (PARTITION BY vehicle_id ORDER BY record_time, event_id NULLS FIRST, speed_kmph, accel_mag NULLS FIRST, rn)
+  WINDOW r AS (PARTITION BY vehicle_id
+               ORDER BY record_time, event_id NULLS FIRST, speed_kmph, accel_mag NULLS FIRST, event_time NULLS FIRST, rn)
 ), judged AS (
   SELECT *,
     CASE WHEN e_prev_time IS NOT NULL AND event_time - e_prev_time <= INTERVAL 2 SECOND

@@ -8,6 +8,8 @@ operator reads a topic and its stored history alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -74,6 +76,11 @@ def read_telemetry_topic(
     return telemetry_from_records(read_topics(spark, bootstrap_servers, [topic], streaming=streaming, **options))
 
 
+def topic_publisher(bootstrap_servers: str, topic: str = "vehicle_telemetry", **options: str) -> Callable[[DataFrame], None]:
+    """A function that sends ``key``/``value`` records to a topic, for the ingest jobs' ``publish``."""
+    return lambda records: write_topic(records, bootstrap_servers, topic, **options)
+
+
 def write_topic(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None, **options: str):
     """Write ``key``/``value`` records to a topic: a batch write, or a started stream when ``checkpoint`` is given."""
     if records.isStreaming:

@@ -7,10 +7,35 @@ stored rows instead of recomputing them.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, on whatever file system it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def complete_parts(spark: SparkSession, path: str, number: int | str = "*") -> dict[int, str]:
+    """The folder of each complete part of a table by part number, in rising order."""
+    markers = matching_paths(spark, f"{path}/part={number}/try=*/_SUCCESS")
+    folders = [marker.rpartition("/")[0] for marker in markers]
+    return dict(sorted((int(folder.rpartition("/part=")[2].partition("/")[0]), folder) for folder in folders))
+
+
+def write_part(df: DataFrame, path: str, number: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as one numbered part of a table, or nothing if that part is complete.
+
+    Each try has a folder of its own, so what a broken-off try left behind is neither read nor deleted.
+    """
+    if not complete_parts(df.sparkSession, path, number):
+        df.write.partitionBy(*partition_by).parquet(f"{path}/part={number}/try={uuid4().hex}")
+
+
 class TableStore:
     """A folder of named Parquet tables."""
 
@@ -29,32 +54,19 @@ class TableStore:
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of a versioned table, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            folder = status.getPath().getName()
-            if folder.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(folder.split("=", 1)[1]))
-        return sorted(found)
-
-    def write_version(self, df: DataFrame, name: str) -> int:
+        return list(complete_parts(self.spark, self.path(name)))
+
+    def write_version(self, df: DataFrame, name: str) -> None:
         """Write ``df`` as the next version of a versioned table; earlier versions stay untouched.
 
         Readers take the newest committed version, so replacing rows never
         deletes files: a failed write leaves the previous version current.
         """
-        existing = self.versions(name)
-        version = (existing[-1] + 1) if existing else 0
-        df.write.parquet(f"{self.path(name)}/version={version}")
-        return version
+        write_part(df, self.path(name), 1 + max(self.versions(name), default=-1))
 
     def read_latest(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The newest committed version of a table, or the rows appended to it if it has no versions."""
-        existing = self.versions(name)
+        existing = complete_parts(self.spark, self.path(name))
         if not existing and self.exists(f"{name}/_SUCCESS"):
             return self.read(name, schema)
         if not existing:
@@ -62,7 +74,7 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.path(name)}/version={existing[-1]}")
+        return reader.parquet(existing[max(existing)])
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm

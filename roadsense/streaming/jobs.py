@@ -1,30 +1,36 @@
 """Continuous jobs: detectors, ingest, device ingest, alert feed, current state,
 enrichment and the chained alert pipeline.
 
-Jobs with one output use the exactly-once Parquet file sink. Jobs with several
-outputs, or with a model call, use ``foreachBatch`` and write each micro-batch
-under its own ``batch=<id>`` folder: a batch replayed after a restart carries
-the same id and input, so it replaces its own earlier try, and enrichment skips
-a batch whose alerts were already committed instead of calling the model again.
+Jobs with one output use the exactly-once Parquet file sink, which skips a batch
+that it has committed, so no stored alert costs a second model call. Jobs with
+several outputs use ``foreachBatch`` and write each micro-batch as the part of that
+number: a batch replayed after a restart carries the same number and input, and
+writes only the parts that are not complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsense import schemas
-from roadsense.config import CrashRules, EngineRules, StreamSettings
+from roadsense.config import CallSettings, CrashRules, EngineRules, FlowSettings, StreamSettings
 from roadsense.functions import alerts as A
-from roadsense.functions.time import duration_micros
+from roadsense.functions.time import duration_micros, micros, time_bucket
 from roadsense.operators import alerts as alert_ops
 from roadsense.operators import device, enrich, fleet, ingest
 from roadsense.plans.enrich import reply_verdict
-from roadsense.sources import TableStore
+from roadsense.sources.records import encode_records
+from roadsense.sources.store import complete_parts, write_part
 from roadsense.streaming import detect
-from roadsense.streaming.sinks import batch_done, dropped_by_watermark, start_append, start_foreach_batch, write_batch_once
+from roadsense.streaming.sinks import start_append, start_foreach_batch
+
+#: Micro-batches between two parts of the current-state table that hold every vehicle.
+WHOLE_STATE_EVERY = 100
 
 
 def plausible_rows(telemetry: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -41,7 +47,7 @@ def start_crash_signals(
 ) -> StreamingQuery:
     """Checkpointed append of crash signals from a telemetry stream."""
     signals = detect.stream_crash_signals(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
-    return start_append(signals, sink, checkpoint, available_now)
+    return start_append(signals, sink, checkpoint, available_now, settings.trigger)
 
 
 def start_engine_signals(
@@ -50,7 +56,7 @@ def start_engine_signals(
 ) -> StreamingQuery:
     """Checkpointed append of unstable engine windows, each emitted once when it closes."""
     signals = detect.stream_engine_signals(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
-    return start_append(signals, sink, checkpoint, available_now)
+    return start_append(signals, sink, checkpoint, available_now, settings.trigger)
 
 
 def start_engine_stats(
@@ -59,27 +65,48 @@ def start_engine_stats(
 ) -> StreamingQuery:
     """Checkpointed append of every window's statistics, late rows left out."""
     stats = detect.stream_engine_stats(plausible_rows(telemetry, settings), rules, settings.watermark_delay)
-    return start_append(stats, sink, checkpoint, available_now)
+    return start_append(stats, sink, checkpoint, available_now, settings.trigger)
 
 
-def write_late_row_report(spark: SparkSession, queries: list[StreamingQuery], path: str) -> int:
-    """Store how many rows the queries' watermarks dropped as late; returns that number."""
-    dropped = sum(dropped_by_watermark(q) for q in queries)
-    report = spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint")
-    report.coalesce(1).write.json(path)
-    return dropped
+def count_late_rows(
+    telemetry: DataFrame, stats: DataFrame, query: StreamingQuery, rules: EngineRules = EngineRules(),
+    settings: StreamSettings = StreamSettings(),
+) -> int:
+    """How many rows ``start_engine_stats`` dropped as late, exactly and over all its runs.
 
+    telemetry is the stream's input as a table, stats its stored output, and query its latest run.
+    A window that ends by the run's watermark is closed, so each of its rows was either among the
+    readings of a stored window or late. (Spark's own figure counts rows that it has already added up.)
+    """
+    watermark = query.lastProgress.eventTime.get("watermark") if query.lastProgress else None
+    if watermark is None:
+        return 0
+    width = duration_micros(rules.window)
+    window_end = (time_bucket(rules.time_col, width) + 1) * F.lit(width)
+    closed = window_end <= micros(F.lit(watermark).cast("timestamp"))
+    arrived = plausible_rows(telemetry, settings).agg(F.count_if(closed)).first()[0]
+    return arrived - (stats.agg(F.sum("readings")).first()[0] or 0)
+
+
+def start_telemetry_ingest(
+    payloads: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Ingest request bodies continuously into telemetry, quarantine and receipt tables.
 
-def start_telemetry_ingest(payloads: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Ingest request bodies continuously into telemetry, quarantine and receipt tables."""
+    ``publish`` also gets each micro-batch's accepted events as ``key``/``value`` records, to send
+    them to a topic (see ``sources.kafka.topic_publisher``); a replayed batch may send some again.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = ingest.check_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = ingest.conform_accepted(checked).withColumn("record_key", ingest.record_key(F.col("vehicle_id")))
-            write_batch_once(events, f"{out_dir}/telemetry", batch_id)
-            write_batch_once(ingest.rejects(checked), f"{out_dir}/quarantine", batch_id)
-            write_batch_once(ingest.receipts(checked), f"{out_dir}/receipts", batch_id)
+            if publish:
+                publish(encode_records(events))
+            write_part(events, f"{out_dir}/telemetry", batch_id)
+            write_part(ingest.rejects(checked), f"{out_dir}/quarantine", batch_id)
+            write_part(ingest.receipts(checked), f"{out_dir}/receipts", batch_id)
         finally:
             checked.unpersist()
 
@@ -92,8 +119,8 @@ def start_device_ingest(records: DataFrame, out_dir: str, checkpoint: str, avail
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = device.judge_device_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch_once(device.accepted_device_rows(judged), f"{out_dir}/telemetry", batch_id)
-            write_batch_once(device.device_quarantine(judged), f"{out_dir}/quarantine", batch_id)
+            write_part(device.accepted_device_rows(judged), f"{out_dir}/telemetry", batch_id)
+            write_part(device.device_quarantine(judged), f"{out_dir}/quarantine", batch_id)
         finally:
             judged.unpersist()
 
@@ -109,8 +136,8 @@ def start_latest_state(telemetry: DataFrame, state_dir: str, checkpoint: str, av
     """Keep a current-state table, one row per vehicle, up to date from a telemetry stream.
 
     The per-vehicle winner and row count live in the state store; no row is
-    dropped for lateness. Each micro-batch writes the table as a new version
-    folder named by batch id, so a replayed batch rewrites the same version.
+    dropped for lateness. Each micro-batch adds a part with the vehicles that it
+    changed, and every hundredth part holds all vehicles, so readers need few parts.
     """
     timed = telemetry.where(F.col("event_time").isNotNull())
     winner = F.struct(
@@ -121,39 +148,48 @@ def start_latest_state(telemetry: DataFrame, state_dir: str, checkpoint: str, av
     state = timed.groupBy("vehicle_id").agg(F.max_by(winner, order).alias("s"), F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{state_dir}/version={batch_id}"
-        if batch_done(batch.sparkSession, state_dir, batch_id, prefix="version"):
-            return
         table = batch.select("vehicle_id", "s.*", "rows").select(*fleet.LATEST_STATE_FIELDS)
-        table.write.mode("overwrite").parquet(folder)
+        if batch_id and batch_id % WHOLE_STATE_EVERY == 0:
+            stored = _state_parts(batch.sparkSession, state_dir, batch_id)
+            table = _newest_state(stored.unionByName(table.withColumn("part", F.lit(batch_id))))
+        write_part(table, state_dir, batch_id)
+
+    return start_foreach_batch(state, handle, checkpoint, available_now, output_mode="update")
+
+
+def _state_parts(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Rows of the last part that holds all vehicles and of those after it, with their part number."""
+    parts = {n: folder for n, folder in complete_parts(spark, state_dir).items() if before is None or n < before}
+    if not parts:
+        raise FileNotFoundError(f"no complete part of {state_dir}")
+    whole = max(parts) // WHOLE_STATE_EVERY * WHOLE_STATE_EVERY
+    rows = spark.read.option("basePath", state_dir).parquet(*[folder for n, folder in parts.items() if n >= whole])
+    return rows.select(*fleet.LATEST_STATE_FIELDS, "part")
+
 
-    return start_foreach_batch(state, handle, checkpoint, available_now, output_mode="complete")
+def _newest_state(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("vehicle_id").agg(F.max_by(F.struct(*fleet.LATEST_STATE_FIELDS), "part").alias("s"))
+    return newest.select("s.*")
 
 
 def read_latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest committed version of the current-state table."""
-    root, _, name = state_dir.rstrip("/").rpartition("/")
-    return TableStore(spark, root).read_latest(name)
+    """The current-state table: each vehicle's row from the newest complete part that holds it."""
+    return _newest_state(_state_parts(spark, state_dir))
 
 
 def start_alert_enrichment(
     signals: DataFrame, kind: str, agent: enrich.Agent, model_factory, out: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, trigger: str | None = None, calls: CallSettings = CallSettings(),
 ) -> StreamingQuery:
-    """Send each stored signal to its agent and store the reply; a committed batch is never re-sent."""
+    """Send each stored signal to its agent and store the reply; a committed batch is never sent again."""
     to_requests = enrich.crash_requests if kind == "CRASH" else enrich.engine_requests
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_done(spark, out, batch_id):
-            return
-        calls = enrich.run_agent(to_requests(batch), agent, model_factory)
-        write_batch_once(calls.select("kind", "vehicle_id", "signal_time", "prompt", "alert_json", "attempts", "error"), out, batch_id)
-
-    return start_foreach_batch(signals, handle, checkpoint, available_now)
+    replies = enrich.run_agent(to_requests(signals), agent, model_factory, concurrency=calls.concurrency, call_timeout=calls.timeout)
+    stored = replies.select("kind", "vehicle_id", "signal_time", "prompt", "alert_json", "attempts", "error")
+    return start_append(stored, out, checkpoint, available_now, trigger)
 
 
 ALERT_CALL_SCHEMA = "kind string, vehicle_id string, signal_time timestamp, prompt string, alert_json string, attempts int, error string"
+FEED_SCHEMA = "kind string, vehicle_id string, alert_time timestamp, reply string, severity string, message string"
 
 
 def rendered_alerts(alerts: DataFrame) -> DataFrame:
@@ -167,16 +203,12 @@ def rendered_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All committed micro-batch folders of a ``foreachBatch`` output, as one table."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def read_batches_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A ``foreachBatch`` output read as a stream: each committed batch folder adds its files."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    """All complete micro-batches of a job with several outputs, as one table."""
+    folders = complete_parts(spark, path).values()
+    if not folders:
+        raise FileNotFoundError(f"no complete part of {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*folders)
 
 
 class AlertPipeline:
@@ -184,46 +216,58 @@ class AlertPipeline:
 
     Every stage is its own checkpointed query reading the previous stage's
     stored output as a stream, so stages restart independently and a restart
-    never calls the model for a stored alert.
+    never calls the model for a stored alert. ``start`` keeps all stages running
+    at once; ``run`` works off what has arrived, stage by stage, and ends.
     """
 
     def __init__(self, spark: SparkSession, root: str, agents: dict, model_factory=enrich.offline_model,
-                 crash_rules: CrashRules = CrashRules(), engine_rules: EngineRules = EngineRules(),
-                 settings: StreamSettings = StreamSettings()):
+                 settings: FlowSettings = FlowSettings()):
         self.spark, self.root, self.agents, self.model_factory = spark, root.rstrip("/"), agents, model_factory
-        self.crash_rules, self.engine_rules, self.settings = crash_rules, engine_rules, settings
+        self.settings = settings
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def run_detectors(self, telemetry_stream_factory) -> list[StreamingQuery]:
-        qs = [
-            start_crash_signals(telemetry_stream_factory(), self.path("crash_signals"), self.path("_ck/crash_signals"), self.crash_rules, self.settings),
-            start_engine_signals(telemetry_stream_factory(), self.path("engine_signals"), self.path("_ck/engine_signals"), self.engine_rules, self.settings),
+    def _read(self, table: str, schema) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
+        if self.settings.stream.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.settings.stream.max_files_per_trigger)
+        return reader.parquet(self.path(table))
+
+    def start_detectors(self, telemetry_stream_factory, available_now: bool = False) -> list[StreamingQuery]:
+        s = self.settings
+        return [
+            start_crash_signals(telemetry_stream_factory(), self.path("crash_signals"), self.path("_ck/crash_signals"), s.crash, s.stream, available_now),
+            start_engine_signals(telemetry_stream_factory(), self.path("engine_signals"), self.path("_ck/engine_signals"), s.engine, s.stream, available_now),
         ]
-        for q in qs:
-            q.awaitTermination()
-        return qs
-
-    def run_agents(self) -> None:
-        for kind, table, schema in (
-            ("CRASH", "crash_signals", schemas.CRASH_SIGNAL_SCHEMA),
-            ("ENGINE", "engine_signals", schemas.ENGINE_SIGNAL_SCHEMA),
-        ):
-            stream = self.spark.readStream.schema(schema).parquet(self.path(table))
-            q = start_alert_enrichment(
-                stream, kind, self.agents[kind], self.model_factory, self.path(f"alerts_{kind.lower()}"), self.path(f"_ck/alerts_{kind.lower()}")
+
+    def start_agents(self, available_now: bool = False) -> list[StreamingQuery]:
+        return [
+            start_alert_enrichment(
+                self._read(signals, schema), kind, self.agents[kind], self.model_factory, self.path(alerts), self.path(f"_ck/{alerts}"),
+                available_now, self.settings.stream.trigger, self.settings.calls,
+            )
+            for kind, signals, alerts, schema in (
+                ("CRASH", "crash_signals", "alerts_crash", schemas.CRASH_SIGNAL_SCHEMA),
+                ("ENGINE", "engine_signals", "alerts_engine", schemas.ENGINE_SIGNAL_SCHEMA),
             )
-            q.awaitTermination()
+        ]
+
+    def start_feed(self, available_now: bool = False) -> list[StreamingQuery]:
+        alerts = self._read("alerts_crash", ALERT_CALL_SCHEMA).unionByName(self._read("alerts_engine", ALERT_CALL_SCHEMA))
+        return [start_append(rendered_alerts(alerts), self.path("feed"), self.path("_ck/feed"), available_now, self.settings.stream.trigger)]
 
-    def run_feed(self) -> None:
-        crash = read_batches_stream(self.spark, self.path("alerts_crash"), ALERT_CALL_SCHEMA)
-        engine = read_batches_stream(self.spark, self.path("alerts_engine"), ALERT_CALL_SCHEMA)
-        q = start_append(rendered_alerts(crash.unionByName(engine)), self.path("feed"), self.path("_ck/feed"))
-        q.awaitTermination()
+    def start(self, telemetry_stream_factory) -> list[StreamingQuery]:
+        """Start all stages, in the order of the flow, and return their running queries."""
+        return [*self.start_detectors(telemetry_stream_factory), *self.start_agents(), *self.start_feed()]
 
     def run(self, telemetry_stream_factory) -> DataFrame:
-        self.run_detectors(telemetry_stream_factory)
-        self.run_agents()
-        self.run_feed()
-        return self.spark.read.parquet(self.path("feed"))
+        """Take everything that has arrived through all stages, and return the feed."""
+        for stage in (lambda now: self.start_detectors(telemetry_stream_factory, now), self.start_agents, self.start_feed):
+            for query in stage(True):
+                query.awaitTermination()
+        return self.feed()
+
+    def feed(self) -> DataFrame:
+        """The alerts rendered so far."""
+        return self.spark.read.schema(FEED_SCHEMA).parquet(self.path("feed"))

@@ -135,6 +135,7 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
 def test_range_replacement_writes_versions_and_keeps_other_rows(spark, tmp_path):
     from roadsense.plans.detection import replace_range
     from roadsense.sources import TableStore
+    from roadsense.sources.store import complete_parts
 
     store = TableStore(spark, str(tmp_path / "store"))
     schema = schemas.CRASH_SIGNAL_SCHEMA
@@ -150,5 +151,25 @@ def test_range_replacement_writes_versions_and_keeps_other_rows(spark, tmp_path)
     assert store.versions("crash_signals") == [0, 1]
     got = sorted((r.vehicle_id, r.reason) for r in store.read_latest("crash_signals", schema).collect())
     assert got == [("A", "HARD_DECEL"), ("C", "IMPACT_SPIKE")]
-    first = sorted(r.vehicle_id for r in spark.read.parquet(store.path("crash_signals") + "/version=0").collect())
+    first = sorted(r.vehicle_id for r in spark.read.parquet(complete_parts(spark, store.path("crash_signals"))[0]).collect())
     assert first == ["A", "B"]
+
+
+def test_upserting_a_batch_again_changes_nothing(spark, tmp_path):
+    from roadsense.plans.fleet import upsert_state
+    from roadsense.sources import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = fleet.latest_state(rows(spark, [("V", 0, 0, 10, {}), ("V", 5, 5, 20, {}), ("W", 1, 1, 30, {})]))
+    second = fleet.latest_state(rows(spark, [("V", 3, 6, 99, {}), ("W", 2, 7, 40, {})]))
+    for batch, latest in ((0, first), (0, first), (1, second), (1, second), (0, first)):
+        upsert_state(store, latest, batch)
+    got = sorted((r.vehicle_id, r.speed_kmph, r.rows) for r in store.read_latest("vehicle_state").collect())
+    assert got == [("V", 20.0, 3), ("W", 40.0, 2)]
+
+
+def test_clock_disagreements_do_not_depend_on_row_order(spark):
+    # Two readings tie on the device clock; only their arrival tells which one comes first.
+    specs = [("V", 0, 0, 90, {}), ("V", 1000, 9000, 90, {"event_id": "e"}), ("V", 1000, 1500, 90, {"event_id": "e", "gps": (1.0, 2.0, None, None)}), ("V", 2000, 2500, 30, {})]
+    answers = {tuple(sorted(map(str, quality.clock_disagreements(rows(spark, order).coalesce(1)).collect()))) for order in (specs, specs[::-1])}
+    assert len(answers) == 1

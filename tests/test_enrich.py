@@ -158,6 +158,29 @@ def test_stalled_calls_time_out_and_still_give_rows(spark):
     assert row.alert_json is None and row.attempts == 3 and "Timeout" in row.error
 
 
+class HalfStalledModel:
+    """Hangs on one vehicle's prompts and answers all others at once."""
+
+    def generate(self, system_prompt, prompt, request_key):
+        import time
+
+        if request_key == "V1":
+            time.sleep(5.0)
+        return "answered"
+
+
+def half_stalled_model():
+    return HalfStalledModel()
+
+
+def test_a_stalled_call_holds_up_no_other(spark):
+    agent = enrich.Agent("crash_triage", CRASH, "m", "made-up prompt for the test", max_iterations=3)
+    requests = spark.createDataFrame([("V1", "p"), ("V2", "p"), ("V3", "p")], "vehicle_id string, prompt string").coalesce(1)
+    for concurrency in (1, 2):
+        got = enrich.run_agent(requests, agent, half_stalled_model, concurrency=concurrency, call_timeout=0.5).collect()
+        assert [(r.vehicle_id, r.alert_json, r.attempts) for r in got] == [("V1", None, 3), ("V2", "answered", 1), ("V3", "answered", 1)]
+
+
 def test_missing_agent_is_named(spark):
     import pytest
 

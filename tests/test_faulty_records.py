@@ -67,3 +67,14 @@ def test_flow_resumes_after_one_stored_detector(spark, sf001, tmp_path):
     (tmp_path / "alerts" / "_temporary").mkdir(parents=True)
     feed = flow.run(telemetry, enrich.enrich.load_agents(enrich.read_agent_configs(spark, sf001)))
     assert feed.where("kind = 'CRASH'").count() == crash.count()
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    from roadsense.operators import ingest
+
+    # A made-up body that repeats a key, next to an ordinary one.
+    body = '{"vehicle_id": "%s", "event_time": "2026-06-01T00:00:00Z", "engine_load_pct": 5, "speed_kmph": 1, "speed_kmph": %d}'
+    payloads = spark.createDataFrame([(1, body % ("V1", 7)), (2, (body % ("V2", 8)).replace('"speed_kmph": 1, ', ""))], "payload_id bigint, body string")
+    got = sorted((r.payload_id, r.speed_kmph) for r in ingest.decode_payloads(payloads).collect())
+    assert got == [(1, 7.0), (2, 8.0)]
+    assert {r.status for r in ingest.check_payloads(payloads).collect()} == {ingest.ACCEPTED}

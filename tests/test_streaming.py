@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from test_crash_cases import CRASH_CASES, T0
 
 from roadsense import schemas
+from roadsense.config import FlowSettings, StreamSettings
 from roadsense.operators.crash import detect_crashes
+from roadsense.sources.store import complete_parts, write_part
 from roadsense.streaming import jobs
-from roadsense.streaming.sinks import dropped_by_watermark
 
 FAR = 10**12  # a reading far in the future (ms), for a vehicle of its own, closes every window
 
@@ -47,9 +48,10 @@ def run_stats(spark, batches):
     write_batches(spark, f"{root}/src", batches)
     q = jobs.start_engine_stats(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
     q.awaitTermination()
-    out = spark.read.parquet(f"{root}/out") if os.path.exists(f"{root}/out") else None
-    rows = [] if out is None else sorted((r.window_start, r.readings) for r in out.where("vehicle_id = 'VEH-1'").collect())
-    return [n for _, n in rows], dropped_by_watermark(q)
+    out = spark.read.schema("vehicle_id string, window_start timestamp, readings bigint").parquet(f"{root}/out")
+    rows = sorted((r.window_start, r.readings) for r in out.where("vehicle_id = 'VEH-1'").collect())
+    telemetry = spark.createDataFrame([r for batch in batches for r in batch], schemas.TELEMETRY_SCHEMA)
+    return [n for _, n in rows], jobs.count_late_rows(telemetry, out, q)
 
 
 def test_late_row_dropped(spark):
@@ -58,6 +60,19 @@ def test_late_row_dropped(spark):
     assert counts == [1, 4] and dropped == 1
 
 
+def test_every_late_row_is_counted_over_more_batches_than_spark_reports(spark):
+    # Three late readings of one window, then more batches than the progress reports that Spark keeps.
+    late = [row(1000, n=1), row(2000, n=2), row(3000, n=3)]
+    batches = [[row(13000)], [row(14000)], late] + [[row(15000 + 10 * i)] for i in range(101)] + [[sentinel()]]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        counts, dropped = run_stats(spark, batches)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert counts == [103] and dropped == 3
+
+
 def test_open_window_waits_for_the_watermark(spark):
     batches = [[row(1000)], [row(13000)], [row(14000)], [row(15000), row(5000), row(10500)]]
     counts, _ = run_stats(spark, batches)
@@ -105,8 +120,6 @@ def test_restart_neither_loses_nor_repeats(spark):
 
 
 def test_clock_guard_keeps_a_future_device_from_moving_the_watermark(spark):
-    from roadsense.config import StreamSettings
-
     root = tempfile.mkdtemp(prefix="stream-")
     # A made-up device whose clock is ten years ahead, then ordinary readings of another vehicle.
     ahead = row(1000, vehicle="VEH-FUTURE")
@@ -126,24 +139,22 @@ def test_without_the_guard_a_future_device_makes_later_rows_late(spark):
     ahead = row(1000, vehicle="VEH-FUTURE")
     ahead["event_time"] = ahead["event_time"] + dt.timedelta(days=3650)
     write_batches(spark, f"{root}/src", [[ahead], [row(1500, vehicle="VEH-2")], [row(2000), row(3000, speed=5)], [sentinel()]])
-    q = jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
-    q.awaitTermination()
+    jobs.start_crash_signals(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck").awaitTermination()
     got = spark.read.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(f"{root}/out").collect() if os.path.exists(f"{root}/out") else []
-    assert got == [] and dropped_by_watermark(q) >= 2
-
+    assert got == []
 
-def test_replayed_batch_replaces_its_own_output(spark):
-    from roadsense.streaming.jobs import read_batches
-    from roadsense.streaming.sinks import batch_done, write_batch_once
 
+def test_replayed_batch_is_stored_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
-    write_batch_once(first, f"{root}/out", 0)
-    assert batch_done(spark, f"{root}/out", 0) and not batch_done(spark, f"{root}/out", 1)
-    write_batch_once(first, f"{root}/out", 0)
-    write_batch_once(spark.createDataFrame([(3, "c")], "n int, s string"), f"{root}/out", 1)
-    got = sorted(r.n for r in read_batches(spark, f"{root}/out", "n int, s string").collect())
-    assert got == [1, 2, 3]
+    # A try that was broken off before its commit: files without a success marker.
+    first.write.parquet(f"{root}/out/part=0/try=broken")
+    os.remove(f"{root}/out/part=0/try=broken/_SUCCESS")
+    write_part(first, f"{root}/out", 0)
+    write_part(first, f"{root}/out", 0)
+    write_part(spark.createDataFrame([(3, "c")], "n int, s string"), f"{root}/out", 1)
+    assert list(complete_parts(spark, f"{root}/out")) == [0, 1]
+    assert sorted(r.n for r in jobs.read_batches(spark, f"{root}/out").collect()) == [1, 2, 3]
 
 
 class FailingModel:
@@ -181,6 +192,64 @@ def test_pipeline_restart_calls_no_model_for_stored_alerts(spark):
     assert sorted(map(tuple, again.collect())) == before
 
 
+def test_running_pipeline_alerts_on_telemetry_that_arrives_later(spark):
+    from roadsense.operators import enrich
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    write_batches(spark, f"{root}/src", [[row(0, speed=80)]])
+    agents = {kind: enrich.Agent("triage", kind, "m", "made-up standing prompt") for kind in ("CRASH", "ENGINE")}
+    settings = FlowSettings(stream=StreamSettings(trigger="0 seconds"))
+    pipeline = jobs.AlertPipeline(spark, f"{root}/pipe", agents, settings=settings)
+    queries = pipeline.start(lambda: source(spark, f"{root}/src"))
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert pipeline.feed().count() == 0
+        for n, late in enumerate([row(1000, speed=20), sentinel()], 1):
+            spark.createDataFrame([late], schemas.TELEMETRY_SCHEMA).coalesce(1).write.parquet(f"{root}/src/part-{n:05d}")
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert [(r.kind, r.vehicle_id) for r in pipeline.feed().collect()] == [("CRASH", "VEH-1")]
+
+
+def test_current_state_stream_equals_the_batch_job(spark, monkeypatch):
+    from roadsense.operators import fleet
+
+    monkeypatch.setattr(jobs, "WHOLE_STATE_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="stream-")
+    batches = [[row(1000), row(0, vehicle="VEH-2")], [row(500, speed=9)], [row(2000)], [row(3000, vehicle="VEH-3")], [row(4000)]]
+    write_batches(spark, f"{root}/src", batches[:3])
+    jobs.start_latest_state(source(spark, f"{root}/src"), f"{root}/state", f"{root}/ck").awaitTermination()
+    for n, late in enumerate(batches[3:], 3):
+        spark.createDataFrame(late, schemas.TELEMETRY_SCHEMA).coalesce(1).write.parquet(f"{root}/src/part-{n:05d}")
+    jobs.start_latest_state(source(spark, f"{root}/src"), f"{root}/state", f"{root}/ck").awaitTermination()
+    telemetry = spark.createDataFrame([r for batch in batches for r in batch], schemas.TELEMETRY_SCHEMA)
+    want = fleet.latest_state(telemetry).select(*fleet.LATEST_STATE_FIELDS)
+    got = jobs.read_latest_state(spark, f"{root}/state")
+    assert got.count() == want.count() == 3 and got.exceptAll(want).count() == 0
+
+
+def test_ingest_stream_stores_and_publishes_accepted_events(spark):
+    from roadsense.sources.records import write_records
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    # Made-up request bodies: one good event, one that breaks the rules, one that is no JSON.
+    good = '{"vehicle_id": "V1", "event_time": "2026-06-01T00:00:00Z", "speed_kmph": 10, "engine_load_pct": 5}'
+    bodies = [(1, T0, "application/json", good), (2, T0, None, '{"vehicle_id": "V2"}'), (3, T0, None, "{")]
+    spark.createDataFrame(bodies, schemas.INGEST_PAYLOAD_SCHEMA).write.parquet(f"{root}/src/a")
+    stream = spark.readStream.schema(schemas.INGEST_PAYLOAD_SCHEMA).parquet(f"{root}/src/*/*.parquet")
+    jobs.start_telemetry_ingest(stream, f"{root}/out", f"{root}/ck", publish=lambda records: write_records(records, f"{root}/topic")).awaitTermination()
+    assert [r.vehicle_id for r in jobs.read_batches(spark, f"{root}/out/telemetry").collect()] == ["V1"]
+    assert sorted(r.payload_id for r in jobs.read_batches(spark, f"{root}/out/quarantine").collect()) == [2, 3]
+    assert jobs.read_batches(spark, f"{root}/out/receipts").count() == 3
+    (sent,) = spark.read.json(f"{root}/topic").collect()
+    assert sent.key == "V1" and '"speed_kmph":10.0' in sent.value
+
+
 drives = st.lists(
     st.tuples(
         st.sampled_from(["VEH-1", "VEH-2"]),
