@@ -20,9 +20,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language cannot be told."""
+    """Drop documents without letters, and those whose language cannot be told.
+
+    Where no document has a lang, nothing tells languages apart, and all documents with letters stay.
+    """
     hand_over_fewer_texts(spark)
     network = language_id.learn_languages(docs)
+    if network is None:
+        return docs.where(language_id.has_letters(F.col("text")))
     return docs.where(language_id.language(network, F.col("text"))["score"] >= LEAST_LANGUAGE_SCORE)
 
 
