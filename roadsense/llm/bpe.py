@@ -33,6 +33,9 @@ WORDS = regex.compile(
 )
 #: A space between white space and more of it, or the end: there a split at spaces is not a split of words.
 SPACE_RUN = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
+SPACES = re.compile(rf"[{SPACE}]+")
+#: Longest run of white space given to tiktoken, whose word split fails on a run of about a million.
+LONGEST_SPACES = 100_000
 #: Encoded words kept by each Python worker, about 200 bytes each.
 KEPT_WORDS = 400_000
 #: Bytes of the longest label that is looked for.
@@ -218,6 +221,10 @@ def library_encoding(vocabulary: BpeVocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+def has_long_spaces(text: str) -> bool:
+    return len(text) > LONGEST_SPACES and any(m.end() - m.start() > LONGEST_SPACES for m in SPACES.finditer(text))
+
+
 class BpeTokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -240,13 +247,22 @@ class BpeTokenizer:
         return encode(text)
 
     def library_ids(self, text: Column) -> Column:
-        """The same ids by the tiktoken library, in a fraction of the time, for jobs that need ids only."""
+        """The same ids by the tiktoken library, in a fraction of the time, for jobs that need ids only.
+
+        Texts with very long runs of white space, which the library cannot split, go through the automaton.
+        """
         vocabulary = self._vocabulary
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             encoding = library_encoding(vocabulary.value)
-            return id_lists(encoding.encode_to_numpy(t or "", allowed_special="all").astype(np.uint32).tobytes() for t in _strings(texts))
+
+            def encode_one(text: str) -> bytes:
+                if has_long_spaces(text):
+                    return _compiled(vocabulary.value).encode(text)
+                return encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32).tobytes()
+
+            return id_lists(encode_one(t or "") for t in _strings(texts))
 
         return encode(text)
 

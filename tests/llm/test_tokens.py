@@ -42,6 +42,12 @@ def test_columns_of_ids_and_texts(spark):
     assert all(r.ids == r.same and r.back == (r.text or "") for r in rows)
 
 
+def test_two_million_spaces_in_one_text(spark, library):
+    text = "a" + " " * 2_000_000 + "b"
+    found = spark.createDataFrame([(text,)], "text string").select(bpe.BpeTokenizer(spark).library_ids(F.col("text"))).first()[0]
+    assert found == library.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_equal_the_unigram_tokenizer():
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
