@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.llm.shingles import text_slices
 
-#: Labelled documents read for each language, at most, and snippets taken from each.
+#: Different labelled texts read for each language, at most, and snippets taken from each.
 SAMPLE_DOCUMENTS = 600
 SNIPPETS = 8
 SNIPPET_BYTES = 32
@@ -151,17 +151,21 @@ def train(snippets: np.ndarray, labels: np.ndarray, languages: list[str], steps:
 def learn_languages(documents: DataFrame) -> ByteNetwork | None:
     """Train on documents (text, lang), or give None when no text with letters has a lang.
 
-    At most about SAMPLE_DOCUMENTS documents of each language are read, drawn by a hash of their
-    text, with snippets spread evenly over each whole text.
+    At most SAMPLE_DOCUMENTS different texts of each language are read, drawn by a hash of the text,
+    with snippets spread evenly over each whole text. Copies count once, so that a language whose
+    documents are mostly copies is learnt like any other.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = documents.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCUMENTS / n)]), F.col("lang"))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    # Twice the share wanted, so that chance leaves no language short; the rank then cuts each to size.
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * SAMPLE_DOCUMENTS / n)]), F.col("lang"))
+    drawn = labelled.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))
     at = F.transform(F.sequence(F.lit(0), F.lit(SNIPPETS - 1)), lambda k: F.substr("text", (1 + k * F.length("text") / SNIPPETS).cast("int"), F.lit(SNIPPET_BYTES)))
-    rows = drawn.select("lang", at.alias("snippets")).limit(2 * SAMPLE_DOCUMENTS * len(sizes)).collect() or labelled.limit(1).select("lang", at.alias("snippets")).collect()
+    different = drawn.select("lang", "hash", at.alias("snippets")).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash", "snippets"))
+    rows = different.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "snippets").collect()
     rows.sort()
     languages = sorted({r["lang"] for r in rows})
     texts = [(s.encode()[:SNIPPET_BYTES].ljust(SNIPPET_BYTES), languages.index(r["lang"])) for r in rows for s in r["snippets"] if s]

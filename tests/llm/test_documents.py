@@ -87,6 +87,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert language_id.learn_languages(documents.where("false")) is None
 
 
+def test_a_language_of_copies_is_learnt(spark):
+    rng = random.Random(2)
+    rows = [(" ".join(rng.choice(["the", "house", "with", "green", "window", "thought"]) for _ in range(30)), "en") for _ in range(50)]
+    documents = spark.createDataFrame(rows, "text string, lang string")
+    for number, lang in enumerate(["xa", "xb", "xc", "xd"]):
+        template = f"{'žluťoučký kůň' if number % 2 else 'быстрая лиса'} {number} " * 8
+        documents = documents.union(spark.range(20_000).select(F.lit(template), F.lit(lang)))
+    assert language_id.learn_languages(documents).languages == ("en", "xa", "xb", "xc", "xd")
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     documents, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     held_out = F.col("doc_id") % 3 == 0
