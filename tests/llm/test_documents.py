@@ -112,3 +112,13 @@ def test_disguised_words_are_restored(spark, sf001):
     reader = toxicity.Reader(model)
     for disguised in ("st.up.id", "stuuupid", "s t u p i d", "$tupid"):
         assert "stupid" in list(reader.words(f"and {disguised} of")), disguised
+
+
+def test_words_written_apart_are_split(spark, sf001):
+    model = toxicity.learn_toxicity(read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels"))
+    reader = toxicity.Reader(model)
+    assert list(reader.words("what a m o r o n!")) == ["what", "a", "moron"]
+    assert list(reader.words("m o r o n i d i o t")) == ["moron", "idiot"]
+    assert {"idiot", "pathetic", "worthless"} <= set(reader.words("1diot" * 3 + "pathetic" * 3 + "w0rthless"))
+    model.lexicon["moron"] = 3.0
+    assert toxicity.Reader(model).evidence("what a m o r o n") >= 3.0
