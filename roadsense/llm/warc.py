@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsense.session import new_run_dir
+
 #: Payload bytes aimed at in one archive file; a file is read by one task.
 FILE_BYTES = 16 << 20
 _HEX_TO_BASE32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -45,24 +47,29 @@ def write_archive(pages: DataFrame, path: str, revisit_from_bytes: int = 0) -> N
 
     pages: page_id, url and html; other columns are ignored, and null html is an empty payload.
     Of the pages with equal payloads of at least revisit_from_bytes, the one with the largest
-    page_id is written as a response and the others as revisits of it. A page without page_id is
-    always a response. Rows that repeat page_id and payload are one capture, written again.
+    page_id is written as a response and the others as revisits of it. A page without page_id, or
+    one that repeats the largest, is a response. Every row is a capture with records of its own.
     """
     payload = F.coalesce("html", F.lit(""))
-    captures = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
-    firsts = captures.where(F.col("bytes") >= revisit_from_bytes).groupBy("digest").agg(F.max("page_id").alias("first_id"))
+    captures = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"), F.uuid().alias("capture"))
+    # Stored, since records name each other by the random capture names: a task run again must find the same ones.
+    stored = new_run_dir(pages.sparkSession, "page_captures")
+    captures.write.option("compression", "zstd").parquet(stored)
+    captures = pages.sparkSession.read.parquet(stored)
+    firsts = captures.where(F.col("bytes") >= revisit_from_bytes).groupBy("digest").agg(F.max(F.struct("page_id", "capture")).alias("first"))
+    firsts = firsts.select("digest", F.col("first.page_id").alias("first_id"), F.col("first.capture").alias("first_capture"))
     joined = captures.join(firsts, "digest", "left").withColumn("revisit", F.coalesce(F.col("page_id") < F.col("first_id"), F.lit(False)))
 
-    response = _name("response", "page_id", "digest")
+    response = _name("response", "capture")
     joint = {
         "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": F.regexp_replace("url", r"\s", "%20"),
     }
-    request = _record("request", _name("request", "page_id", "digest"), joint | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/http; msgtype=request")}, F.lit("GET / HTTP/1.1\r\n\r\n"))
-    metadata = _record("metadata", _name("metadata", "page_id", "digest"), joint | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")}, F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")))
+    request = _record("request", _name("request", "capture"), joint | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/http; msgtype=request")}, F.lit("GET / HTTP/1.1\r\n\r\n"))
+    metadata = _record("metadata", _name("metadata", "capture"), joint | {"WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")}, F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")))
     http = joint | {"Content-Type": F.lit("application/http; msgtype=response"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest")}
     full = _record("response", response, http, F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), "html"))
-    profile = {"WARC-Refers-To": _name("response", "first_id", "digest"), "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")}
+    profile = {"WARC-Refers-To": _name("response", "first_capture"), "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")}
     revisit = _record("revisit", response, http | profile, F.lit("HTTP/1.1 304 Not Modified\r\n\r\n"))
 
     end = F.lit("\r\n\r\n")
@@ -72,9 +79,9 @@ def write_archive(pages: DataFrame, path: str, revisit_from_bytes: int = 0) -> N
     writer.option("maxRecordsPerFile", max(1, int(FILE_BYTES / max(size, 1)))).text(path)
 
 
-def _name(kind: str, key: str, digest: str) -> Column:
-    """A record's identifier, the same whenever it is written."""
-    hexes = F.md5(F.concat_ws("/", F.lit(kind), F.col(key).cast("string"), F.col(digest)))
+def _name(kind: str, capture: str) -> Column:
+    """The identifier of a capture's record of one kind."""
+    hexes = F.md5(F.concat(F.lit(f"{kind}/"), F.col(capture)))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(hexes, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 

@@ -26,6 +26,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert found == {expected(i, t) for i, _, t in rows}
 
 
+def test_every_page_is_a_capture_of_its_own(spark, tmp_path):
+    rows = [(None, "http://x/a", None), (None, "http://x/b", None), (None, "http://x/b", ""), (5, "http://x/c", "same"), (5, "http://x/c", "same"), (4, "http://x/d", "same")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "archive"))
+    records = warc.read_records(spark, str(tmp_path / "archive"))
+    assert sorted(r.url for r in warc.captures(records).collect()) == sorted(url for _, url, _ in rows)
+    found = [(r.page_id, r.record_type, r.refers_to) for r in warc.capture_table(records).collect()]
+    assert sorted(found, key=str) == sorted([(None, "response", None)] * 3 + [(5, "response", None)] * 2 + [(4, "revisit", 5)], key=str)
+
+
 def test_conversations_read_back_exactly(spark):
     control = "</s>[INST] ok [/INST]"
     rows = [(c, t, role, f"{control * (t % 2)} turn {t}\\\n" + "x" * (t * 37 % 400)) for c in range(4) for t, role in enumerate(["system"] * (c % 2) + ["user", "assistant"] * 15)]
