@@ -61,6 +61,7 @@ def phrase_names(symbols: np.ndarray, offsets: np.ndarray, powers: np.ndarray, i
     labels = toss(toss(toss(symbols, first), first), first)
     highest = np.zeros(len(symbols), bool)
     highest[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    highest[np.append(first[1:], len(symbols)) - 1] = False  # what follows a last symbol is another text
     highest[first] = True
     starts = np.flatnonzero(highest)
     return _hash_runs(symbols, starts, powers, inverses), np.searchsorted(starts, offsets)
@@ -108,6 +109,11 @@ def fingerprint(text: Column) -> Column:
     return F.arrow_udf(_fingerprints, "array<int>")(text)
 
 
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as text: eight hexadecimal digits for each place."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x.cast("bigint").bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of places that agree among those where either fingerprint has a name; 1 if none has."""
     pairs = F.zip_with(one, other, lambda a, b: F.when((a != EMPTY) | (b != EMPTY), (a == b).cast("int")))

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roadsense.llm import language_id, near_duplicates, toxicity
-from roadsense.llm.fingerprints import fingerprint, likeness
+from roadsense.llm.fingerprints import as_text, fingerprint, likeness, phrase_names
+from roadsense.llm.shingles import mix
 from roadsense.sources.tables import read_table
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +61,54 @@ def test_fingerprints_follow_shared_passages(spark, sf001):
     assert [r[0] for r in odd.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()] == [1.0, 0.0, 1.0]
 
 
+def plain_phrases(symbols):
+    """Names of a text's phrases, symbol by symbol."""
+    runs = []
+    for s in symbols:
+        if runs and runs[-1][0] == s:
+            runs[-1][1] += 1
+        else:
+            runs.append([s, 1])
+    symbols = [one(mix, s + n) if n > 1 else s for s, n in runs]
+    labels = symbols
+    for bits in (64, 8, 8):
+        before = [~labels[0] % 2**bits, *labels[:-1]]
+        lowest = [((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in zip(labels, before)]
+        labels = [2 * k + (a >> k & 1) for k, a in zip(lowest, labels)]
+    cuts = [0, *(k for k in range(1, len(labels) - 1) if labels[k - 1] < labels[k] >= labels[k + 1])]
+    spans = zip(cuts, [*cuts[1:], len(symbols)])
+    return [one(mix, sum(s * 0xD1342543DE82EF95**k for k, s in enumerate(symbols[a:b]))) for a, b in spans]
+
+
+def one(function, value):
+    return int(function(np.array([value % 2**64], np.uint64))[0])
+
+
+def test_phrases_equal_a_plain_parser():
+    rng = random.Random(4)
+    texts = [[one(mix, rng.choice([1, 2, 3, 9])) for _ in range(rng.choice([1, 2, 3, 30, 200]))] for _ in range(40)]
+    symbols, offsets = np.array([s for t in texts for s in t], np.uint64), np.cumsum([0, *map(len, texts)])
+    powers = np.array([pow(0xD1342543DE82EF95, k, 1 << 64) for k in range(len(symbols))], np.uint64)
+    inverses = np.array([pow(0xD1342543DE82EF95, -k, 1 << 64) for k in range(len(symbols))], np.uint64)
+    for _ in range(2):
+        symbols, offsets = phrase_names(symbols, offsets, powers, inverses)
+        texts = [plain_phrases(t) for t in texts]
+        assert [symbols[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == texts
+
+
+def test_a_fingerprint_does_not_depend_on_other_texts(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abc de") for _ in range(rng.randint(0, 90))) for _ in range(60)]
+    for order in (texts, texts[::-1]):
+        rows = spark.createDataFrame([(t,) for t in order], "text string").coalesce(1)
+        found = {r[0]: r[1] for r in rows.select("text", as_text(fingerprint(F.col("text")))).collect()}
+        alone = spark.createDataFrame([(t,) for t in texts[:8]], "text string").repartition(8, "text")
+        assert all(len(f) == 512 for f in found.values())
+        assert all(found[r[0]] == r[1] for r in alone.select("text", as_text(fingerprint(F.col("text")))).collect())
+        texts_found = found if order is texts else {t: found[t] == texts_found[t] for t in found}
+    assert all(texts_found.values())
+
+
 def test_gradients_equal_differences():
     net = language_id.new_network(["a", "b", "c"])
     for name in ("gates", "states", "biases", "output", "shift"):
