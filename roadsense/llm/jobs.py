@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, language_id, near_duplicates, packing, simhash, top_k, toxicity, warc
+from roadsense.llm import bpe, filter_audit, language_id, near_duplicates, packing, simhash, top_k, toxicity, warc
 from roadsense.llm.batches import hand_over_fewer_texts
 from roadsense.llm.token_counts import count_tokens
 from roadsense.session import new_run_dir
@@ -22,6 +22,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_documents(spark, data_dir))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source of documents, in every order of applying them."""
+    documents = _documents(spark, data_dir).select("doc_id", "text", F.col("source").alias("part"))
+    return filter_audit.audit(documents, read_table(spark, data_dir, "labels"))
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of documents with fingerprints close by."""
     return simhash.near_duplicates(_documents(spark, data_dir))
