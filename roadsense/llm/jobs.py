@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, filter_audit, language_id, near_duplicates, packing, simhash, top_k, toxicity, warc
+from roadsense.llm import bpe, filter_audit, language_id, near_duplicates, packing, phrases, simhash, top_k, toxicity, warc
 from roadsense.llm.batches import hand_over_fewer_texts
 from roadsense.llm.token_counts import count_tokens
 from roadsense.session import new_run_dir
@@ -45,6 +45,11 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.capture_table(warc.read_records(spark, folder))
 
 
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that stand out in the documents of each language."""
+    return phrases.collocations(_documents(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products for every 20th vector, on components in steps of 1/64."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.whole_steps(F.col("embedding")).alias("vector"))
