@@ -3,12 +3,12 @@
 Phrases of up to five words are counted in suffix subtrees. Every word starts a suffix, cut off after
 five words and where its piece of text ends. Suffixes are grouped by their first two words, so that each
 group's subtree fits a budget and is built on its own; a phrase occurs as often as the leaves below it
-say in total. A beginning that holds more than a ten-thousandth of all suffixes is spread over all
-groups, and its counts are added up afterwards.
+say in total. A beginning that holds more than a ten-thousandth of all suffixes, judged by a sample, is
+spread over all groups, and its counts are added up afterwards.
 
-Only phrases of frequent words and frequent neighbours can be frequent, so suffixes also end before
-the first rare word or rare pair. Which ones are frequent is told to all tasks in bitmaps of fixed
-size; a rare one that shares a frequent one's bit is merely counted in vain.
+Only phrases of frequent words can be frequent, so suffixes also end before the first rare word. Which
+ones are frequent is told to all tasks in a bitmap of fixed size; a rare word that shares a frequent
+one's bit is merely counted in vain.
 
 Inside the counts a word is a 64-bit hash of itself and its language. Two frequent words with one
 hash would be taken for each other; among a hundred million words that has a chance of 1 in 3,000.
@@ -33,10 +33,12 @@ LONGEST = 5
 LEAST_COUNT = 100
 KEPT_PHRASES = 2_000
 UNKNOWN_LANGUAGE = "und"
-#: Suffixes in one group, and the share of all suffixes from which a beginning is spread over all groups.
+#: Suffixes in one group, about.
 GROUP_SUFFIXES = 100_000
+#: Beginnings that hold more than one in so many suffixes are spread over all groups; about so many words are drawn to find them.
 SPREAD_SHARE = 10_000
-#: Bits of a bitmap (16 MB).
+DRAWN_WORDS = 5_000_000
+#: Bits of the bitmap (16 MB).
 BITS = 1 << 27
 #: Bytes hashed, words cut into suffixes, leaves added up, and different words remembered at a time.
 BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS = 1 << 20, 1 << 20, 1 << 19, 500_000
@@ -159,15 +161,14 @@ def _set_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 40-bit hash of two neighbours; it only decides what is worth counting."""
-    return mix(first * np.uint64(_BASE) + second) >> np.uint64(24)
+    """A hash of two neighbours; it only decides where their suffixes go."""
+    return mix(first * np.uint64(_BASE) + second)
 
 
-def _neighbours(codes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words that follow a frequent one in its piece and are frequent too, and the hashes of both."""
-    frequent = _set_in(words, codes)
-    places = 1 + np.flatnonzero(frequent[1:] & frequent[:-1] & ~first[1:])
-    return places, _pairs(codes[places - 1], codes[places])
+def _goes_on(codes: np.ndarray, first: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each word is frequent and follows a frequent one in its piece."""
+    frequent = _set_in(common, codes)
+    return np.append(False, frequent[1:] & frequent[:-1] & ~first[1:])
 
 
 def _leaves(codes: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,26 +223,23 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
     documents: text and lang. words: code and n of the words that occur so often.
     """
     common = _bitmap(words, "code")
+    total = words.agg(F.sum("n")).first()[0] or 0
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, first in _chunks(batches):
-            pairs, counts = np.unique(_neighbours(codes, first, common)[1], return_counts=True)
+            at = np.flatnonzero(_goes_on(codes, first, common))
+            pairs, counts = np.unique(_pairs(codes[at - 1], codes[at]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    pairs = documents.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    pairs = cut_lineage(pairs)
-    together = _bitmap(pairs, "pair")
-    suffixes = pairs.agg(F.sum("n")).first()[0] or 0
-    # At most SPREAD_SHARE pairs can hold so large a share each.
-    spread = np.array(sorted(r[0] for r in pairs.where(F.col("n") > suffixes / SPREAD_SHARE).select("pair").collect()), np.uint64)
-    groups = np.uint64(1 + suffixes // GROUP_SUFFIXES)
+    share = min(1.0, DRAWN_WORDS / max(1, total))
+    drawn = documents.sample(share, seed=1).mapInArrow(count_beginnings, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    large = drawn.where(F.col("n") > share * total / SPREAD_SHARE).orderBy(F.desc("n")).limit(SPREAD_SHARE).select("pair")
+    spread = np.array([r[0] for r in large.collect()], np.int64).view(np.uint64)
+    groups = np.uint64(1 + total // GROUP_SUFFIXES)
 
     def cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, first in _chunks(batches):
-            places, met = _neighbours(codes, first, common)
-            goes_on = np.zeros(len(codes), bool)
-            goes_on[places[_set_in(together, met)]] = True
-            leaves, counts = _leaves(codes, goes_on)
+            leaves, counts = _leaves(codes, _goes_on(codes, first, common))
             beginning = _pairs(leaves[0], leaves[1])
             group = np.where(np.isin(beginning, spread), mix(leaves.sum(0)), beginning) % groups
             columns = [group.astype(np.int32), *leaves.view(np.int64), counts]
