@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
-from roadsense.config import CrashRules, EngineRules
+from roadsense.config import CRASH, ENGINE, CrashRules, EngineRules
 from roadsense.functions.time import MICROS_PER_DAY, duration_micros
 from roadsense.operators.crash import detect_crashes, motion_features
 from roadsense.operators.engine import detect_engine_instability, engine_load_stats
+from roadsense.operators.ingest import check_payloads, event_records
 from roadsense.session import new_run_dir
-from roadsense.sources import TableStore, read_telemetry
+from roadsense.sources import TableStore, read_ingest_payloads, read_telemetry
+from roadsense.sources.kafka import telemetry_from_records
+from roadsense.sources.records import FolderTopic
+from roadsense.sources.store import TimeRange
 
 
 def store_crash_signals(store: TableStore, signals: DataFrame) -> DataFrame:
@@ -34,6 +38,31 @@ def crash_signals(spark: SparkSession, data_dir: str, rules: CrashRules = CrashR
     return store_crash_signals(store, detect_crashes(read_telemetry(spark, data_dir), rules))
 
 
+def signals_on_topic(topic, store: TableStore, crash: CrashRules = CrashRules(), engine: EngineRules = EngineRules()) -> DataFrame:
+    """Read a telemetry topic from its first record, store the signals of both detectors, and return them.
+
+    ``topic`` has a ``read`` method, as ``sources.records.FolderTopic`` and ``sources.kafka.KafkaTopic`` do.
+    """
+    telemetry = telemetry_from_records(topic.read())
+    found = store_crash_signals(store, detect_crashes(telemetry, crash)).select(
+        F.lit(CRASH).alias("kind"), "vehicle_id", "signal_time", "reason", "speed_delta", "accel_mag",
+        F.lit(None).cast("double").alias("stddev_load"), F.lit(None).cast("double").alias("load_range"),
+    )
+    unstable = store_engine_signals(store, detect_engine_instability(telemetry, engine)).select(
+        F.lit(ENGINE).alias("kind"), "vehicle_id", F.col("window_end").alias("signal_time"), "reason",
+        F.lit(None).cast("double").alias("speed_delta"), F.lit(None).cast("double").alias("accel_mag"), "stddev_load", "load_range",
+    )
+    return found.unionByName(unstable)
+
+
+def topic_signals(spark: SparkSession, data_dir: str, topic=None) -> DataFrame:
+    """Request bodies through the telemetry topic to both detectors; without a ``topic`` the records go to a folder."""
+    store = TableStore(spark, new_run_dir(spark, "topic_signals"))
+    topic = topic or FolderTopic(spark, store.path("vehicle_telemetry"))
+    topic.write(event_records(check_payloads(read_ingest_payloads(spark, data_dir))).select("key", "value"))
+    return signals_on_topic(topic, store)
+
+
 def crash_signals_record_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash signals on the broker clock (arrival time)."""
     return crash_signals(spark, data_dir, CrashRules(time_col="record_time"))
@@ -101,18 +130,10 @@ def backfill_engine_signals(telemetry: DataFrame, start, end, rules: EngineRules
     return detect_engine_instability(scoped, rules)
 
 
-def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str, start, end, schema) -> None:
-    """Swap the rows of ``[start, end)`` in a signal table for ``rows``, keeping all others.
-
-    The result is written as the table's next version; nothing already
-    written is deleted.
-    """
-    if store.versions(table) or store.exists(f"{table}/_SUCCESS"):
-        current = store.read_latest(table, schema)
-        kept = current.where(~((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))))
-        store.write_version(kept.unionByName(rows.select(*schema.fieldNames())), table)
-    else:
-        store.write_version(rows.select(*schema.fieldNames()), table)
+def replace_range(store: TableStore, table: str, rows: DataFrame, time_col: str, start, end) -> None:
+    """Swap the rows of ``[start, end)`` in a signal table for ``rows``; only these are written."""
+    span = rows.sparkSession.range(1).select(F.unix_micros(F.lit(start).cast("timestamp")), F.unix_micros(F.lit(end).cast("timestamp"))).first()
+    store.replace(rows, table, TimeRange(time_col, *span))
 
 
 def _bounds(spark: SparkSession, data_dir: str, start, end) -> tuple:
@@ -131,8 +152,8 @@ def crash_signals_range(spark: SparkSession, data_dir: str, start=None, end=None
     start, end = _bounds(spark, data_dir, start, end)
     store = TableStore(spark, new_run_dir(spark, "crash_signals_range"))
     rows = backfill_crash_signals(read_telemetry(spark, data_dir), start, end)
-    replace_range(store, "crash_signals", rows, "signal_time", start, end, schemas.CRASH_SIGNAL_SCHEMA)
-    stored = store.read_latest("crash_signals", schemas.CRASH_SIGNAL_SCHEMA)
+    replace_range(store, "crash_signals", rows, "signal_time", start, end)
+    stored = store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA)
     return stored.where((F.col("signal_time") >= F.lit(start)) & (F.col("signal_time") < F.lit(end)))
 
 
@@ -141,6 +162,6 @@ def engine_signals_range(spark: SparkSession, data_dir: str, start=None, end=Non
     start, end = _bounds(spark, data_dir, start, end)
     store = TableStore(spark, new_run_dir(spark, "engine_signals_range"))
     rows = backfill_engine_signals(read_telemetry(spark, data_dir), start, end)
-    replace_range(store, "engine_signals", rows, "window_start", start, end, schemas.ENGINE_SIGNAL_SCHEMA)
-    stored = store.read_latest("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA)
+    replace_range(store, "engine_signals", rows, "window_start", start, end)
+    stored = store.read("engine_signals", schemas.ENGINE_SIGNAL_SCHEMA)
     return stored.where((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end)))

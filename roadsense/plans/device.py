@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.operators import device
-from roadsense.session import new_run_dir
+from roadsense.session import cut_lineage, new_run_dir
 from roadsense.sources import TableStore, read_device_records
 
 
@@ -15,7 +15,7 @@ def device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_device_ingest(records: DataFrame, store: TableStore) -> None:
-    judged = device.judge_device_records(records)
+    judged = cut_lineage(device.judge_device_records(records))  # both outputs read what is judged once
     store.append(device.accepted_device_rows(judged), "telemetry")
     store.append(device.device_quarantine(judged), "quarantine")
 

@@ -164,11 +164,10 @@ class AlertFlow:
 
     def detect(self, telemetry: DataFrame) -> DataFrame:
         """Stored signals of both detectors as agent requests (computed and stored on the first run)."""
-        # Appending also completes a table whose first write was broken off before its commit.
-        if not self.store.exists("crash_signals/_SUCCESS"):
+        if not self.store.exists("crash_signals"):
             crash = detect_crashes(telemetry, self.settings.crash).select(*schemas.CRASH_SIGNAL_FIELDS)
             self.store.append(crash.withColumn("signal_id", F.expr("uuid()")), "crash_signals")
-        if not self.store.exists("engine_signals/_SUCCESS"):
+        if not self.store.exists("engine_signals"):
             engine = detect_engine_instability(telemetry, self.settings.engine).select(*schemas.ENGINE_SIGNAL_FIELDS)
             self.store.append(engine.withColumn("signal_id", F.expr("uuid()")), "engine_signals")
         crash = self.store.read("crash_signals")
@@ -180,7 +179,7 @@ class AlertFlow:
 
     def enrich(self, requests: DataFrame, agents: dict) -> None:
         """Call the agent for every request without a stored alert and append the replies."""
-        if self.store.exists("alerts/_SUCCESS"):
+        if self.store.exists("alerts"):
             requests = requests.join(self.store.read("alerts").select("signal_id"), on="signal_id", how="left_anti")
         for kind, agent in agents.items():
             calls = call_agent(requests.where(F.col("kind") == kind), agent, self.model_factory, self.settings.calls)

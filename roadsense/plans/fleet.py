@@ -9,11 +9,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 from roadsense import schemas
 from roadsense.config import EngineRules
 from roadsense.functions.time import utc_day
-from roadsense.operators import fleet, investigate, quality, sketches
+from roadsense.operators import coverage, fleet, incidents, investigate, quality, sketches
 from roadsense.operators.crash import detect_crashes
 from roadsense.operators.engine import detect_engine_instability, engine_load_stats, instability_condition
+from roadsense.plans.enrich import reply_verdict
 from roadsense.session import new_run_dir
-from roadsense.sources import TableStore, read_telemetry
+from roadsense.sources import TableStore, read_stored_alerts, read_telemetry
 from roadsense.sources.store import complete_parts, matching_paths, write_part
 
 
@@ -181,6 +182,18 @@ def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.sessions(read_telemetry(spark, data_dir))
 
 
+def vehicle_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's crash and engine signals that lie close together, as incidents."""
+    t = read_telemetry(spark, data_dir)
+    return incidents.vehicle_incidents(detect_crashes(t), detect_engine_instability(t))
+
+
+def vehicle_trip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts raised inside each driving session."""
+    alerts = reply_verdict(coverage.stored_alerts(*read_stored_alerts(spark, data_dir)), "alert_json")
+    return incidents.session_alerts(fleet.sessions(read_telemetry(spark, data_dir)), alerts.withColumnRenamed("signal_time", "alert_time"))
+
+
 def fleet_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide hourly engine load and speed profile."""
     return fleet.hourly_load(read_telemetry(spark, data_dir))

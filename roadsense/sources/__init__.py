@@ -5,6 +5,8 @@ from roadsense.sources.tables import (
     read_alert_records,
     read_device_records,
     read_ingest_payloads,
+    read_stored_alerts,
+    read_stored_signals,
     read_table,
     read_telemetry,
 )
@@ -16,6 +18,8 @@ __all__ = [
     "read_alert_records",
     "read_device_records",
     "read_ingest_payloads",
+    "read_stored_alerts",
+    "read_stored_signals",
     "read_table",
     "read_telemetry",
 ]

@@ -94,3 +94,16 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str, checkpoi
         writer = writer.option(k, v)
     writer.save()
     return None
+
+
+class KafkaTopic:
+    """A topic that jobs write to and read again from its first record."""
+
+    def __init__(self, spark: SparkSession, bootstrap_servers: str, name: str = "vehicle_telemetry", **options: str):
+        self.spark, self.servers, self.name, self.options = spark, bootstrap_servers, name, options
+
+    def write(self, records: DataFrame) -> None:
+        write_topic(records, self.servers, self.name, **self.options)
+
+    def read(self) -> DataFrame:
+        return read_topics(self.spark, self.servers, [self.name], "earliest", streaming=False, **self.options)

@@ -6,7 +6,7 @@ The same ``key``/``value`` columns feed Spark's Kafka sink
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
@@ -35,3 +35,17 @@ def write_records(records: DataFrame, path: str) -> None:
     """Append key/value records to a JSON folder (a topic stand-in)."""
     records.write.mode("append").json(path)
 
+
+class FolderTopic:
+    """A topic kept as a folder of JSON records, for use where no broker is at hand."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, records: DataFrame) -> None:
+        write_records(records, self.path)
+
+    def read(self) -> DataFrame:
+        """record_key, record_time and value of all records from the first on; a record's time is that of its file."""
+        rows = self.spark.read.schema("key string, value string").json(self.path)
+        return rows.select(F.col("key").alias("record_key"), F.col("_metadata.file_modification_time").alias("record_time"), "value")

@@ -7,9 +7,12 @@ stored rows instead of recomputing them.
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -36,8 +39,36 @@ def write_part(df: DataFrame, path: str, number: int, partition_by: tuple[str, .
         df.write.partitionBy(*partition_by).parquet(f"{path}/part={number}/try={uuid4().hex}")
 
 
+@dataclass(frozen=True)
+class TimeRange:
+    """The rows of a table whose ``column`` lies in [start, end), in microseconds since 1970."""
+
+    column: str
+    start: int
+    end: int
+
+    def holds(self) -> Column:
+        at = F.unix_micros(self.column)
+        return F.coalesce((at >= self.start) & (at < self.end), F.lit(False))
+
+
+def _replaced_range(folder: str) -> TimeRange | None:
+    """The range that a part replaces, as its folder's name tells."""
+    _, _, told = folder.rpartition("/try=")[2].partition(",")
+    if not told:
+        return None
+    column, start, end = told.split(",")
+    return TimeRange(column, int(start), int(end))
+
+
 class TableStore:
-    """A folder of named Parquet tables."""
+    """A folder of named Parquet tables that several jobs write to.
+
+    Every write is a part of its own. A part may replace a time range: readers then leave out what
+    older parts hold of that range. So appends and backfills can follow each other in any order, a
+    backfill writes its range only, and nothing is deleted. Part numbers follow the clock.
+    Rows that a stream's file sink has put into the same folder count as older than all parts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -46,55 +77,57 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table."""
+        self._write(df, name, "")
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a versioned table, oldest first."""
-        return list(complete_parts(self.spark, self.path(name)))
+    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> None:
+        """Add the rows whose keys the table does not hold yet, so that a job may be repeated."""
+        if self.exists(name):
+            df = df.join(self.read(name).select(*keys), keys, "left_anti")
+        self.append(df, name)
 
-    def write_version(self, df: DataFrame, name: str) -> None:
-        """Write ``df`` as the next version of a versioned table; earlier versions stay untouched.
-
-        Readers take the newest committed version, so replacing rows never
-        deletes files: a failed write leaves the previous version current.
-        """
-        write_part(df, self.path(name), 1 + max(self.versions(name), default=-1))
-
-    def read_latest(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest committed version of a table, or the rows appended to it if it has no versions."""
-        existing = complete_parts(self.spark, self.path(name))
-        if not existing and self.exists(f"{name}/_SUCCESS"):
-            return self.read(name, schema)
-        if not existing:
-            raise FileNotFoundError(f"no committed version of {self.path(name)}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(existing[max(existing)])
+    def replace(self, df: DataFrame, name: str, replaced: TimeRange) -> None:
+        """Put ``df`` in the place of all rows that the table holds of a time range."""
+        self._write(df, name, f",{replaced.column},{replaced.start},{replaced.end}")
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _write(self, df: DataFrame, name: str, told: str) -> None:
+        number = max([time.time_ns() // 1000, *(n + 1 for n in self.versions(name))])
+        df.write.parquet(f"{self.path(name)}/part={number}/try={uuid4().hex}{told}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        """All rows that no later part replaces."""
+        parts = complete_parts(self.spark, self.path(name))
+        ranges = {number: replaced for number, folder in parts.items() if (replaced := _replaced_range(folder))}
+        found = []
+        if parts:
+            rows = self._reader(schema).option("basePath", self.path(name)).parquet(*parts.values())
+            for number, replaced in ranges.items():
+                rows = rows.where(~((F.col("part") < number) & replaced.holds()))
+            found.append(rows.drop("part", "try"))
+        if matching_paths(self.spark, f"{self.path(name)}/_spark_metadata"):
+            rows = self._reader(schema).parquet(self.path(name))
+            for replaced in ranges.values():
+                rows = rows.where(~replaced.holds())
+            found.append(rows)
+        if not found:
+            raise FileNotFoundError(f"no complete part of {self.path(name)}")
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+    def _reader(self, schema: StructType | None):
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name, schema)
-        return self.spark.createDataFrame([], schema)
-
-    def read_stream(self, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path(name))
+    def exists(self, name: str) -> bool:
+        """Whether a table holds a complete part or a stream's rows."""
+        return bool(self.versions(name) or matching_paths(self.spark, f"{self.path(name)}/_spark_metadata"))
+
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the complete parts of a table, oldest first."""
+        return list(complete_parts(self.spark, self.path(name)))
+
+    def read_latest(self, name: str) -> DataFrame:
+        """The newest part alone, for tables whose every part holds the whole state."""
+        parts = complete_parts(self.spark, self.path(name))
+        if not parts:
+            raise FileNotFoundError(f"no complete part of {self.path(name)}")
+        return self.spark.read.parquet(parts[max(parts)])

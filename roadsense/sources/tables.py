@@ -43,3 +43,19 @@ def read_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_agent_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triage agents: model, standing prompt and attempt limit per signal kind."""
     return read_table(spark, data_dir, "agent_configs", schemas.AGENT_CONFIG_SCHEMA)
+
+
+def read_stored_signals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored crash and engine signals."""
+    return (
+        read_table(spark, data_dir, "stored_crash_signals", schemas.CRASH_SIGNAL_SCHEMA),
+        read_table(spark, data_dir, "stored_engine_signals", schemas.ENGINE_SIGNAL_SCHEMA),
+    )
+
+
+def read_stored_alerts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored crash and engine alerts."""
+    return (
+        read_table(spark, data_dir, "stored_crash_alerts", schemas.CRASH_ALERT_SCHEMA),
+        read_table(spark, data_dir, "stored_engine_alerts", schemas.ENGINE_ALERT_SCHEMA),
+    )

@@ -24,11 +24,11 @@ from roadsense.functions.time import duration_micros, micros, time_bucket
 from roadsense.operators import alerts as alert_ops
 from roadsense.operators import device, enrich, fleet, ingest
 from roadsense.plans.enrich import reply_verdict
-from roadsense.sources.records import encode_records
-from roadsense.sources.store import complete_parts, write_part
+from roadsense.sources.store import complete_parts, matching_paths, write_part
 from roadsense.streaming import detect
 from roadsense.streaming.sinks import start_append, start_foreach_batch
 
+LATE_ROWS_SCHEMA = "watermark string, rows_dropped_as_late bigint"
 #: Micro-batches between two parts of the current-state table that hold every vehicle.
 WHOLE_STATE_EVERY = 100
 
@@ -69,23 +69,33 @@ def start_engine_stats(
 
 
 def count_late_rows(
-    telemetry: DataFrame, stats: DataFrame, query: StreamingQuery, rules: EngineRules = EngineRules(),
+    telemetry: DataFrame, stats: DataFrame, query: StreamingQuery, report: str, rules: EngineRules = EngineRules(),
     settings: StreamSettings = StreamSettings(),
 ) -> int:
     """How many rows ``start_engine_stats`` dropped as late, exactly and over all its runs.
 
     telemetry is the stream's input as a table, stats its stored output, and query its latest run.
-    A window that ends by the run's watermark is closed, so each of its rows was either among the
-    readings of a stored window or late. (Spark's own figure counts rows that it has already added up.)
+    A window that ends by the watermark is closed, so each of its rows was either among the readings
+    of a stored window or late. (Spark's own figure counts rows that it has already added up.)
+
+    Each run's watermark and count are added to the folder ``report``. A run without new data has no
+    watermark of its own and goes by the latest one there.
     """
-    watermark = query.lastProgress.eventTime.get("watermark") if query.lastProgress else None
+    spark = telemetry.sparkSession
+    reached = [query.lastProgress.eventTime.get("watermark") if query.lastProgress else None]
+    if matching_paths(spark, f"{report}/_SUCCESS"):
+        reached.append(spark.read.schema(LATE_ROWS_SCHEMA).json(report).agg(F.max("watermark")).first()[0])
+    # ISO-8601 texts of one length are ordered like the times they name.
+    watermark = max(filter(None, reached), default=None)
     if watermark is None:
         return 0
     width = duration_micros(rules.window)
     window_end = (time_bucket(rules.time_col, width) + 1) * F.lit(width)
     closed = window_end <= micros(F.lit(watermark).cast("timestamp"))
     arrived = plausible_rows(telemetry, settings).agg(F.count_if(closed)).first()[0]
-    return arrived - (stats.agg(F.sum("readings")).first()[0] or 0)
+    late = arrived - (stats.agg(F.sum("readings")).first()[0] or 0)
+    spark.createDataFrame([(watermark, late)], LATE_ROWS_SCHEMA).write.mode("append").json(report)
+    return late
 
 
 def start_telemetry_ingest(
@@ -103,7 +113,7 @@ def start_telemetry_ingest(
         try:
             events = ingest.conform_accepted(checked).withColumn("record_key", ingest.record_key(F.col("vehicle_id")))
             if publish:
-                publish(encode_records(events))
+                publish(ingest.event_records(checked))
             write_part(events, f"{out_dir}/telemetry", batch_id)
             write_part(ingest.rejects(checked), f"{out_dir}/quarantine", batch_id)
             write_part(ingest.receipts(checked), f"{out_dir}/receipts", batch_id)

@@ -8,6 +8,7 @@ import math
 import duckdb
 
 PROJECT_TABLES = ["telemetry_events", "ingest_payloads", "device_records", "alert_records", "agent_configs"]
+PROJECT_TABLES += ["stored_crash_signals", "stored_engine_signals", "stored_crash_alerts", "stored_engine_alerts"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

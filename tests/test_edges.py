@@ -132,27 +132,56 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
     assert spark.read.parquet(out).columns[:3] == ["vehicle_id", "window_start", "window_end"]
 
 
-def test_range_replacement_writes_versions_and_keeps_other_rows(spark, tmp_path):
+def crash_rows(spark, *specs):
+    return spark.createDataFrame([(v, T0 + dt.timedelta(seconds=s), 1.0, 2.0, -1.0, 1.0, "HARD_DECEL") for v, s in specs], schemas.CRASH_SIGNAL_SCHEMA)
+
+
+def test_appends_and_backfills_follow_each_other(spark, tmp_path):
     from roadsense.plans.detection import replace_range
     from roadsense.sources import TableStore
     from roadsense.sources.store import complete_parts
 
     store = TableStore(spark, str(tmp_path / "store"))
-    schema = schemas.CRASH_SIGNAL_SCHEMA
+    start, end = T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20)
 
-    def signals(*specs):
-        return spark.createDataFrame(
-            [(v, T0 + dt.timedelta(seconds=s), 1.0, 2.0, -1.0, 1.0, r) for v, s, r in specs], schema
-        )
+    def stored():
+        return sorted(r.vehicle_id for r in store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA).collect())
 
-    start, end = T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20)
-    replace_range(store, "crash_signals", signals(("A", 5, "HARD_DECEL"), ("B", 15, "HARD_DECEL")), "signal_time", T0, T0 + dt.timedelta(seconds=30), schema)
-    replace_range(store, "crash_signals", signals(("C", 12, "IMPACT_SPIKE")), "signal_time", start, end, schema)
-    assert store.versions("crash_signals") == [0, 1]
-    got = sorted((r.vehicle_id, r.reason) for r in store.read_latest("crash_signals", schema).collect())
-    assert got == [("A", "HARD_DECEL"), ("C", "IMPACT_SPIKE")]
-    first = sorted(r.vehicle_id for r in spark.read.parquet(complete_parts(spark, store.path("crash_signals"))[0]).collect())
-    assert first == ["A", "B"]
+    store.append(crash_rows(spark, ("A", 5), ("B", 10), ("C", 20)), "crash_signals")
+    replace_range(store, "crash_signals", crash_rows(spark, ("D", 12)), "signal_time", start, end)
+    assert stored() == ["A", "C", "D"]
+    store.append(crash_rows(spark, ("E", 15), ("F", 30)), "crash_signals")
+    assert stored() == ["A", "C", "D", "E", "F"]
+    replace_range(store, "crash_signals", crash_rows(spark), "signal_time", start, end)
+    assert stored() == ["A", "C", "F"]
+    # A backfill writes its own range and nothing else.
+    assert [spark.read.parquet(folder).count() for folder in complete_parts(spark, store.path("crash_signals")).values()] == [3, 1, 2, 0]
+
+
+def test_a_backfill_replaces_what_a_stream_has_stored(spark, tmp_path):
+    from roadsense.plans.detection import replace_range
+    from roadsense.sources import TableStore
+    from roadsense.streaming.sinks import start_append
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    crash_rows(spark, ("A", 5), ("B", 15)).write.parquet(str(tmp_path / "source"))
+    stream = spark.readStream.schema(schemas.CRASH_SIGNAL_SCHEMA).parquet(str(tmp_path / "source"))
+    start_append(stream, store.path("crash_signals"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert store.read("crash_signals").count() == 2
+    replace_range(store, "crash_signals", crash_rows(spark, ("C", 16)), "signal_time", T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20))
+    crash_rows(spark, ("D", 25)).write.mode("append").parquet(str(tmp_path / "source"))
+    start_append(stream, store.path("crash_signals"), str(tmp_path / "checkpoint")).awaitTermination()
+    for schema in (None, schemas.CRASH_SIGNAL_SCHEMA):
+        assert sorted(r.vehicle_id for r in store.read("crash_signals", schema).collect()) == ["A", "C", "D"]
+
+
+def test_rows_are_appended_once_by_their_keys(spark, tmp_path):
+    from roadsense.sources import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    for rows in ([(1, 0), (1, 1)], [(1, 1), (2, 0)], [(2, 0)]):
+        store.append_new(spark.createDataFrame(rows, "payload_id int, position int"), "events", ["payload_id", "position"])
+    assert sorted(map(tuple, store.read("events").collect())) == [(1, 0), (1, 1), (2, 0)]
 
 
 def test_upserting_a_batch_again_changes_nothing(spark, tmp_path):

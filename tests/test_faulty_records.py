@@ -55,8 +55,8 @@ def test_backfill_keeps_the_other_rows_of_a_detected_table(spark, sf001, tmp_pat
     count = before.count()
     start, end = detection.history_span(spark, sf001)
     rows = detection.backfill_crash_signals(telemetry, start, end)
-    detection.replace_range(store, "crash_signals", rows, "signal_time", start, end, schemas.CRASH_SIGNAL_SCHEMA)
-    assert store.read_latest("crash_signals", schemas.CRASH_SIGNAL_SCHEMA).count() == count > rows.count()
+    detection.replace_range(store, "crash_signals", rows, "signal_time", start, end)
+    assert store.read("crash_signals", schemas.CRASH_SIGNAL_SCHEMA).count() == count > rows.count()
 
 
 def test_flow_resumes_after_one_stored_detector(spark, sf001, tmp_path):

@@ -51,7 +51,12 @@ def run_stats(spark, batches):
     out = spark.read.schema("vehicle_id string, window_start timestamp, readings bigint").parquet(f"{root}/out")
     rows = sorted((r.window_start, r.readings) for r in out.where("vehicle_id = 'VEH-1'").collect())
     telemetry = spark.createDataFrame([r for batch in batches for r in batch], schemas.TELEMETRY_SCHEMA)
-    return [n for _, n in rows], jobs.count_late_rows(telemetry, out, q)
+    late = jobs.count_late_rows(telemetry, out, q, f"{root}/late")
+    # Another run finds no new data and reports the same number.
+    q = jobs.start_engine_stats(source(spark, f"{root}/src"), f"{root}/out", f"{root}/ck")
+    q.awaitTermination()
+    assert jobs.count_late_rows(telemetry, out, q, f"{root}/late") == late
+    return [n for _, n in rows], late
 
 
 def test_late_row_dropped(spark):
