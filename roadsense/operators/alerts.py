@@ -17,6 +17,7 @@ from roadsense.functions import json as J
 from roadsense.functions.time import diff_ms, utc_day
 from roadsense.operators.ingest import parse_event_time
 from roadsense.operators.sequence import time_rank
+from roadsense.sources.records import JSON_OPTIONS
 
 SEVERITIES = list(A.SEVERITY_ICONS)
 VERDICT_KEYS = ["severity", "explanation", "recommended_action"]
@@ -204,6 +205,13 @@ def redeliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def alert_records(alerts: DataFrame, topic: str, time_col: str) -> DataFrame:
+    """topic, record_key and value of stored alerts as the alert topics hold them; the reply stays text whatever it holds."""
+    key = F.when(F.col("vehicle_id") != "", F.col("vehicle_id"))
+    value = F.to_json(F.struct("vehicle_id", time_col, "alert_json"), JSON_OPTIONS)
+    return alerts.select(F.lit(topic).alias("topic"), key.alias("record_key"), value.alias("value"))
+
+
 def alert_signal_keys(records: DataFrame) -> DataFrame:
     """kind, vehicle_id, signal_time of every alert record that names its signal.
 

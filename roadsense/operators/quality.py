@@ -3,7 +3,7 @@ coverage gaps, odometer regressions and clock disagreements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense import schemas
@@ -15,15 +15,42 @@ from roadsense.operators.sequence import running_max, with_close_previous, with_
 
 
 def duplicates(telemetry: DataFrame) -> DataFrame:
-    """Groups of rows equal in all seventeen columns (nulls equal, NaN equal to NaN)."""
+    """Groups of rows equal in all seventeen columns (nulls equal, NaN equal to NaN).
+
+    Rows are counted by a hash first, so only those whose hash repeats are compared, and shuffled, whole.
+    """
+    hashed = telemetry.withColumn("_hash", F.xxhash64(*schemas.TELEMETRY_FIELDS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
     return (
-        telemetry.groupBy(*schemas.TELEMETRY_FIELDS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*schemas.TELEMETRY_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("vehicle_id", "event_id", "event_time", "record_time", "copies")
     )
 
 
+def with_faults(telemetry: DataFrame, least_speed: float = 0.0, most_speed: float = 254.0) -> DataFrame:
+    """Add ``faults``, the sorted list of what makes a row unfit for the detectors; empty for a sound row.
+
+    ID: an empty vehicle id; SPEED: a speed outside the given bounds, or NaN; TIME: a device time that
+    ``implausible_times`` reports.
+    """
+    speed = F.col("speed_kmph")
+    odd_speed = (speed < least_speed) | (speed > most_speed) | F.isnan(speed)
+    faults = F.array(F.when(F.col("vehicle_id") == "", "ID"), F.when(odd_speed, "SPEED"), F.when(_time_issue("60 seconds", "7 days").isNotNull(), "TIME"))
+    return telemetry.withColumn("faults", F.array_compact(faults))
+
+
+def _time_issue(ahead: str, behind: str) -> Column:
+    skew = micros("event_time") - micros("record_time")
+    return (
+        F.when(F.col("event_time").isNull(), F.lit("NULL"))
+        .when(skew > duration_micros(ahead), F.lit("AHEAD"))
+        .when(skew < -duration_micros(behind), F.lit("BEHIND"))
+    )
+
+
 def id_anomalies(telemetry: DataFrame) -> DataFrame:
     """Vehicle ids that are empty, padded with white space, or equal to another id ignoring case."""
     per_id = telemetry.groupBy("vehicle_id").agg(
@@ -48,14 +75,8 @@ def id_anomalies(telemetry: DataFrame) -> DataFrame:
 
 def implausible_times(telemetry: DataFrame, ahead: str = "60 seconds", behind: str = "7 days") -> DataFrame:
     """Rows whose device time is missing, more than ``ahead`` after or ``behind`` before arrival."""
-    skew = micros("event_time") - micros("record_time")
-    issue = (
-        F.when(F.col("event_time").isNull(), F.lit("NULL"))
-        .when(skew > duration_micros(ahead), F.lit("AHEAD"))
-        .when(skew < -duration_micros(behind), F.lit("BEHIND"))
-    )
     return telemetry.select(
-        "vehicle_id", "event_id", "event_time", "record_time", issue.alias("issue"),
+        "vehicle_id", "event_id", "event_time", "record_time", _time_issue(ahead, behind).alias("issue"),
         diff_ms("event_time", "record_time").alias("skew_ms"),
     ).where(F.col("issue").isNotNull())
 

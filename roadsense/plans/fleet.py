@@ -97,6 +97,19 @@ def telemetry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicates(read_telemetry(spark, data_dir))
 
 
+def clean_telemetry(telemetry: DataFrame, store: TableStore) -> DataFrame:
+    """Store sound rows, each once, as ``telemetry`` and the others with their faults as ``quarantine``; return the sound ones."""
+    judged = quality.with_faults(telemetry.select(*schemas.TELEMETRY_FIELDS))
+    store.append(judged.where(F.size("faults") == 0).drop("faults").distinct(), "telemetry")
+    store.append(judged.where(F.size("faults") > 0), "quarantine")
+    return store.read("telemetry", schemas.TELEMETRY_SCHEMA)
+
+
+def telemetry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A telemetry history without redelivered records, wrong clocks and sensor glitches."""
+    return clean_telemetry(read_telemetry(spark, data_dir), TableStore(spark, new_run_dir(spark, "telemetry_clean")))
+
+
 def vehicle_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty, padded and case-colliding vehicle ids."""
     return quality.id_anomalies(read_telemetry(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Jobs that watch and repair the enrichment stage, from the stored signals and alerts."""
+"""Jobs on the stored signals and alerts: watch and repair the enrichment stage, and publish its alerts."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsense import schemas
 from roadsense.config import CallSettings
 from roadsense.operators import coverage, enrich
 from roadsense.plans.enrich import call_agent
 from roadsense.session import cut_lineage, new_run_dir
 from roadsense.sources import TableStore, read_agent_configs, read_stored_alerts, read_stored_signals
+from roadsense.streaming.jobs import read_batches, start_alert_publish
 
 #: Calls after which their replies are stored; a run that breaks off loses no more of them.
 CALLS_PER_PART = 100_000
@@ -68,3 +70,15 @@ def alert_retry(spark: SparkSession, data_dir: str, model_factory=enrich.offline
     repair = AlertRepair(TableStore(spark, new_run_dir(spark, "alert_retry")), signals, alerts)
     rows = repair.run(enrich.load_agents(read_agent_configs(spark, data_dir)), model_factory, calls)
     return rows.select(*coverage.SIGNAL_KEYS, "cause", "alert_json")
+
+
+def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored alert on its alert topic as a keyed JSON record: topic, record_key and value."""
+    folder = new_run_dir(spark, "alert_publish")
+    # Streams read a single file only by a pattern; it also matches a table that is a folder.
+    streams = (
+        spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
+        for name, schema in (("stored_crash_alerts", schemas.CRASH_ALERT_SCHEMA), ("stored_engine_alerts", schemas.ENGINE_ALERT_SCHEMA))
+    )
+    start_alert_publish(*streams, f"{folder}/alert_topics", f"{folder}/_checkpoint").awaitTermination()
+    return read_batches(spark, f"{folder}/alert_topics", "topic string, record_key string, value string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsense import schemas
-from roadsense.config import CallSettings, CrashRules, EngineRules, FlowSettings, StreamSettings
+from roadsense.config import CRASH_ALERTS_TOPIC, ENGINE_ALERTS_TOPIC, CallSettings, CrashRules, EngineRules, FlowSettings, StreamSettings
 from roadsense.functions import alerts as A
 from roadsense.functions.time import duration_micros, micros, time_bucket
 from roadsense.operators import alerts as alert_ops
@@ -142,6 +142,27 @@ def start_alert_feed(alert_records: DataFrame, sink: str, checkpoint: str, avail
     return start_append(alert_ops.alert_feed(alert_records), sink, checkpoint, available_now)
 
 
+def start_alert_publish(
+    crash_alerts: DataFrame, engine_alerts: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Put stored alerts on the alert topics; the next run on the same checkpoint publishes only those stored since.
+
+    Records are kept in the folder ``out``. ``publish`` also gets them as topic, key and value, to send
+    them to a broker; a batch that is replayed after a break may send some again.
+    """
+    records = alert_ops.alert_records(crash_alerts, CRASH_ALERTS_TOPIC, "signal_time").unionByName(
+        alert_ops.alert_records(engine_alerts, ENGINE_ALERTS_TOPIC, "window_end")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, out, batch_id)
+        if publish:
+            publish(batch.withColumnRenamed("record_key", "key"))
+
+    return start_foreach_batch(records, handle, checkpoint, available_now)
+
+
 def start_latest_state(telemetry: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a current-state table, one row per vehicle, up to date from a telemetry stream.
 

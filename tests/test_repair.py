@@ -67,3 +67,30 @@ def test_failed_calls_are_recorded_and_tried_again(spark, tables, tmp_path):
     assert len(failed) == due and all(r.alert_json is None and "no call was expected" in r.error and r.attempts == 3 for r in failed)
     assert {r.cause for r in work.pending().select("cause").distinct().collect()} == {"FAILED"}
     assert work.pending().count() == due
+
+
+def test_alerts_are_published_once_and_read_back(spark, sf001, tmp_path):
+    import json
+
+    from roadsense import schemas
+    from roadsense.operators import alerts as consumer
+    from roadsense.streaming import jobs
+
+    crash, engine = read_stored_alerts(spark, sf001)
+    published = repair.alert_publish(spark, sf001)
+    want = [("crash_alerts", r.vehicle_id, r.alert_json, "signal_time", r.signal_time) for r in crash.collect()]
+    want += [("engine_alerts", r.vehicle_id, r.alert_json, "window_end", r.window_end) for r in engine.collect()]
+    want = sorted(str((t, v or None, {"vehicle_id": v, "alert_json": a, name: at.isoformat(timespec="milliseconds") + "Z"})) for t, v, a, name, at in want)
+    assert sorted(str((r.topic, r.record_key, {k: json.loads(r.value)[k] for k in ("vehicle_id", "alert_json", *({"signal_time", "window_end"} & set(json.loads(r.value))))})) for r in published.collect()) == want
+    feed = consumer.parse_alerts(published.selectExpr("*", "timestamp'2026-06-01' AS record_time"))
+    assert feed.where("parseable").count() == len(want)
+
+    crash.write.parquet(str(tmp_path / "crash"))
+    engine.write.parquet(str(tmp_path / "engine"))
+    sent = []
+    for more in (0, 2, 0):
+        if more:
+            crash.limit(more).write.mode("append").parquet(str(tmp_path / "crash"))
+        streams = [spark.readStream.schema(s).parquet(str(tmp_path / n)) for n, s in (("crash", schemas.CRASH_ALERT_SCHEMA), ("engine", schemas.ENGINE_ALERT_SCHEMA))]
+        jobs.start_alert_publish(*streams, str(tmp_path / "topics"), str(tmp_path / "checkpoint"), publish=lambda rows: sent.append(rows.count())).awaitTermination()
+    assert sent == [len(want), 2] and jobs.read_batches(spark, str(tmp_path / "topics")).count() == len(want) + 2

@@ -7,7 +7,7 @@ import pytest
 
 from roadsense import schemas
 from roadsense.operators import alerts
-from roadsense.plans import ingest
+from roadsense.plans import fleet, ingest
 
 T0 = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
 DAY = dt.date(2026, 6, 1)
@@ -57,3 +57,22 @@ def test_each_body_is_judged_once(spark, data_dir):
     for job in (ingest.ingest_rejects, ingest.payload_error_counts):
         plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1, job
+
+
+def test_clean_telemetry_accounts_for_every_row(spark, sf001, tmp_path):
+    from roadsense.operators import quality
+    from roadsense.sources import TableStore, read_telemetry
+
+    telemetry = read_telemetry(spark, sf001)
+    store = TableStore(spark, str(tmp_path))
+    clean = fleet.clean_telemetry(telemetry, store)
+    assert clean.columns == telemetry.columns
+    quarantine = store.read("quarantine")
+    faults = {f for r in quarantine.select("faults").distinct().collect() for f in r.faults}
+    assert faults == {"ID", "SPEED", "TIME"}
+    assert quarantine.where("array_contains(faults, 'TIME')").count() == quality.implausible_times(telemetry).count()
+    sound = quality.with_faults(telemetry).where("size(faults) = 0").drop("faults")
+    removed = quality.duplicates(sound).selectExpr("sum(copies - 1)").first()[0]
+    assert telemetry.count() == clean.count() + quarantine.count() + removed and removed > 0
+    again = fleet.clean_telemetry(clean, TableStore(spark, str(tmp_path / "again")))
+    assert again.exceptAll(clean).count() == clean.exceptAll(again).count() == 0
