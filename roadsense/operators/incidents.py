@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadsense.config import CRASH, ENGINE
 from roadsense.functions.time import duration_micros, micros, time_bucket
 from roadsense.operators.sequence import running_max
+from roadsense.session import cut_lineage
 
 SLICE = "1 hour"
 
@@ -29,9 +30,11 @@ def vehicle_incidents(crash_signals: DataFrame, engine_signals: DataFrame, quiet
         F.lit(ENGINE).alias("kind"), "vehicle_id", F.col("window_start").alias("begins"), micros("window_end").alias("ends"),
         none.alias("speed_delta"), none.alias("accel_mag"), "load_range",
     )
-    seen = running_max(crash.unionByName(engine), "vehicle_id", "begins", "ends", "ended", inclusive=False, bucket=SLICE)
+    # Signals are few and costly to find, and a running maximum reads its rows several times: they are stored first.
+    signals = cut_lineage(crash.unionByName(engine))
+    seen = running_max(signals, "vehicle_id", "begins", "ends", "ended", inclusive=False, bucket=SLICE)
     alone = F.col("ended").isNull() | (micros("begins") - F.col("ended") > duration_micros(quiet))
-    firsts = seen.withColumn("first", F.when(alone, micros("begins")))
+    firsts = cut_lineage(seen.withColumn("first", F.when(alone, micros("begins"))))
     placed = running_max(firsts, "vehicle_id", "begins", "first", "incident", bucket=SLICE)
     return placed.groupBy("vehicle_id", "incident").agg(
         F.timestamp_micros(F.min(micros("begins"))).alias("incident_start"),
