@@ -156,18 +156,40 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert counts[1, 1] > counts.get((1, 0), 0)
 
 
-def test_disguised_words_are_restored(spark, sf001):
-    model = toxicity.ToxicityModel(toxicity.letter_model(read_table(spark, sf001, "documents")))
-    reader = toxicity.Reader(model)
-    for disguised in ("st.up.id", "stuuupid", "s t u p i d", "$tupid"):
-        assert "stupid" in list(reader.words(f"and {disguised} of")), disguised
-
-
-def test_words_written_apart_are_split(spark, sf001):
-    model = toxicity.learn_toxicity(read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels"))
-    reader = toxicity.Reader(model)
-    assert list(reader.words("what a m o r o n!")) == ["what", "a", "moron"]
-    assert list(reader.words("m o r o n i d i o t")) == ["moron", "idiot"]
-    assert {"idiot", "pathetic", "worthless"} <= set(reader.words("1diot" * 3 + "pathetic" * 3 + "w0rthless"))
-    model.lexicon["moron"] = 3.0
-    assert toxicity.Reader(model).evidence("what a m o r o n") >= 3.0
+def insult_reader():
+    """A reader that knows a few words; the insults are made up of plain English ones."""
+    letters = np.full((27, 27, 27), -3.0)
+    words = {w: -6.0 for w in ("idiot", "moron", "stupid", "and", "what", "you", "into", "the", "a", "in", "to", "of")}
+    return toxicity.Reader(toxicity.ToxicityModel(letters, words, {"idiot": 4.0, "moron": 3.0, "^stup": 2.0}))
+
+
+def test_disguised_words_are_restored():
+    reader = insult_reader()
+    for disguised in ("st.up.id", "stuuupid", "s t u p i d", "$tupid", "$  7\nU.p 1 d", "STUPID", "stu pid"):
+        assert reader.words(f"and {disguised} of".lower()) == ["and", "stupid", "of"], disguised
+        assert reader.evidence(f"and {disguised} of") == 2.0, disguised
+    for disguised in ("youid1ot", "i  d  i  o  t", "i\nd\ni\no\nt", "id iot", "1d10t", "x" * 500 + " idiot " + "y" * 500):
+        assert reader.evidence(disguised) == 4.0, disguised
+    assert reader.words("what a m o r o n!") == ["what", "a", "moron"]
+    assert reader.evidence("m o r o n i d i o t") == 7.0
+    assert reader.evidence("1diot" * 2_000) == 8_000.0
+    for clean in ("", " \n", "in to the", "2019-10-01 $100", "id", "—…", "x" * 100_000, "a " * 50_000):
+        assert reader.evidence(clean) == 0.0, clean[:20]
+
+
+def test_places_hold_every_word_that_counts():
+    reader, rng = insult_reader(), random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choice([*"idotmrn 1.", "idiot", "m0ron", " the ", " of "]) for _ in range(rng.randint(1, 12)))
+        if reader._odds(text) or any(map(reader._odds, reader.words(text))):
+            assert any(reader.places(text)), text
+
+
+def test_toxicity_of_odd_tables(spark, sf001):
+    documents, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    for model in (toxicity.learn_toxicity(documents.where("false"), labels), toxicity.learn_toxicity(documents, labels.where("toxic = 0"))):
+        assert not model.lexicon
+        odd = spark.createDataFrame([(None,), ("",), ("idiot",)], "text string")
+        assert all(0 <= r[0] < 0.5 for r in odd.select(toxicity.toxicity(model, F.col("text"))).collect())
+    clashing = documents.withColumn("toxic", F.lit("x")).withColumn("word", F.lit(1)).withColumn("entry", F.lit(1))
+    assert toxicity.learn_toxicity(clashing, labels.withColumn("text", F.lit("x"))).lexicon == toxicity.learn_toxicity(documents, labels).lexicon
