@@ -46,3 +46,18 @@ def alert_coverage(signals: DataFrame, alerts: DataFrame) -> DataFrame:
     """day, kind, signals, alerted, failed and missing: how far the agents have followed the signals of each day."""
     counts = [F.count_if(F.col("status") == status).alias(status.lower()) for status in (ALERTED, FAILED, MISSING)]
     return with_alert_status(signals, alerts).groupBy("day", "kind").agg(F.count(F.lit(1)).alias("signals"), *counts)
+
+
+def signal_changes(stored: DataFrame, found: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per kind, vehicle and time: signals stored so far and found anew, copies counted, what changed, and whether an alert answers them.
+
+    The three inputs are counted together, so each is shuffled once, as counts.
+    """
+    counted = [
+        rows.select(*SIGNAL_KEYS, *(F.lit(int(own is rows)).cast("bigint").alias(name) for name, own in (("stored", stored), ("found", found))), answered.alias("alerted"))
+        for rows, answered in ((stored, F.lit(False)), (found, F.lit(False)), (alerts, F.col("alert_json").isNotNull()))
+    ]
+    change = F.when(F.col("stored") == 0, "ADDED").when(F.col("found") == 0, "REMOVED").otherwise("KEPT")
+    sums = [F.sum("stored").alias("stored"), F.sum("found").alias("found"), F.max("alerted").alias("alerted")]
+    seen = counted[0].unionByName(counted[1]).unionByName(counted[2]).groupBy(*SIGNAL_KEYS).agg(*sums)
+    return seen.where("stored + found > 0").select(*SIGNAL_KEYS, "stored", "found", change.alias("change"), "alerted")

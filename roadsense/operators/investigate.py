@@ -192,3 +192,34 @@ def signal_arrival_lag(telemetry: DataFrame, crash_rules=None, engine_rules=None
         .agg(F.count(F.lit(1)).alias("signals"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
         .select("day", "kind", "signals", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"), "max_lag_ms")
     )
+
+
+def warning_outcomes(telemetry: DataFrame, horizons: tuple[int, ...] = (1, 10, 60, 1440), rules: EngineRules = EngineRules()) -> DataFrame:
+    """For each horizon in minutes, how many unstable and stable windows a new fault follows.
+
+    A fault starts when a vehicle reports a trouble code for the first time. Each window meets the
+    faults of its vehicle in an equi-join on time buckets as wide as the longest horizon; a bucket
+    holds at most one start per code, and no task needs all windows of a vehicle id. Two rows per
+    horizon, also without windows.
+    """
+    minute = duration_micros("1 minute")
+    reach = max(horizons) * minute
+    coded = telemetry.where(F.col(rules.time_col).isNotNull()).select("vehicle_id", micros(rules.time_col).alias("at"), F.explode("dtc_codes").alias("code"))
+    starts = coded.where("code is not null").groupBy("vehicle_id", "code").agg(F.min("at").alias("at"))
+    bucket = F.floor(F.col("at") / F.lit(reach)).cast("bigint")
+    faults = starts.select("vehicle_id", "at", F.explode(F.array(bucket - 1, bucket)).alias("bucket")).groupBy("vehicle_id", "bucket").agg(F.collect_set("at").alias("starts"))
+    windows = engine_load_stats(telemetry, rules.time_col, rules.window).select(
+        "vehicle_id", micros("window_end").alias("end"), time_bucket("window_end", reach).alias("bucket"), F.coalesce(instability_condition(rules), F.lit(False)).alias("unstable")
+    )
+    wait = F.array_min(F.filter("starts", lambda at: at >= F.col("end"))) - F.col("end")
+    met = windows.join(faults, ["vehicle_id", "bucket"], "left").select("unstable", wait.alias("wait"))
+    rows = [
+        F.struct(
+            F.lit(horizon).alias("horizon_minutes"), F.lit(unstable).alias("unstable"),
+            F.count_if(F.col("unstable") == unstable).alias("windows"),
+            F.count_if((F.col("unstable") == unstable) & (F.col("wait") < horizon * minute)).alias("followed"),
+        )
+        for horizon in horizons
+        for unstable in (True, False)
+    ]
+    return met.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).withColumn("rate", F.try_divide("followed", "windows"))

@@ -72,6 +72,11 @@ def engine_window_dtc_codes(spark: SparkSession, data_dir: str, rules: EngineRul
     )
 
 
+def engine_warning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a new trouble code follows unstable engine windows, compared with stable ones."""
+    return investigate.warning_outcomes(read_telemetry(spark, data_dir))
+
+
 def signal_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and kind: how long after each signal's time its evidence had arrived."""
     return investigate.signal_arrival_lag(read_telemetry(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Jobs on the stored signals and alerts: watch and repair the enrichment stage, and publish its alerts."""
+"""Jobs on the stored signals and alerts: watch and repair both stages, try other models, and publish alerts."""
 
 from __future__ import annotations
 
@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from roadsense import schemas
 from roadsense.config import CallSettings
 from roadsense.operators import coverage, enrich
-from roadsense.plans.enrich import call_agent
+from roadsense.operators.crash import detect_crashes
+from roadsense.operators.engine import detect_engine_instability
+from roadsense.plans.enrich import call_agent, reply_verdict
 from roadsense.session import cut_lineage, new_run_dir
-from roadsense.sources import TableStore, read_agent_configs, read_stored_alerts, read_stored_signals
+from roadsense.sources import TableStore, read_agent_configs, read_stored_alerts, read_stored_signals, read_telemetry
+from roadsense.sources.store import TimeRange
 from roadsense.streaming.jobs import read_batches, start_alert_publish
 
 #: Calls after which their replies are stored; a run that breaks off loses no more of them.
 CALLS_PER_PART = 100_000
+#: The time range of everything, in microseconds.
+EVER = (-(1 << 62), 1 << 62)
 
 
 def signal_alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +77,64 @@ def alert_retry(spark: SparkSession, data_dir: str, model_factory=enrich.offline
     return rows.select(*coverage.SIGNAL_KEYS, "cause", "alert_json")
 
 
+def reprocess_signals(
+    store: TableStore, found: tuple[DataFrame, DataFrame], earlier: tuple[DataFrame, DataFrame], alerts: DataFrame,
+    agents: dict, model_factory, calls: CallSettings = CallSettings(),
+) -> DataFrame:
+    """Put the crash and engine signals ``found`` in the place of all stored ones, and alert those without a usable alert.
+
+    ``earlier`` signals and ``alerts`` come from outside the store; the store's own signals, once there
+    are any, take the place of the earlier ones. Returns what changed, and what was alerted before.
+    """
+    before, after = [], []
+    tables = (("crash_signals", "signal_time", schemas.CRASH_SIGNAL_SCHEMA), ("engine_signals", "window_end", schemas.ENGINE_SIGNAL_SCHEMA))
+    for (name, time, schema), new, old in zip(tables, found, earlier, strict=True):
+        # Parts are never changed, so what is read here stays as it is while new parts replace it.
+        before.append(store.read(name, schema) if store.exists(name) else old)
+        store.replace(new.select(*schema.names), name, TimeRange(time, *EVER))
+        after.append(store.read(name, schema))
+    repair = AlertRepair(store, coverage.stored_signals(*after), alerts)
+    changes = coverage.signal_changes(coverage.stored_signals(*before), repair.signals, repair.alerts())
+    repair.run(agents, model_factory, calls)
+    return changes
+
+
+def signal_reprocess(spark: SparkSession, data_dir: str, model_factory=enrich.offline_model, calls: CallSettings = CallSettings()) -> DataFrame:
+    """Signals rebuilt from the telemetry history, with what changed against the stored ones."""
+    telemetry = read_telemetry(spark, data_dir)
+    found = detect_crashes(telemetry), detect_engine_instability(telemetry)
+    alerts = coverage.stored_alerts(*read_stored_alerts(spark, data_dir))
+    agents = enrich.load_agents(read_agent_configs(spark, data_dir))
+    store = TableStore(spark, new_run_dir(spark, "signal_reprocess"))
+    return reprocess_signals(store, found, read_stored_signals(spark, data_dir), alerts, agents, model_factory, calls)
+
+
+def try_model(store: TableStore, signals: DataFrame, alerts: DataFrame, agents: dict, candidate, calls: CallSettings = CallSettings()) -> DataFrame:
+    """The severities of stored alerts next to those that a candidate model gives for the same signals.
+
+    Equal requests are sent once, and the replies go to the store's ``trial_replies``. One row per pair
+    of a signal and an alert with a reply.
+    """
+    answered = alerts.where("alert_json is not null")
+    # Copies of a signal have equal prompts; they are counted here and come back after the call.
+    copies = signals.join(answered, coverage.SIGNAL_KEYS, "left_semi").groupBy(*coverage.SIGNAL_KEYS, "prompt").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    requests = cut_lineage(copies)
+    for kind in agents:
+        store.append(call_agent(requests.where(F.col("kind") == kind), agents[kind], candidate, calls), "trial_replies")
+    replies = store.read("trial_replies").withColumnRenamed("alert_json", "trial_json")
+    tried = reply_verdict(replies, "trial_json").select(*coverage.SIGNAL_KEYS, "trial_json", F.col("severity").alias("trial_severity"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    stored = reply_verdict(answered, "alert_json").select(*coverage.SIGNAL_KEYS, F.col("severity").alias("stored_severity"))
+    return tried.join(stored, coverage.SIGNAL_KEYS).select(*coverage.SIGNAL_KEYS, "stored_severity", "trial_severity", "trial_json")
+
+
+def model_trial(spark: SparkSession, data_dir: str, candidate=enrich.offline_model, calls: CallSettings = CallSettings()) -> DataFrame:
+    """Alerted signals sent to another model, to compare its severities with the stored ones before switching."""
+    signals = coverage.stored_signals(*read_stored_signals(spark, data_dir))
+    alerts = coverage.stored_alerts(*read_stored_alerts(spark, data_dir))
+    agents = enrich.load_agents(read_agent_configs(spark, data_dir))
+    return try_model(TableStore(spark, new_run_dir(spark, "model_trial")), signals, alerts, agents, candidate, calls)
+
+
 def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored alert on its alert topic as a keyed JSON record: topic, record_key and value."""
     folder = new_run_dir(spark, "alert_publish")

@@ -1,12 +1,14 @@
 """Repair of the enrichment stage: only signals without a usable alert reach an agent, also after a break."""
 
 import sys
+from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from roadsense.operators import coverage, enrich
-from roadsense.plans import repair
+from roadsense.plans import detection, repair
 from roadsense.sources import TableStore, read_agent_configs, read_stored_alerts, read_stored_signals
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,6 +71,41 @@ def test_failed_calls_are_recorded_and_tried_again(spark, tables, tmp_path):
     assert work.pending().count() == due
 
 
+def test_reprocessing_twice_changes_nothing_more(spark, sf001, tables, tmp_path):
+    _, alerts, agents = tables
+    found = detection.crash_signals(spark, sf001), detection.engine_signals(spark, sf001)
+    earlier = read_stored_signals(spark, sf001)
+    # Some signals stay: half of the crash signals found are stored already, with other values.
+    kept = found[0].where("hash(vehicle_id, signal_time) % 2 = 0").withColumn("speed_delta", F.lit(-99.0)).cache()
+    earlier = earlier[0].unionByName(kept), earlier[1]
+    store = TableStore(spark, str(tmp_path))
+    rows = repair.reprocess_signals(store, found, earlier, alerts, agents, enrich.offline_model).collect()
+    count = lambda parts: Counter((r.kind, r.vehicle_id, r.signal_time) for r in coverage.stored_signals(*parts).collect())
+    new, old = count(found), count(earlier)
+    answered = {(r.kind, r.vehicle_id, r.signal_time) for r in alerts.where("alert_json is not null").collect()}
+    change = lambda key: "ADDED" if not old[key] else "KEPT" if new[key] else "REMOVED"
+    assert sorted(map(tuple, rows)) == sorted((*k, old[k], new[k], change(k), k in answered) for k in new | old)
+    assert {r.change for r in rows} == {"ADDED", "KEPT", "REMOVED"}
+    called = Counter((r.kind, r.vehicle_id, r.signal_time) for r in store.read("alerts").collect())
+    assert called == Counter({k: n for k, n in new.items() if k not in answered})
+    for name, part in (("crash_signals", found[0]), ("engine_signals", found[1])):
+        assert sorted(map(str, store.read(name).select(part.columns).collect())) == sorted(map(str, part.collect()))
+    again = repair.reprocess_signals(store, found, earlier, alerts, agents, Refusing).collect()
+    assert len(again) == len(new) and all(r.change == "KEPT" and r.stored == r.found and r.alerted for r in again)
+
+
+def test_a_trial_pairs_every_signal_with_its_alerts(spark, tables, tmp_path):
+    signals, alerts, agents = tables
+    rows = repair.try_model(TableStore(spark, str(tmp_path / "a")), signals, alerts, agents, enrich.offline_model).collect()
+    key = lambda r: (r.kind, r.vehicle_id, r.signal_time)
+    copies, answers = Counter(map(key, signals.collect())), Counter(map(key, alerts.where("alert_json is not null").collect()))
+    assert Counter(map(key, rows)) == Counter({k: n * answers[k] for k, n in copies.items() if answers[k]})
+    assert {r.trial_severity for r in rows} <= {"LOW", "MEDIUM", "HIGH", "CRITICAL"} and len({r.stored_severity for r in rows}) > 3
+    failed = repair.try_model(TableStore(spark, str(tmp_path / "b")), signals, alerts, agents, Refusing).collect()
+    assert {(r.trial_severity, r.trial_json) for r in failed} == {("?", None)}
+    assert sorted((*key(r), r.stored_severity) for r in failed) == sorted((*key(r), r.stored_severity) for r in rows)
+
+
 def test_alerts_are_published_once_and_read_back(spark, sf001, tmp_path):
     import json
 
