@@ -8,6 +8,8 @@ some, so reading a turn back gives its exact text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL + r"\\([\]>])", "$1$2")
 
 
-def format_conversations(turns: DataFrame, new_tokens: int = NEW_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+def most_tokens(text: Column) -> Column:
+    """More tokens than byte-level BPE makes of ordinary text in any script.
+
+    Half a token for every character, half a one more for digits, signs and line feeds, and one for
+    every further byte of a letter: 1.5 for a Cyrillic letter, 2.5 for a Chinese one.
+    """
+    signs = F.regexp_count(text, F.lit(r"[^\p{L} ]"))
+    return F.ceil(F.octet_length(text) - F.length(text) / 2 + signs / 2)
+
+
+def format_conversations(
+    turns: DataFrame, new_tokens: int = NEW_TOKENS, history_tokens: int = HISTORY_TOKENS, count_tokens: Callable[[Column], Column] = most_tokens
+) -> DataFrame:
     """Cut each conversation into windows of whole turns.
 
-    turns: conv_id, turn, role and text; other columns are ignored. A turn counts a token for
-    every four bytes. Prefix sums of these cut the turns into spans of at most new_tokens; a turn
-    across such a cut is a span of its own, also where it alone is longer. Each span but the first
+    turns: conv_id, turn, role and text; other columns are ignored. count_tokens tells the tokens of
+    a turn as written. By prefix sums of these, the turns that begin within the same three quarters
+    of new_tokens are a span; where the last one makes it longer than new_tokens, that turn is a span
+    of its own, the only kind that may be longer. Each span but the first
     is preceded by the conversation's system turn (its first turn, if that is one), and by up to
     four earlier turns of at most history_tokens together. Turns are ordered by turn, role and
     text, nulls first; a null role or text is empty, and a null conv_id is a conversation.
@@ -48,15 +63,16 @@ def format_conversations(turns: DataFrame, new_tokens: int = NEW_TOKENS, history
     learnt = role == "assistant"
     head = F.concat(F.when(learnt, "<s>").otherwise("[INST]"), F.replace(F.replace(escape(role), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")), F.lit("\n"))
     shown = turns.select("conv_id", "turn", "role", "text", learnt.alias("learnt"), F.length(body).alias("chars"), F.concat(head, body, F.when(learnt, "</s>").otherwise("[/INST]")).alias("shown"))
-    shown = shown.withColumn("tokens", F.ceil(F.octet_length("shown") / 4)).withColumn("seq", F.row_number().over(order))
+    shown = shown.withColumn("tokens", F.greatest(count_tokens(F.col("shown")), F.lit(1))).withColumn("seq", F.row_number().over(order))
     shown = shown.withColumn("is_system", (F.col("seq") == 1) & F.coalesce(F.col("role") == "system", F.lit(False)))
     shown = shown.withColumn("system", F.first(F.when(F.col("is_system"), F.col("shown"))).over(order))
 
     end = F.sum(F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = shown.withColumn("end", end)
-    low = F.floor((F.col("end") - F.col("tokens")) / new_tokens)
-    span = 2 * low + (low != F.floor((F.col("end") - 1) / new_tokens)).cast("int")
-    placed = placed.withColumn("own_span", span)
+    begin = F.col("end") - F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))
+    placed = placed.withColumn("begin", begin).withColumn("stretch", F.floor(F.col("begin") / (new_tokens * 3 // 4)))
+    too_long = F.col("end") - F.min("begin").over(Window.partitionBy("conv_id", "stretch")) > new_tokens
+    placed = placed.withColumn("own_span", 2 * F.col("stretch") + too_long.cast("int"))
     placed = placed.withColumn("span", F.when(F.col("is_system"), F.coalesce(F.lead("own_span").over(order), F.lit(0))).otherwise(F.col("own_span")))
 
     earlier = [F.struct(F.lag("shown", k).over(order).alias("shown"), (F.col("end") - F.col("tokens") - F.lag("end", k).over(order) + F.lag("tokens", k).over(order)).alias("reach"), F.lag("is_system", k).over(order).alias("is_system")) for k in range(HISTORY_TURNS, 0, -1)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.session import new_run_dir
+from roadsense.session import cut_lineage, new_run_dir
 
 #: Payload bytes aimed at in one archive file; a file is read by one task.
 FILE_BYTES = 16 << 20
@@ -146,20 +146,24 @@ def captures(records: DataFrame) -> DataFrame:
     identifier one is taken.
     """
     record = F.struct("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload")
-    answers = records.where("record_type in ('response', 'revisit')").dropDuplicates(["record_id"])
-    joined = answers.select("record_id", F.col("target_uri").alias("url"), record.alias("response"))
-    for kind in ("request", "metadata"):
-        named = records.where(F.col("record_type") == kind).dropDuplicates(["concurrent_to"])
-        joined = joined.join(named.select(F.col("concurrent_to").alias("record_id"), record.alias(kind)), "record_id", "left")
-    return joined
+    answers = F.col("record_type").isin("response", "revisit")
+    named = records.withColumn("capture", F.when(answers, F.col("record_id")).when(F.col("record_type").isin("request", "metadata"), F.col("concurrent_to")))
+    kinds = {"response": answers, "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
+    joined = named.where("capture is not null").groupBy(F.col("capture").alias("record_id")).agg(
+        F.first(F.when(answers, F.struct("target_uri")), ignorenulls=True)["target_uri"].alias("url"),
+        *(F.first(F.when(of_kind, record), ignorenulls=True).alias(kind) for kind, of_kind in kinds.items()),
+    )
+    return joined.where("response is not null")
 
 
 def capture_table(records: DataFrame) -> DataFrame:
     """page_id, payload_bytes, payload_digest, record_type and refers_to (a page_id) of each capture.
 
-    The payload of a revisit is that of the response it names.
+    The payload of a revisit is that of the response it names. Archives are parsed once; of the
+    payloads, only those of metadata records, which hold the page_id, take part in the assembly.
     """
-    own = captures(records).select(
+    slim = records.withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
+    own = captures(slim).select(
         "record_id",
         F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
         F.col("response.record_type").alias("record_type"),
@@ -168,6 +172,7 @@ def capture_table(records: DataFrame) -> DataFrame:
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
     )
+    own = cut_lineage(own)  # read twice below
     original = own.where("record_type = 'response'").select(
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), F.struct("payload_bytes", "payload_digest").alias("original")
     )

@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import os
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from roadsense.llm import chat, components, top_k, warc
 
@@ -52,8 +54,59 @@ def test_conversations_read_back_exactly(spark):
     assert windows.where("conv_id = 1 and repeated > 0 and not startswith(formatted, '[INST]system')").count() == 0
 
 
+def test_windows_keep_their_budget_in_every_script(spark):
+    # Turns made up for the test.
+    said = ["Why does the engine run hot on long climbs, and what should I check first? ", "Сегодня мы проверяем, почему двигатель перегревается на подъёмах. ", "请你解释一下为什么发动机在长坡上会过热，应该怎么处理？"]
+    rng = random.Random(3)
+    rows = [(c, t, ["user", "assistant"][t % 2], text * rng.randint(1, 9)) for c, text in enumerate(said) for t in range(60)]
+    rows.append((0, 60, "user", said[0] * 300))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    exactly = F.udf(lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids), "bigint")
+    for count_tokens in (chat.most_tokens, exactly):
+        windows = chat.format_conversations(turns, count_tokens=count_tokens).collect()
+        sizes = {(w.conv_id, w.span): len(tokenizer.encode(w.formatted, add_special_tokens=False).ids) for w in windows}
+        longest = max(sizes, key=sizes.get)
+        # Only a turn that is longer by itself breaks the budget.
+        assert longest == max(key for key in sizes if key[0] == 0) and sizes.pop(longest) > 3_000
+        assert max(sizes.values()) <= chat.NEW_TOKENS + chat.HISTORY_TOKENS
+    assert sum(sizes.values()) / len(sizes) > chat.NEW_TOKENS / 2
+
+
+def test_a_capture_table_parses_archives_once(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "a")], "page_id bigint, url string, html string")
+    warc.write_archive(pages, str(tmp_path / "archive"))
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    records = warc.read_records(spark, str(tmp_path / "archive"))
+    records = records.mapInArrow(counted, records.schema)
+    assert warc.capture_table(records).count() == 2 and parsed.value == 6
+
+
+def test_records_without_partners(spark):
+    schema = "record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, payload_digest string, payload_bytes bigint, payload binary"
+    rows = [("response", "a", None, None, "u", "D", 1, b"x"), ("metadata", "m", "a", None, "u", "E", 10, b"page-id: 7"), ("metadata", "n", "gone", None, "u", "E", 10, b"page-id: 8"), ("warcinfo", "w", None, None, None, "F", 0, b""), ("revisit", "b", None, "gone", "v", "G", 0, b"")]
+    records = spark.createDataFrame(rows, schema)
+    assert sorted(map(tuple, warc.capture_table(records).collect()), key=str) == [(7, 1, "D", "response", None), (None, 0, "G", "revisit", None)]
+    assert warc.capture_table(records.limit(0)).count() == 0
+
+
+def test_top_k_of_no_rows_and_repeated_ones(spark):
+    schema = "vec_id bigint, vector array<bigint>, score string"
+    assert top_k.top_k(spark.createDataFrame([], schema), F.lit(True)).count() == 0
+    rows = [(1, [1, 2], "x"), (1, [3], "x"), (2, [5, 5, 5], "x"), (2, [5, 5, 5], "x"), (3, [], "x")]
+    found = top_k.top_k(spark.createDataFrame(rows, schema), F.col("vec_id") == 1, 3).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 15), (1, 2, 2, 15), (1, 3, 3, 0)]
+
+
 def test_top_k_equals_all_products(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "SHARD_ROWS", 150)
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 100)
+    monkeypatch.setattr(top_k, "SHARDS_NEXT", 2)
     monkeypatch.setattr(top_k, "QUERY_ROWS", 10)
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(600)]
