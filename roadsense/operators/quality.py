@@ -81,6 +81,11 @@ def implausible_times(telemetry: DataFrame, ahead: str = "60 seconds", behind: s
     ).where(F.col("issue").isNotNull())
 
 
+def plausible_rows(telemetry: DataFrame, ahead: str = "60 seconds", behind: str = "7 days") -> DataFrame:
+    """The rows that ``implausible_times`` leaves out."""
+    return telemetry.where(_time_issue(ahead, behind).isNull())
+
+
 def late_rows(telemetry: DataFrame, delay: str = "2 seconds", bucket: str = "1 second") -> DataFrame:
     """Rows a fleet-wide event-time watermark ``delay`` behind would drop, reading in arrival order.
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense import schemas
-from roadsense.config import CallSettings
-from roadsense.operators import coverage, enrich
+from roadsense.config import CRASH, ENGINE, CallSettings, CrashRules, EngineRules
+from roadsense.functions.time import duration_micros, time_bucket
+from roadsense.operators import coverage, enrich, quality
 from roadsense.operators.crash import detect_crashes
 from roadsense.operators.engine import detect_engine_instability
 from roadsense.plans.enrich import call_agent, reply_verdict
@@ -109,6 +110,50 @@ def signal_reprocess(spark: SparkSession, data_dir: str, model_factory=enrich.of
     return reprocess_signals(store, found, read_stored_signals(spark, data_dir), alerts, agents, model_factory, calls)
 
 
+def correct_late_signals(store: TableStore, telemetry: DataFrame, crash: CrashRules = CrashRules(), engine: EngineRules = EngineRules()) -> DataFrame:
+    """Correct the store's signals for readings that arrived behind the watermark, and return the corrections.
+
+    The stored signals are those that the detectors raised from all other readings of ``telemetry``
+    with a plausible device time. Late readings are few, and change signals only in their own
+    engine window and up to ``crash.max_gap`` after it. So the detectors run again on the readings
+    around such windows alone, and the tables' rows inside them are replaced. Returns a row for each
+    signal withdrawn or added; of an unstable window with late readings both, even if equal.
+    """
+    width = duration_micros(engine.window)
+    if duration_micros(crash.max_gap) > width:
+        raise ValueError("the engine window must be at least as long as the largest gap")
+    sound = quality.plausible_rows(telemetry)
+    late = cut_lineage(quality.late_rows(sound).select("vehicle_id", time_bucket("event_time", width).alias("window")).distinct())
+
+    def around(before: int, after: int) -> DataFrame:
+        return late.select("vehicle_id", F.explode(F.sequence(F.col("window") - before, F.col("window") + after)).alias("window")).distinct()
+
+    def inside(rows: DataFrame, time: str, windows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.withColumn("window", time_bucket(time, width)).join(windows, ["vehicle_id", "window"], how).drop("window")
+
+    near = inside(sound, "event_time", around(1, 1))
+    first, last = late.agg(F.min("window"), F.max("window")).first()
+    changes = []
+    for kind, name, time, schema, found, windows in (
+        (CRASH, "crash_signals", "signal_time", schemas.CRASH_SIGNAL_SCHEMA, detect_crashes(near, crash), around(0, 1)),
+        (ENGINE, "engine_signals", "window_start", schemas.ENGINE_SIGNAL_SCHEMA, detect_engine_instability(near, engine), late),
+    ):
+        stored = store.read(name, schema)
+        # Kept, since sums of the same readings may differ in their last digit when computed again.
+        new, old = cut_lineage(inside(found, time, windows).select(*schema.names)), inside(stored, time, windows)
+        withdrawn, added = (old.exceptAll(new), new.exceptAll(old)) if kind == CRASH else (old, new)
+        changes += [(kind, "WITHDRAWN", withdrawn), (kind, "ADDED", added)]
+        if first is not None:
+            span = TimeRange(time, first * width, (last + 2) * width)
+            store.replace(inside(stored.where(span.holds()), time, windows, "left_anti").unionByName(new), name, span)
+    rows = [change.withColumns({"kind": F.lit(kind), "change": F.lit(what)}) for kind, what, change in changes]
+    crashes, windows = rows[0].unionByName(rows[1]), rows[2].unionByName(rows[3])
+    both = crashes.unionByName(windows.withColumnRenamed("window_end", "signal_time").drop("window_start"), allowMissingColumns=True)
+    return both.select(
+        "kind", "vehicle_id", "signal_time", "change", "reason", "speed_kmph", "prev_speed", "speed_delta", "accel_mag", "avg_load", "stddev_load", "load_range"
+    )
+
+
 def try_model(store: TableStore, signals: DataFrame, alerts: DataFrame, agents: dict, candidate, calls: CallSettings = CallSettings()) -> DataFrame:
     """The severities of stored alerts next to those that a candidate model gives for the same signals.
 
