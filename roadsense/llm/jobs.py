@@ -73,9 +73,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that sees no label of a fifth of them (held_out)."""
     documents, held_out = _documents(spark, data_dir), _held_out(5, 0)
-    model = toxicity.learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = toxicity.score_documents(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadsense.llm.bitmaps import bitmap, set_in
 from roadsense.llm.shingles import mix
 from roadsense.session import cut_lineage
 
@@ -36,8 +37,6 @@ UNKNOWN_LANGUAGE = "und"
 #: Suffixes in one group, and the share of all suffixes from which a beginning is spread over all groups.
 GROUP_SUFFIXES = 100_000
 SPREAD_SHARE = 10_000
-#: Bits of a bitmap (16 MB).
-BITS = 1 << 27
 #: Bytes hashed, words cut into suffixes, leaves added up, and different words remembered at a time.
 BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS = 1 << 20, 1 << 20, 1 << 19, 500_000
 #: Parts over which a frequent word's count is spread where many phrases ask for it, and a language's phrases when they are ranked.
@@ -143,21 +142,6 @@ def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], [*batch.schema.names, "code"])
 
 
-def _bitmap(rows: DataFrame, column: str) -> np.ndarray:
-    """BITS bits, of which those are set that the column's values end in."""
-    bit = F.col(column).bitwiseAND(BITS - 1)
-    parts = rows.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << 15) - 1)).alias("bits"))
-    bits = np.zeros((max(1, BITS >> 15), 1 << 12), np.uint8)
-    for part, some in parts.collect():
-        bits[part] = np.frombuffer(some, np.uint8)
-    return bits.ravel()
-
-
-def _set_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    values = values & np.uint64(BITS - 1)
-    return (bits[values >> np.uint64(3)] >> (values & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 40-bit hash of two neighbours; it only decides what is worth counting."""
     return mix(first * np.uint64(_BASE) + second) >> np.uint64(24)
@@ -165,7 +149,7 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _neighbours(codes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words that follow a frequent one in its piece and are frequent too, and the hashes of both."""
-    frequent = _set_in(words, codes)
+    frequent = set_in(words, codes)
     places = 1 + np.flatnonzero(frequent[1:] & frequent[:-1] & ~first[1:])
     return places, _pairs(codes[places - 1], codes[places])
 
@@ -221,7 +205,7 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
 
     documents: text and lang. words: code and n of the words that occur so often.
     """
-    common = _bitmap(words, "code")
+    common = bitmap(words, "code")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, first in _chunks(batches):
@@ -230,7 +214,7 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
 
     pairs = documents.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
     pairs = cut_lineage(pairs)
-    together = _bitmap(pairs, "pair")
+    together = bitmap(pairs, "pair")
     suffixes = pairs.agg(F.sum("n")).first()[0] or 0
     # At most SPREAD_SHARE pairs can hold so large a share each.
     spread = np.array(sorted(r[0] for r in pairs.where(F.col("n") > suffixes / SPREAD_SHARE).select("pair").collect()), np.uint64)
@@ -240,7 +224,7 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
         for codes, first in _chunks(batches):
             places, met = _neighbours(codes, first, common)
             goes_on = np.zeros(len(codes), bool)
-            goes_on[places[_set_in(together, met)]] = True
+            goes_on[places[set_in(together, met)]] = True
             leaves, counts = _leaves(codes, goes_on)
             beginning = _pairs(leaves[0], leaves[1])
             group = np.where(np.isin(beginning, spread), mix(leaves.sum(0)), beginning) % groups

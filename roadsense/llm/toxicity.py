@@ -5,8 +5,8 @@ line), marks inside it (``i.d.i.o.t``), repetition (``idiiiot``) or by running i
 (``youid1ot``). A text is taken as the output of a noisy channel: every sign may stand for itself,
 for the letters it resembles, for a repeated letter or for nothing, and words may end anywhere. A
 Viterbi search picks the likeliest words of this lattice under a character model of the whole corpus
-and and the corpus's frequent words. A lexicon of words and word beginnings learnt from labels scores
-what was restored.
+and the corpus's frequent words. A lexicon of words and word beginnings learnt from all labels
+scores what was restored.
 
 Only entries of the lexicon change a score. An automaton over the text's letter classes finds every
 place where some path of the lattice spells such an entry, whatever stands between its letters, and
@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import category
 
 import ahocorasick
 import numpy as np
@@ -26,11 +28,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsense.llm.bitmaps import bitmap, may_hold
 from roadsense.llm.shingles import text_slices
 from roadsense.session import cut_lineage
 
-#: Labelled documents that are learnt from, about; they are drawn by a hash of doc_id.
-SAMPLE_DOCUMENTS = 8_000
 #: Entries kept in the lexicon, strongest first.
 LEXICON_ENTRIES = 20_000
 #: Lengths of the word beginnings that the lexicon may hold.
@@ -43,6 +44,10 @@ LEAST_SURPRISE = 12.0
 #: Frequent words that help to place word breaks.
 KNOWN_WORDS = 20_000
 KEPT_READINGS = 300_000
+#: Different words and entries that a task remembers at a time.
+KEPT_ENTRIES = 500_000
+#: Evidence above this counts as this much; for the regression it is rounded to so many decimals.
+MOST_EVIDENCE, EVIDENCE_DECIMALS = 100.0, 2
 #: Bytes that are read along on either side of a place, up to white space, and as many of its own run.
 CONTEXT = 24
 #: Letters that a sign may stand for.
@@ -253,102 +258,224 @@ class Reader:
         return total
 
     def _odds(self, word: str) -> float:
-        return max(self._model.lexicon.get(entry, 0.0) for entry in (word, *(f"^{word[:n]}" for n in BEGINNINGS if n < len(word))))
-
-    def score(self, text: str) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self._model.slope * min(self.evidence(text), 100.0) + self._model.shift))))
+        return max(self._model.lexicon.get(entry, 0.0) for entry in _entries(word))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    The character model counts every text. Labels are learnt from a sample of about
-    SAMPLE_DOCUMENTS rows, equal texts once; without toxic ones among them the lexicon is empty and
-    scores are low.
+    The character model counts every text, the lexicon and the regression every labelled one, equal
+    texts once. Without toxic ones among them the lexicon is empty and scores are low.
     """
+    known = _known_texts(documents, labels)
+    labelled = _labelled(documents, known)
+    model = _learn_lexicon(documents, labelled, known)
+    if model.lexicon:
+        _calibrate(model, _readings(model, labelled), known)
+    return model
+
+
+def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and score of every document, by what ``learn_toxicity`` learns; each text is searched only once."""
+    known = _known_texts(documents, labels)
+    model = _learn_lexicon(documents, _labelled(documents, known), known)
+    readings = cut_lineage(_readings(model, documents))
+    if model.lexicon:
+        _calibrate(model, readings, known)
+    return readings.select("doc_id", _chance(model, F.col("evidence")).alias("score"))
+
+
+def _known_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """id (a hash) and toxic of every different text with a label; one toxic label is enough."""
+    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("id"))
+    known = texts.join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    return cut_lineage(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
+
+
+def _labelled(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """The documents with known texts and perhaps a few others, found without moving any text."""
+    return documents.where("text is not null").select("doc_id", "text").where(may_hold(bitmap(known, "id"), F.xxhash64("text")))
+
+
+def _learn_lexicon(documents: DataFrame, labelled: DataFrame, known: DataFrame) -> ToxicityModel:
+    """The character model, the frequent words and the lexicon."""
     model = ToxicityModel(letter_model(documents))
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
-    share = SAMPLE_DOCUMENTS / max(1, known.count())
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * SAMPLE_DOCUMENTS)
-    # The sample is bounded by its parameter, whatever the tables hold.
-    sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = cut_lineage(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    toxic = sample.where("toxic = 1").count()
-    clean = sample.count() - toxic
+    words = labelled.select(F.xxhash64("text").alias("id"), "text").mapInArrow(_standing_words, "id bigint, words string")
+    texts = cut_lineage(words.join(known, "id").distinct())
+    sizes = dict(texts.groupBy("toxic").count().collect())
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
         return model
-    # Words that stand by themselves, with or without marks around them.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)\p{P}*(\p{L}+)\p{P}*(?!\S)"), F.lit(1)))
-    words = sample.select(F.xxhash64("text").alias("id"), "toxic", F.explode(words).alias("word"))
-    frequent = words.groupBy("word").count().where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()
-    shares = math.log(max(1, sum(r["count"] for r in frequent)))
-    model.words = {r["word"]: math.log(r["count"]) - shares for r in frequent}
-
-    begins = [F.when(F.length("word") > n, F.concat(F.lit("^"), F.left("word", F.lit(n)))) for n in BEGINNINGS]
-    entries = words.where(F.length("word") > 2).select("*", F.explode(F.array_compact(F.array("word", *begins))).alias("entry"))
-    counts = entries.groupBy("entry").agg(F.count_distinct("id").alias("n"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("id"))).alias("bad"))
+    counts = texts.select("toxic", "words").mapInArrow(_count_entries, "entry string, n bigint, bad bigint")
+    counts = cut_lineage(counts.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where(F.col("n") >= LEAST_TEXTS))
+    frequent = counts.where(~F.col("entry").startswith("^")).orderBy(F.desc("n"), "entry").limit(KNOWN_WORDS).collect()
+    shares = math.log(max(1, sum(r["n"] for r in frequent)))
+    model.words = {r["entry"]: math.log(r["n"]) - shares for r in frequent}
+
     ratio = (F.col("bad") / toxic) / ((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
     surprise = F.col("bad") * F.log(F.col("bad") / F.col("n") * ((toxic + clean) / toxic))
-    telling = counts.where((F.col("bad") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO) & (surprise >= LEAST_SURPRISE))
-    telling = cut_lineage(telling.select("entry", F.log(ratio).alias("odds")).orderBy(F.desc("odds"), "entry").limit(LEXICON_ENTRIES))
-    found = entries.where("toxic = 1").join(F.broadcast(telling), "entry").select("entry", "id", "word")
-    model.lexicon = _needed(dict(telling.collect()), [tuple(r) for r in found.collect()])
+    telling = counts.where((F.length("entry") > 2) & (F.col("bad") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO) & (surprise >= LEAST_SURPRISE))
+    telling = telling.select("entry", "bad", F.log(ratio).alias("odds")).orderBy(F.desc("odds"), "entry").limit(LEXICON_ENTRIES).collect()
+    # Entries of more texts come first, then shorter ones.
+    telling.sort(key=lambda r: (-r["bad"], len(r["entry"]), r["entry"]))
+    needed = needed_entries(texts.where("toxic = 1").select("words"), [r["entry"] for r in telling])
+    model.lexicon = {r["entry"]: r["odds"] for r in telling if r["entry"] in needed}
     for entry in model.lexicon:
         if not entry.startswith("^"):
             model.words.setdefault(entry, math.log(LEAST_TEXTS) - shares)
-    evidence = sample.select(evidence_of(model, F.col("text")).alias("evidence"), "toxic").collect()
-    _calibrate(model, np.array([min(r["evidence"], 100.0) for r in evidence]), np.array([r["toxic"] for r in evidence]))
     return model
 
 
-def _needed(lexicon: dict[str, float], found: list[tuple[str, int, str]]) -> dict[str, float]:
-    """The entries that toxic texts need for two telling words each, from (entry, text, word).
+def _standing_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put in place of each text its different words that stand by themselves, with or without marks around them."""
+    known: dict[bytes, str] = {}
+    seen: set[int] = set()
+    for batch in batches:
+        found = {}
+        for text_id, text in zip(batch["id"].to_pylist(), batch["text"]):
+            if text_id in seen:
+                continue
+            seen.add(text_id)
+            words = {}
+            for token in dict.fromkeys(text.as_py().lower().encode().split()):
+                word = known.get(token)
+                if word is None:
+                    word = _without_marks(token.decode())
+                    if len(token) < 100:
+                        known[token] = word
+                words[word] = None
+            words.pop("", None)
+            found[text_id] = " ".join(words)
+            for kept in (known, seen):
+                if len(kept) > KEPT_ENTRIES:
+                    kept.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["id", "words"])
+
+
+def _without_marks(token: str) -> str:
+    """The letters between the marks around a word; empty if anything else is there."""
+    first, last = 0, len(token)
+    while first < last and category(token[first])[0] == "P":
+        first += 1
+    while first < last and category(token[last - 1])[0] == "P":
+        last -= 1
+    return token[first:last] if token[first:last].isalpha() else ""
+
+
+def _entries(word: str) -> tuple[str, ...]:
+    """What the lexicon may hold of a word: itself and its beginnings."""
+    return word, *(f"^{word[:n]}" for n in BEGINNINGS if n < len(word))
+
+
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and in how many toxic ones, each word and each beginning stands."""
+    entries: dict[str, tuple[str, ...]] = {}
+    counts = Counter(), Counter()
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        names = list(counts[0] | counts[1])
+        clean, bad = (np.array([count[name] for name in names], np.int64) for count in counts)
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(clean + bad), pa.array(bad)], ["entry", "n", "bad"])
+        for kept in (*counts, entries):
+            kept.clear()
+
+    for batch in batches:
+        for toxic, words in zip(batch["toxic"].to_pylist(), batch["words"].to_pylist()):
+            words = words.split()
+            for word in words:
+                if word not in entries:
+                    entries[word] = _entries(word)
+            counts[toxic].update(set().union(*[entries[word] for word in words]))
+            if max(map(len, (*counts, entries))) > KEPT_ENTRIES:
+                yield from rows()
+    yield from rows()
+
+
+def needed_entries(toxic: DataFrame, entries: list[str]) -> set[str]:
+    """The entries that toxic texts need for two telling words each, from the words of each text.
 
     Words that merely stand in the same texts as insults, or in many near copies of one toxic text,
-    add nothing to them and go. Entries of more texts come first, then shorter ones.
+    add nothing to them and go. An entry is needed by a text if fewer than two of its words are told
+    by needed entries before it, and stays if LEAST_TEXTS texts need it. All entries are judged at
+    once by those that stayed the last time, until nothing changes; each time at least one more entry
+    from the first on is settled.
     """
-    places: dict[str, list[tuple[int, str]]] = {}
-    for entry, text, word in found:
-        places.setdefault(entry, []).append((text, word))
-    told: dict[int, set[str]] = {text: set() for _, text, _ in found}
-    kept = {}
-    for entry in sorted(places, key=lambda e: (-len({text for text, _ in places[e]}), len(e), e)):
-        new = {text for text, word in places[entry] if len(told[text]) < 2 and word not in told[text]}
-        if len(new) >= LEAST_TEXTS:
-            kept[entry] = lexicon[entry]
-            for text, word in places[entry]:
-                told[text].add(word)
-    return kept
-
-
-def _calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> None:
-    """Logistic regression on the evidence alone, slightly held back, by Newton's method."""
+    places = {entry: place for place, entry in enumerate(entries)}
+
+    def telling_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for words in batch["words"].to_pylist():
+                told = [sorted(places[e] for e in _entries(word) if e in places) for word in words.split()]
+                found.append(sorted(filter(None, told)))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.list_(pa.int32())))], ["told"])
+
+    texts = toxic.select("words").mapInArrow(telling_words, "told array<array<int>>").where(F.size("told") > 0)
+    texts = cut_lineage(texts.groupBy("told").agg(F.count(F.lit(1)).alias("n")))
+    stay = np.ones(len(entries), bool)
+    while True:
+        needs = np.zeros(len(entries), np.int64)
+        for place, n in texts.mapInArrow(_needs(stay), "place int, n bigint").groupBy("place").agg(F.sum("n")).collect():
+            needs[place] = n
+        before, stay = stay, needs >= LEAST_TEXTS
+        if (stay == before).all():
+            return {entry for entry, place in places.items() if stay[place]}
+
+
+def _needs(stay: np.ndarray):
+    """Count the texts that need each entry, if those in ``stay`` tell their words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needs: Counter = Counter()
+        for batch in batches:
+            for words, n in zip(batch["told"].to_pylist(), batch["n"].to_pylist()):
+                told_by = [next((place for place in word if stay[place]), len(stay)) for word in words]
+                second = sorted([*told_by, len(stay)])[1]
+                for place in {place for word, first in zip(words, told_by) for place in word if place <= min(first, second)}:
+                    needs[place] += n
+        yield pa.RecordBatch.from_arrays([pa.array(list(needs), pa.int32()), pa.array(list(needs.values()), pa.int64())], ["place", "n"])
+
+    return count
+
+
+def _readings(model: ToxicityModel, documents: DataFrame) -> DataFrame:
+    """doc_id, a hash of the text (null without one) and its evidence."""
+    text_id = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return documents.select("doc_id", text_id.alias("id"), evidence_of(model, F.col("text")).alias("evidence"))
+
+
+def _calibrate(model: ToxicityModel, readings: DataFrame, known: DataFrame) -> None:
+    """Logistic regression on the evidence of all labelled texts alone, slightly held back, by Newton's method."""
+    texts = readings.groupBy("id").agg(F.max("evidence").alias("evidence")).join(known, "id")
+    rounded = F.round(F.least("evidence", F.lit(MOST_EVIDENCE)), EVIDENCE_DECIMALS)
+    evidence, toxic, counts = np.array(texts.groupBy(rounded, "toxic").count().collect(), float).T
     features = np.stack([evidence, np.ones(len(evidence))], axis=1)
     weights = np.array([0.5, -2.0])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (toxic - chance) - 0.1 * weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(2)
+        slope = features.T @ (counts * (toxic - chance)) - 0.1 * weights
+        curve = (features * (counts * chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(2)
         weights = np.clip(weights + np.clip(np.linalg.solve(curve, slope), -1, 1), [0.05, -20], [20, 0])
     model.slope, model.shift = map(float, weights)
 
 
-def evidence_of(model: ToxicityModel, text: Column) -> Column:
-    return _of_texts(model, text, Reader.evidence)
+def _chance(model: ToxicityModel, evidence: Column) -> Column:
+    return 1 / (1 + F.exp(-(model.slope * F.least(evidence, F.lit(MOST_EVIDENCE)) + model.shift)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """The chance from 0 to 1 that a whole text is labelled toxic; null counts as empty."""
-    return _of_texts(model, text, Reader.score)
+    return _chance(model, evidence_of(model, text))
 
 
-def _of_texts(model: ToxicityModel, text: Column, value) -> Column:
+def evidence_of(model: ToxicityModel, text: Column) -> Column:
+    """What the lexicon says of a whole text, added up; null counts as empty."""
     readers: list[Reader] = []
 
     @F.arrow_udf("double")
     def values(texts: pa.Array) -> pa.Array:
         if not readers:
             readers.append(Reader(model))
-        return pa.array([value(readers[0], t.as_py() or "") for t in texts], pa.float64())
+        return pa.array([readers[0].evidence(t.as_py() or "") for t in texts], pa.float64())
 
     return values(text)

@@ -156,6 +156,36 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert counts[1, 1] > counts.get((1, 0), 0)
 
 
+def test_toxicity_counts_every_labelled_text(spark):
+    """Ten insults of four texts each among 30,000; all words are made up for the test."""
+    insults = [f"{a}{b}" for a in ("zorb", "quim", "flark", "drosk", "wumb") for b in ("ulak", "ineth")]
+    rows = [(k, f"what a {insults[k % 10]} said number {k}", 1) for k in range(40)]
+    clean = spark.range(40, 30_000).select("id", F.concat(F.lit("what a day said number "), "id"), F.lit(0))
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").union(clean).repartition(8)
+    documents, labels = texts.select("doc_id", "text"), texts.select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(documents.union(documents), labels)
+    reader = toxicity.Reader(model)
+    assert all(reader.evidence(f"what a {insult}") > 0 for insult in insults)
+    scores = toxicity.score_documents(documents, labels).join(labels, "doc_id").groupBy("toxic").agg(F.min("score"), F.max("score"), F.count("*")).collect()
+    (_, _, highest, n_clean), (_, lowest, _, n_toxic) = sorted(scores)
+    assert highest < 0.5 < lowest and (n_clean, n_toxic) == (29_960, 40)
+
+
+def test_needed_entries_equal_a_choice_one_by_one(spark):
+    rng = random.Random(3)
+    entries = [f"w{chr(97 + k)}" for k in range(20)] + ["^long", "^longe"]
+    words = entries[:20] + ["longer", "longest", "other"]
+    texts = [rng.sample(words, rng.randint(0, 5)) for _ in range(60)]
+    told, needed = [set() for _ in texts], set()
+    for entry in entries:
+        held = [{w for w in text if w == entry or entry[0] == "^" and w.startswith(entry[1:]) and len(w) >= len(entry)} for text in texts]
+        if sum(len(t) < 2 and bool(h - t) for t, h in zip(told, held)) >= toxicity.LEAST_TEXTS:
+            needed.add(entry)
+            told = [t | h for t, h in zip(told, held)]
+    assert 0 < len(needed) < len(entries)
+    assert toxicity.needed_entries(spark.createDataFrame([(" ".join(t),) for t in texts], "words string"), entries) == needed
+
+
 def insult_reader():
     """A reader that knows a few words; the insults are made up of plain English ones."""
     letters = np.full((27, 27, 27), -3.0)
