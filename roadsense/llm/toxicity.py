@@ -46,7 +46,7 @@ KNOWN_WORDS = 20_000
 KEPT_READINGS = 300_000
 #: Different words and entries that a task remembers at a time.
 KEPT_ENTRIES = 500_000
-#: Evidence above this counts as this much; for the regression it is rounded to so many decimals.
+#: Evidence above this counts as this much; for the regression, texts count together whose evidence agrees to so many decimals.
 MOST_EVIDENCE, EVIDENCE_DECIMALS = 100.0, 2
 #: Bytes that are read along on either side of a place, up to white space, and as many of its own run.
 CONTEXT = 24
@@ -447,8 +447,10 @@ def _readings(model: ToxicityModel, documents: DataFrame) -> DataFrame:
 def _calibrate(model: ToxicityModel, readings: DataFrame, known: DataFrame) -> None:
     """Logistic regression on the evidence of all labelled texts alone, slightly held back, by Newton's method."""
     texts = readings.groupBy("id").agg(F.max("evidence").alias("evidence")).join(known, "id")
-    rounded = F.round(F.least("evidence", F.lit(MOST_EVIDENCE)), EVIDENCE_DECIMALS)
-    evidence, toxic, counts = np.array(texts.groupBy(rounded, "toxic").count().collect(), float).T
+    texts = texts.withColumn("evidence", F.least("evidence", F.lit(MOST_EVIDENCE)))
+    # Texts of nearly equal evidence count together, with their mean, so that few rows come back however many texts there are.
+    alike = texts.groupBy(F.round("evidence", EVIDENCE_DECIMALS), "toxic").agg(F.avg("evidence").alias("evidence"), F.count(F.lit(1)).alias("n"))
+    evidence, toxic, counts = np.array(alike.select("evidence", "toxic", "n").collect(), float).T
     features = np.stack([evidence, np.ones(len(evidence))], axis=1)
     weights = np.array([0.5, -2.0])
     for _ in range(30):
