@@ -37,8 +37,8 @@ UNKNOWN_LANGUAGE = "und"
 #: Suffixes in one group, and the share of all suffixes from which a beginning is spread over all groups.
 GROUP_SUFFIXES = 100_000
 SPREAD_SHARE = 10_000
-#: Bytes hashed, words cut into suffixes, leaves added up, and different words remembered at a time.
-BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS = 1 << 20, 1 << 20, 1 << 19, 500_000
+#: Bytes hashed, words cut into suffixes, leaves added up, and different words and leaves remembered at a time.
+BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS, KEPT_LEAVES = 1 << 20, 1 << 20, 1 << 19, 500_000, 1_000_000
 #: Parts over which a frequent word's count is spread where many phrases ask for it, and a language's phrases when they are ranked.
 SALTS = 32
 
@@ -154,8 +154,8 @@ def _neighbours(codes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tupl
     return places, _pairs(codes[places - 1], codes[places])
 
 
-def _leaves(codes: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different suffixes of two words or more, filled up with 0, and how often each occurs."""
+def _leaves(codes: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different suffixes of two words or more: their hashes in order, their words filled up with 0, and how often each occurs."""
     starts = np.flatnonzero(np.append(goes_on[1:], False))
     leaves = np.zeros((LONGEST, len(starts)), np.uint64)
     leaves[0] = names = codes[starts]
@@ -165,8 +165,23 @@ def _leaves(codes: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndar
         within = within & (starts + k < len(codes)) & goes_on[at]
         leaves[k] = np.where(within, codes[at], 0)
         names = mix(names * np.uint64(_BASE) + leaves[k])
-    _, chosen, counts = np.unique(names, return_index=True, return_counts=True)
-    return leaves[:, chosen], counts
+    names, chosen, counts = np.unique(names, return_index=True, return_counts=True)
+    return names, leaves[:, chosen], counts
+
+
+def _different_leaves(chunks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Leaves and counts, those that several chunks share added up; about KEPT_LEAVES are held for that."""
+    names, leaves, counts = np.zeros(0, np.uint64), np.zeros((LONGEST, 0), np.uint64), np.zeros(0, np.int64)
+    for more_names, more_leaves, more_counts in chunks:
+        names, counts = np.append(names, more_names), np.append(counts, more_counts)
+        order = np.argsort(names, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(names[order]) != 0)[: len(order)])
+        chosen = order[starts]
+        names, leaves, counts = names[chosen], np.append(leaves, more_leaves, axis=1)[:, chosen], np.add.reduceat(counts[order], starts)
+        if len(names) >= KEPT_LEAVES:
+            yield leaves, counts
+            names, leaves, counts = names[:0], leaves[:, :0], counts[:0]
+    yield leaves, counts
 
 
 def _read_subtrees(batches: Iterator[pa.RecordBatch], spread: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -220,12 +235,14 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
     spread = np.array(sorted(r[0] for r in pairs.where(F.col("n") > suffixes / SPREAD_SHARE).select("pair").collect()), np.uint64)
     groups = np.uint64(1 + suffixes // GROUP_SUFFIXES)
 
+    def suffixes_of(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places, met = _neighbours(codes, first, common)
+        goes_on = np.zeros(len(codes), bool)
+        goes_on[places[set_in(together, met)]] = True
+        return _leaves(codes, goes_on)
+
     def cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, first in _chunks(batches):
-            places, met = _neighbours(codes, first, common)
-            goes_on = np.zeros(len(codes), bool)
-            goes_on[places[set_in(together, met)]] = True
-            leaves, counts = _leaves(codes, goes_on)
+        for leaves, counts in _different_leaves(suffixes_of(*chunk) for chunk in _chunks(batches)):
             beginning = _pairs(leaves[0], leaves[1])
             group = np.where(np.isin(beginning, spread), mix(leaves.sum(0)), beginning) % groups
             columns = [group.astype(np.int32), *leaves.view(np.int64), counts]

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -61,3 +62,14 @@ def test_collocations_equal_counting_all_phrases(spark, changed_settings):
     assert found == want
     assert len({r[0] for r in want}) >= 3 and any(r[3] > 1000 for r in want)
     assert phrases.collocations(documents.where("false")).count() == 0
+
+
+def test_suffixes_that_chunks_share_are_passed_on_once(monkeypatch):
+    def chunk(*codes):
+        return phrases._leaves(np.array(codes, np.uint64), np.arange(len(codes)) % 3 > 0)
+
+    first, second, nothing = chunk(1, 2, 3, 1, 2, 3), chunk(1, 2, 3, 7, 8, 9), chunk(5)
+    ((leaves, counts),) = phrases._different_leaves(iter([nothing, first, second]))
+    assert {tuple(map(int, words)): int(n) for words, n in zip(leaves.T, counts)} == {(1, 2, 3, 0, 0): 3, (2, 3, 0, 0, 0): 3, (7, 8, 9, 0, 0): 1, (8, 9, 0, 0, 0): 1}
+    monkeypatch.setattr(phrases, "KEPT_LEAVES", 2)
+    assert [int(counts.sum()) for _, counts in phrases._different_leaves(iter([first, second, nothing]))] == [4, 4, 0]
