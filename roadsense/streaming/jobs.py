@@ -107,9 +107,11 @@ def start_telemetry_ingest(
     ``publish`` also gets each micro-batch's accepted events as ``key``/``value`` records, to send
     them to a topic (see ``sources.kafka.topic_publisher``); a replayed batch may send some again.
     """
+    # Checking a body costs far more than moving it, and a micro-batch may come in a single file.
+    tasks = 2 * payloads.sparkSession.sparkContext.defaultParallelism
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = ingest.check_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = ingest.check_payloads(batch.repartition(tasks)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = ingest.conform_accepted(checked).withColumn("record_key", ingest.record_key(F.col("vehicle_id")))
             if publish:

@@ -255,6 +255,18 @@ def test_ingest_stream_stores_and_publishes_accepted_events(spark):
     assert sent.key == "V1" and '"speed_kmph":10.0' in sent.value
 
 
+def test_ingest_stream_spreads_a_single_file_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # Made-up request bodies.
+    bodies = [(k, T0, None, f'{{"vehicle_id": "V{k}", "speed_kmph": 10, "engine_load_pct": 5}}') for k in range(64)]
+    spark.createDataFrame(bodies, schemas.INGEST_PAYLOAD_SCHEMA).coalesce(1).write.parquet(f"{root}/src/a")
+    stream = spark.readStream.schema(schemas.INGEST_PAYLOAD_SCHEMA).parquet(f"{root}/src/*/*.parquet")
+    jobs.start_telemetry_ingest(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    events = jobs.read_batches(spark, f"{root}/out/telemetry")
+    assert sorted(r.payload_id for r in events.collect()) == list(range(64))
+    assert len(events.inputFiles()) > 1
+
+
 drives = st.lists(
     st.tuples(
         st.sampled_from(["VEH-1", "VEH-2"]),
