@@ -1,14 +1,16 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Phrases of up to five words are counted in suffix subtrees. Every word starts a suffix, cut off after
-five words and where its piece of text ends. Suffixes are grouped by their first two words, so that each
+Pairs of frequent words are counted first, each together with one of 64 parts that the word after it
+falls into. Longer phrases are counted in suffix subtrees. Every word starts a suffix, cut off after five
+words and where its piece of text ends. Suffixes are grouped by their first three words, so that each
 group's subtree fits a budget and is built on its own; a phrase occurs as often as the leaves below it
-say in total. A beginning that holds more than a ten-thousandth of all suffixes is spread over all
-groups, and its counts are added up afterwards.
+say in total. A beginning that holds more than a ten-thousandth of all words is spread over all groups,
+and its counts are added up afterwards.
 
-Only phrases of frequent words and frequent neighbours can be frequent, so suffixes also end before
-the first rare word or rare pair. Which ones are frequent is told to all tasks in bitmaps of fixed
-size; a rare one that shares a frequent one's bit is merely counted in vain.
+A phrase of three words is at most as frequent as its first two are with the part of the third, so
+suffixes also end where that is rare. What is frequent is told to all tasks in a bitmap of fixed size; a
+rare one that shares a frequent one's bit is merely counted in vain. Every task also holds the frequent
+words, eight bytes each, and counts with their places in that list.
 
 Inside the counts a word is a 64-bit hash of itself and its language. Two frequent words with one
 hash would be taken for each other; among a hundred million words that has a chance of 1 in 3,000.
@@ -23,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.llm.bitmaps import bitmap, set_in
@@ -34,9 +36,11 @@ LONGEST = 5
 LEAST_COUNT = 100
 KEPT_PHRASES = 2_000
 UNKNOWN_LANGUAGE = "und"
-#: Suffixes in one group, and the share of all suffixes from which a beginning is spread over all groups.
+#: Suffixes in one group, and the share of all words from which a beginning is spread over all groups.
 GROUP_SUFFIXES = 100_000
 SPREAD_SHARE = 10_000
+#: Parts into which the words after a pair fall, one bit of a number each.
+NEXT_PARTS = 64
 #: Bytes hashed, words cut into suffixes, leaves added up, and different words and leaves remembered at a time.
 BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS, KEPT_LEAVES = 1 << 20, 1 << 20, 1 << 19, 500_000, 1_000_000
 #: Parts over which a frequent word's count is spread where many phrases ask for it, and a language's phrases when they are ranked.
@@ -142,27 +146,43 @@ def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], [*batch.schema.names, "code"])
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 40-bit hash of two neighbours; it only decides what is worth counting."""
-    return mix(first * np.uint64(_BASE) + second) >> np.uint64(24)
+def _numbers(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The place of each word in words, codes in order after a 0; it is 0 for a word that is not there."""
+    places = np.searchsorted(words, codes, "right") - 1
+    return np.where(words[places] == codes, places, 0).astype(np.uint64)
 
 
-def _neighbours(codes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words that follow a frequent one in its piece and are frequent too, and the hashes of both."""
-    frequent = set_in(words, codes)
-    places = 1 + np.flatnonzero(frequent[1:] & frequent[:-1] & ~first[1:])
-    return places, _pairs(codes[places - 1], codes[places])
+def _neighbours(numbers: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of frequent words that follow another in their piece, both as one number, and the part that the word after them falls into."""
+    after = np.append(np.where(first[1:], 0, numbers[1:]), np.uint64(0))
+    places = 1 + np.flatnonzero((numbers[:-1] > 0) & (after[:-1] > 0))
+    return places, numbers[places - 1] * np.uint64(len(words)) + numbers[places], after[places] % np.uint64(NEXT_PARTS)
 
 
-def _leaves(codes: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different suffixes of two words or more: their hashes in order, their words filled up with 0, and how often each occurs."""
-    starts = np.flatnonzero(np.append(goes_on[1:], False))
+def _triples(pairs: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """A hash of two words and the part of the third; it only decides what is worth counting."""
+    return mix(pairs * np.uint64(NEXT_PARTS) + parts)
+
+
+def _beginnings(leaves: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first two words of each leaf as one number, and the hash of both and the part of the third."""
+    pairs = leaves[0] * np.uint64(len(words)) + leaves[1]
+    return pairs, _triples(pairs, leaves[2] % np.uint64(NEXT_PARTS))
+
+
+def _leaves(codes: np.ndarray, goes_on: np.ndarray, least: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different suffixes of least words or more: their hashes in order, their words filled up with 0, and how often each occurs.
+
+    goes_on tells of each word whether a suffix may go on with it as its least-th word or a later one.
+    """
+    starts = np.flatnonzero(goes_on[least - 1 :])
     leaves = np.zeros((LONGEST, len(starts)), np.uint64)
     leaves[0] = names = codes[starts]
     within = np.ones(len(starts), bool)
     for k in range(1, LONGEST):
         at = np.minimum(starts + k, len(codes) - 1)
-        within = within & (starts + k < len(codes)) & goes_on[at]
+        if k >= least - 1:
+            within = within & (starts + k < len(codes)) & goes_on[at]
         leaves[k] = np.where(within, codes[at], 0)
         names = mix(names * np.uint64(_BASE) + leaves[k])
     names, chosen, counts = np.unique(names, return_index=True, return_counts=True)
@@ -184,26 +204,26 @@ def _different_leaves(chunks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     yield leaves, counts
 
 
-def _read_subtrees(batches: Iterator[pa.RecordBatch], spread: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases and their counts from leaves in order; a phrase that may go on elsewhere comes with a partial count."""
+def _read_subtrees(batches: Iterator[pa.RecordBatch], spread: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Phrases of three words or more and their counts from leaves in order; a phrase that may go on elsewhere comes with a partial count."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(np.stack([batch[name].to_numpy() for name in (*_WORDS, "n")]))
         size += batch.num_rows
         if size >= CHUNK_LEAVES:
-            yield from _phrases(np.concatenate(waiting, axis=1), spread)
+            yield from _phrases(np.concatenate(waiting, axis=1), spread, codes)
             waiting, size = [], 0
     if waiting:
-        yield from _phrases(np.concatenate(waiting, axis=1), spread)
+        yield from _phrases(np.concatenate(waiting, axis=1), spread, codes)
 
 
-def _phrases(leaves: np.ndarray, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _phrases(leaves: np.ndarray, spread: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
     words, counts = leaves[:LONGEST], leaves[LONGEST]
     if not len(counts):
         return
-    partial = np.isin(_pairs(words[0].view(np.uint64), words[1].view(np.uint64)), spread)
-    fresh = np.append(True, words[0, 1:] != words[0, :-1])
-    for k in range(1, LONGEST):
+    partial = np.isin(_beginnings(words.view(np.uint64), codes)[1], spread)
+    fresh = np.append(True, (words[:2, 1:] != words[:2, :-1]).any(axis=0))
+    for k in range(2, LONGEST):
         fresh = fresh | np.append(True, words[k, 1:] != words[k, :-1])
         starts = np.flatnonzero(fresh)
         totals = np.add.reduceat(counts, starts)
@@ -211,7 +231,7 @@ def _phrases(leaves: np.ndarray, spread: np.ndarray) -> Iterator[pa.RecordBatch]
         unsure[[0, -1]] = True
         told = starts[(words[k, starts] != 0) & (unsure | (totals >= LEAST_COUNT))]
         totals = totals[np.searchsorted(starts, told)]
-        phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(told) + 1, dtype=np.int32) * (k + 1)), pa.array(words[: k + 1, told].T.ravel()))
+        phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(told) + 1, dtype=np.int32) * (k + 1)), pa.array(codes[words[: k + 1, told].T.ravel()].view(np.int64)))
         yield pa.RecordBatch.from_arrays([phrases, pa.array(totals)], ["words", "n"])
 
 
@@ -220,38 +240,70 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
 
     documents: text and lang. words: code and n of the words that occur so often.
     """
-    common = bitmap(words, "code")
+    # At most SPREAD_SHARE beginnings can hold so large a share each.
+    large = max(LEAST_COUNT, (words.agg(F.sum("n")).first()[0] or 0) // SPREAD_SHARE)
+    codes = np.unique(np.append(np.uint64(0), words.select("code").toArrow()["code"].to_numpy().view(np.uint64)))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, first in _chunks(batches):
-            pairs, counts = np.unique(_neighbours(codes, first, common)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
-
-    pairs = documents.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    pairs = cut_lineage(pairs)
-    together = bitmap(pairs, "pair")
-    suffixes = pairs.agg(F.sum("n")).first()[0] or 0
-    # At most SPREAD_SHARE pairs can hold so large a share each.
-    spread = np.array(sorted(r[0] for r in pairs.where(F.col("n") > suffixes / SPREAD_SHARE).select("pair").collect()), np.uint64)
-    groups = np.uint64(1 + suffixes // GROUP_SUFFIXES)
-
-    def suffixes_of(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        places, met = _neighbours(codes, first, common)
-        goes_on = np.zeros(len(codes), bool)
-        goes_on[places[set_in(together, met)]] = True
-        return _leaves(codes, goes_on)
+        for found, first in _chunks(batches):
+            _, pairs, parts = _neighbours(_numbers(found, codes), first, codes)
+            both, counts = np.unique(pairs * np.uint64(NEXT_PARTS) + parts, return_counts=True)
+            pairs, parts = np.divmod(both.view(np.int64), NEXT_PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(parts.astype(np.int8)), pa.array(counts)], ["pair", "part", "n"])
+
+    # Dealt out by pair, the rows need no second shuffle to add up its parts.
+    parts = documents.mapInArrow(count_pairs, "pair bigint, part tinyint, n bigint").repartition("pair").groupBy("pair", "part").agg(F.sum("n").alias("n"))
+    goes_on = F.col("n") >= LEAST_COUNT
+
+    def parts_where(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, F.expr("shiftleft(1L, part)")).otherwise(F.lit(0).cast("bigint")))
+
+    longer = F.sum(F.when(goes_on, F.col("n")).otherwise(0))
+    pairs = parts.groupBy("pair").agg(F.sum("n").alias("n"), longer.alias("longer"), parts_where(goes_on).alias("open"), parts_where(F.col("n") > large).alias("large"))
+    pairs = cut_lineage(pairs.where(goes_on))
+
+    def hash_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, part = (batch[name].to_numpy().astype(np.uint64) for name in ("pair", "part"))
+            yield pa.RecordBatch.from_arrays([pa.array(_triples(pair, part).view(np.int64))], ["triple"])
+
+    def triples(parts: str) -> DataFrame:
+        each = F.explode(F.expr(f"filter(sequence(0, {NEXT_PARTS - 1}), part -> getbit({parts}, part) = 1)")).alias("part")
+        return pairs.where(F.col(parts) != 0).select("pair", each).mapInArrow(hash_triples, "triple bigint")
+
+    together = bitmap(triples("open"), "triple")
+    spread = np.array([r[0] for r in triples("large").collect()], np.int64).view(np.uint64)
+    groups = np.uint64(1 + (pairs.agg(F.sum("longer")).first()[0] or 0) // GROUP_SUFFIXES)
+
+    def suffixes_of(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers = _numbers(found, codes)
+        places, pairs, parts = _neighbours(numbers, first, codes)
+        third = np.zeros(len(numbers) + 1, bool)
+        third[places + 1] = set_in(together, _triples(pairs, parts))
+        # The third word has to follow in the same piece and be frequent as well.
+        follows = np.zeros(len(numbers), bool)
+        follows[places] = True
+        return _leaves(numbers, third[:-1] & follows, least=3)
 
     def cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves, counts in _different_leaves(suffixes_of(*chunk) for chunk in _chunks(batches)):
-            beginning = _pairs(leaves[0], leaves[1])
-            group = np.where(np.isin(beginning, spread), mix(leaves.sum(0)), beginning) % groups
+            pairs, triples = _beginnings(leaves, codes)
+            rest = np.where(np.isin(triples, spread), mix(leaves[3] * np.uint64(len(codes)) + leaves[4]), 0)
+            group = mix(mix(pairs) + leaves[2] + rest) % groups
             columns = [group.astype(np.int32), *leaves.view(np.int64), counts]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group", *_WORDS, "n"])
 
+    def spell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = codes[np.stack(np.divmod(batch["pair"].to_numpy(), len(codes)), axis=1)].view(np.int64)
+            spelled = pa.ListArray.from_arrays(pa.array(np.arange(len(both) + 1, dtype=np.int32) * 2), pa.array(both.ravel()))
+            yield pa.RecordBatch.from_arrays([spelled, batch["n"]], ["words", "n"])
+
     leaves = documents.mapInArrow(cut_suffixes, f"group int, {', '.join(f'{w} bigint' for w in _WORDS)}, n bigint")
     ordered = leaves.repartition("group").sortWithinPartitions("group", *_WORDS)
-    counts = ordered.mapInArrow(lambda batches: _read_subtrees(batches, spread), "words array<bigint>, n bigint")
-    return counts.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    counts = ordered.mapInArrow(lambda batches: _read_subtrees(batches, spread, codes), "words array<bigint>, n bigint")
+    phrases = counts.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    return pairs.select("pair", "n").mapInArrow(spell_pairs, "words array<bigint>, n bigint").unionByName(phrases)
 
 
 def collocations(documents: DataFrame) -> DataFrame:

@@ -64,6 +64,29 @@ def test_collocations_equal_counting_all_phrases(spark, changed_settings):
     assert phrases.collocations(documents.where("false")).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_passed_on(spark, changed_settings):
+    passed_on, plain = spark.sparkContext.accumulator(0), phrases._different_leaves
+
+    def counted(chunks):
+        for leaves, counts in plain(chunks):
+            passed_on.add(len(counts))
+            yield leaves, counts
+
+    changed_settings.setattr(phrases, "LEAST_COUNT", 15)
+    changed_settings.setattr(phrases, "_different_leaves", counted)
+    rng = random.Random(4)
+    # Each of 100 pairs occurs about 30 times, each of 1,000 triples about 3 times.
+    text = " ".join(rng.choice("abcdefghij") for _ in range(3000))
+    documents = spark.createDataFrame([(text, "en"), ("x y z " * 20, "en")], "text string, lang string")
+    words = documents.select(F.explode(F.split(F.trim("text"), " ")).alias("word"), "lang").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    words = words.mapInArrow(phrases._with_codes, "lang string, word string, n bigint, code bigint")
+    found = phrases.frequent_phrases(documents, words).groupBy(F.size("words")).count().collect()
+    pairs = Counter(zip(text.split(), text.split()[1:]))
+    assert dict(map(tuple, found)) == {2: 3 + sum(n >= 15 for n in pairs.values()), 3: 3, 4: 3, 5: 3}
+    # x y z x y, y z x y z, z x y z x and their ends at the end of the text
+    assert passed_on.value == 5
+
+
 def test_suffixes_that_chunks_share_are_passed_on_once(monkeypatch):
     def chunk(*codes):
         return phrases._leaves(np.array(codes, np.uint64), np.arange(len(codes)) % 3 > 0)
