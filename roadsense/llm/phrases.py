@@ -1,14 +1,13 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Pairs of frequent words are counted first, each together with one of 64 parts that the word after it
-falls into. Longer phrases are counted in suffix subtrees. Every word starts a suffix, cut off after five
-words and where its piece of text ends. Suffixes are grouped by their first three words, so that each
-group's subtree fits a budget and is built on its own; a phrase occurs as often as the leaves below it
-say in total. A beginning that holds more than a ten-thousandth of all words is spread over all groups,
-and its counts are added up afterwards.
-
-A phrase of three words is at most as frequent as its first two are with the part of the third, so
-suffixes also end where that is rare. What is frequent is told to all tasks in a bitmap of fixed size; a
+Phrases of two and three frequent words are counted first, each as itself. Longer phrases are counted in
+suffix subtrees. Every word starts a suffix, cut off after five words and where its piece of text ends.
+Suffixes are grouped by their first three words, so that each group's subtree fits a budget and is built
+on its own; a phrase occurs as often as the leaves below it say in total. A beginning that holds more than
+a ten-thousandth of all words is spread over all groups, and its counts are added up afterwards.
+
+A phrase of four words is at most as frequent as the three that it begins or ends with, so suffixes also
+end where three words are rare together. What is frequent is told to all tasks in a bitmap of fixed size; a
 rare one that shares a frequent one's bit is merely counted in vain. Every task also holds the frequent
 words, eight bytes each, and counts with their places in that list.
 
@@ -39,7 +38,7 @@ UNKNOWN_LANGUAGE = "und"
 #: Suffixes in one group, and the share of all words from which a beginning is spread over all groups.
 GROUP_SUFFIXES = 100_000
 SPREAD_SHARE = 10_000
-#: Parts into which the words after a pair fall, one bit of a number each.
+#: Parts over which a pair of two very frequent words is spread, by the word after it.
 NEXT_PARTS = 64
 #: Bytes hashed, words cut into suffixes, leaves added up, and different words and leaves remembered at a time.
 BLOCK_BYTES, CHUNK_WORDS, CHUNK_LEAVES, KEPT_WORDS, KEPT_LEAVES = 1 << 20, 1 << 20, 1 << 19, 500_000, 1_000_000
@@ -153,21 +152,20 @@ def _numbers(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(numbers: np.ndarray, first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of frequent words that follow another in their piece, both as one number, and the part that the word after them falls into."""
+    """Places of frequent words that follow another in their piece, both as one number, and the word after them (0: none or a rare one)."""
     after = np.append(np.where(first[1:], 0, numbers[1:]), np.uint64(0))
     places = 1 + np.flatnonzero((numbers[:-1] > 0) & (after[:-1] > 0))
-    return places, numbers[places - 1] * np.uint64(len(words)) + numbers[places], after[places] % np.uint64(NEXT_PARTS)
+    return places, numbers[places - 1] * np.uint64(len(words)) + numbers[places], after[places]
 
 
-def _triples(pairs: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """A hash of two words and the part of the third; it only decides what is worth counting."""
-    return mix(pairs * np.uint64(NEXT_PARTS) + parts)
+def _triples(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    """A hash of two words and the one after them."""
+    return mix(mix(pairs) + thirds)
 
 
-def _beginnings(leaves: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first two words of each leaf as one number, and the hash of both and the part of the third."""
-    pairs = leaves[0] * np.uint64(len(words)) + leaves[1]
-    return pairs, _triples(pairs, leaves[2] % np.uint64(NEXT_PARTS))
+def _beginnings(leaves: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hash of the first three words of each leaf."""
+    return _triples(leaves[0] * np.uint64(len(words)) + leaves[1], leaves[2])
 
 
 def _leaves(codes: np.ndarray, goes_on: np.ndarray, least: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,7 +203,7 @@ def _different_leaves(chunks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _read_subtrees(batches: Iterator[pa.RecordBatch], spread: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases of three words or more and their counts from leaves in order; a phrase that may go on elsewhere comes with a partial count."""
+    """Phrases of four words or more and their counts from leaves in order; a phrase that may go on elsewhere comes with a partial count."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(np.stack([batch[name].to_numpy() for name in (*_WORDS, "n")]))
@@ -221,9 +219,9 @@ def _phrases(leaves: np.ndarray, spread: np.ndarray, codes: np.ndarray) -> Itera
     words, counts = leaves[:LONGEST], leaves[LONGEST]
     if not len(counts):
         return
-    partial = np.isin(_beginnings(words.view(np.uint64), codes)[1], spread)
-    fresh = np.append(True, (words[:2, 1:] != words[:2, :-1]).any(axis=0))
-    for k in range(2, LONGEST):
+    partial = np.isin(_beginnings(words.view(np.uint64), codes), spread)
+    fresh = np.append(True, (words[:3, 1:] != words[:3, :-1]).any(axis=0))
+    for k in range(3, LONGEST):
         fresh = fresh | np.append(True, words[k, 1:] != words[k, :-1])
         starts = np.flatnonzero(fresh)
         totals = np.add.reduceat(counts, starts)
@@ -242,68 +240,69 @@ def frequent_phrases(documents: DataFrame, words: DataFrame) -> DataFrame:
     """
     # At most SPREAD_SHARE beginnings can hold so large a share each.
     large = max(LEAST_COUNT, (words.agg(F.sum("n")).first()[0] or 0) // SPREAD_SHARE)
-    codes = np.unique(np.append(np.uint64(0), words.select("code").toArrow()["code"].to_numpy().view(np.uint64)))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, first in _chunks(batches):
-            _, pairs, parts = _neighbours(_numbers(found, codes), first, codes)
-            both, counts = np.unique(pairs * np.uint64(NEXT_PARTS) + parts, return_counts=True)
-            pairs, parts = np.divmod(both.view(np.int64), NEXT_PARTS)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(parts.astype(np.int8)), pa.array(counts)], ["pair", "part", "n"])
-
-    # Dealt out by pair, the rows need no second shuffle to add up its parts.
-    parts = documents.mapInArrow(count_pairs, "pair bigint, part tinyint, n bigint").repartition("pair").groupBy("pair", "part").agg(F.sum("n").alias("n"))
-    goes_on = F.col("n") >= LEAST_COUNT
+    def in_order(words: DataFrame) -> np.ndarray:
+        return np.unique(words.select("code").toArrow()["code"].to_numpy().view(np.uint64))
 
-    def parts_where(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, F.expr("shiftleft(1L, part)")).otherwise(F.lit(0).cast("bigint")))
+    codes = np.append(np.uint64(0), in_order(words))
+    common = np.isin(codes, in_order(words.where(F.col("n") > large)))
 
-    longer = F.sum(F.when(goes_on, F.col("n")).otherwise(0))
-    pairs = parts.groupBy("pair").agg(F.sum("n").alias("n"), longer.alias("longer"), parts_where(goes_on).alias("open"), parts_where(F.col("n") > large).alias("large"))
-    pairs = cut_lineage(pairs.where(goes_on))
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, first in _chunks(batches):
+            _, pairs, thirds = _neighbours(_numbers(found, codes), first, codes)
+            _, chosen, counts = np.unique(_triples(pairs, thirds), return_index=True, return_counts=True)
+            pairs, thirds = pairs[chosen], thirds[chosen]
+            one, two = np.divmod(pairs, np.uint64(len(codes)))
+            parts = np.where(common[one] & common[two], 1 + thirds % np.uint64(NEXT_PARTS), 0)
+            columns = [pairs.view(np.int64), parts.astype(np.int8), thirds.astype(np.int32), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "part", "third", "n"])
+
+    # Dealt out by pair and part, the rows need no second shuffle to add up a pair that is in one part.
+    total, often = F.sum("n").alias("n"), F.col("n") >= LEAST_COUNT
+    counted = documents.mapInArrow(count_triples, "pair bigint, part tinyint, third int, n bigint").repartition("pair", "part").groupBy("pair", "part", "third").agg(total)
+    # Each row counts for its pair, where third is 0, and a frequent one for itself as well.
+    thirds = F.explode(F.when(often & (F.col("third") > 0), F.array(F.lit(0), "third")).otherwise(F.array(F.lit(0)))).alias("third")
+    counted = counted.select("pair", "part", thirds, "n").groupBy("pair", "part", "third").agg(total).where(often | (F.col("part") > 0))
+    short = cut_lineage(counted.groupBy("pair", "third").agg(total).where(often))
+    triples = short.where("third > 0")
 
     def hash_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair, part = (batch[name].to_numpy().astype(np.uint64) for name in ("pair", "part"))
-            yield pa.RecordBatch.from_arrays([pa.array(_triples(pair, part).view(np.int64))], ["triple"])
-
-    def triples(parts: str) -> DataFrame:
-        each = F.explode(F.expr(f"filter(sequence(0, {NEXT_PARTS - 1}), part -> getbit({parts}, part) = 1)")).alias("part")
-        return pairs.where(F.col(parts) != 0).select("pair", each).mapInArrow(hash_triples, "triple bigint")
+            pair, third = (batch[name].to_numpy().astype(np.uint64) for name in ("pair", "third"))
+            yield pa.RecordBatch.from_arrays([pa.array(_triples(pair, third).view(np.int64))], ["triple"])
 
-    together = bitmap(triples("open"), "triple")
-    spread = np.array([r[0] for r in triples("large").collect()], np.int64).view(np.uint64)
-    groups = np.uint64(1 + (pairs.agg(F.sum("longer")).first()[0] or 0) // GROUP_SUFFIXES)
+    together = bitmap(triples.select("pair", "third").mapInArrow(hash_triples, "triple bigint"), "triple")
+    spread = triples.where(F.col("n") > large).select("pair", "third").mapInArrow(hash_triples, "triple bigint")
+    spread = np.array([r[0] for r in spread.collect()], np.int64).view(np.uint64)
+    groups = np.uint64(1 + (triples.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES)
 
     def suffixes_of(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         numbers = _numbers(found, codes)
-        places, pairs, parts = _neighbours(numbers, first, codes)
-        third = np.zeros(len(numbers) + 1, bool)
-        third[places + 1] = set_in(together, _triples(pairs, parts))
-        # The third word has to follow in the same piece and be frequent as well.
-        follows = np.zeros(len(numbers), bool)
-        follows[places] = True
-        return _leaves(numbers, third[:-1] & follows, least=3)
+        places, pairs, thirds = _neighbours(numbers, first, codes)
+        ends = np.zeros(len(numbers) + 1, bool)
+        ends[places + 1] = (thirds > 0) & set_in(together, _triples(pairs, thirds))
+        # A fourth word has to end three frequent words, as the third does.
+        return _leaves(numbers, ends[:-1] & np.append(False, ends[:-2]), least=4)
 
     def cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves, counts in _different_leaves(suffixes_of(*chunk) for chunk in _chunks(batches)):
-            pairs, triples = _beginnings(leaves, codes)
+            triples = _beginnings(leaves, codes)
             rest = np.where(np.isin(triples, spread), mix(leaves[3] * np.uint64(len(codes)) + leaves[4]), 0)
-            group = mix(mix(pairs) + leaves[2] + rest) % groups
-            columns = [group.astype(np.int32), *leaves.view(np.int64), counts]
+            columns = [(mix(triples + rest) % groups).astype(np.int32), *leaves.view(np.int64), counts]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group", *_WORDS, "n"])
 
-    def spell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = codes[np.stack(np.divmod(batch["pair"].to_numpy(), len(codes)), axis=1)].view(np.int64)
-            spelled = pa.ListArray.from_arrays(pa.array(np.arange(len(both) + 1, dtype=np.int32) * 2), pa.array(both.ravel()))
+            numbers = np.stack([*np.divmod(batch["pair"].to_numpy(), len(codes)), batch["third"].to_numpy()], axis=1)
+            ends = np.cumsum(np.append(0, (numbers > 0).sum(axis=1)), dtype=np.int32)
+            spelled = pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[numbers[numbers > 0]].view(np.int64)))
             yield pa.RecordBatch.from_arrays([spelled, batch["n"]], ["words", "n"])
 
     leaves = documents.mapInArrow(cut_suffixes, f"group int, {', '.join(f'{w} bigint' for w in _WORDS)}, n bigint")
     ordered = leaves.repartition("group").sortWithinPartitions("group", *_WORDS)
     counts = ordered.mapInArrow(lambda batches: _read_subtrees(batches, spread, codes), "words array<bigint>, n bigint")
     phrases = counts.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    return pairs.select("pair", "n").mapInArrow(spell_pairs, "words array<bigint>, n bigint").unionByName(phrases)
+    return short.select("pair", "third", "n").mapInArrow(spell, "words array<bigint>, n bigint").unionByName(phrases)
 
 
 def collocations(documents: DataFrame) -> DataFrame:

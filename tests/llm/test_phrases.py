@@ -83,8 +83,26 @@ def test_rare_phrases_of_frequent_pairs_are_not_passed_on(spark, changed_setting
     found = phrases.frequent_phrases(documents, words).groupBy(F.size("words")).count().collect()
     pairs = Counter(zip(text.split(), text.split()[1:]))
     assert dict(map(tuple, found)) == {2: 3 + sum(n >= 15 for n in pairs.values()), 3: 3, 4: 3, 5: 3}
-    # x y z x y, y z x y z, z x y z x and their ends at the end of the text
-    assert passed_on.value == 5
+    # x y z x y, y z x y z, z x y z x and z x y z at the end of the text
+    assert passed_on.value == 4
+
+
+def test_frequent_phrases_of_three_words_pass_no_suffix_on(spark, changed_settings):
+    passed_on, plain = spark.sparkContext.accumulator(0), phrases._different_leaves
+
+    def counted(chunks):
+        for leaves, counts in plain(chunks):
+            passed_on.add(len(counts))
+            yield leaves, counts
+
+    changed_settings.setattr(phrases, "LEAST_COUNT", 15)
+    changed_settings.setattr(phrases, "_different_leaves", counted)
+    # new york city is frequent, but no word is often before or after it.
+    text = " ".join(f"new york city w{k % 10} v{k % 9}" for k in range(90))
+    documents = spark.createDataFrame([(text, "en")], "text string, lang string")
+    found = {r.phrase: r.a for r in phrases.collocations(documents).collect()}
+    assert found == {"new york city": 90}
+    assert passed_on.value == 0
 
 
 def test_suffixes_that_chunks_share_are_passed_on_once(monkeypatch):
