@@ -5,7 +5,8 @@ exactly the token sequences that BPE produces. A merge (a, b) -> c applies one g
 that a's arcs enter loses its arc b, and every state with an arc a gains an arc c. Each gadget is
 stored as those two facts, so the automaton takes memory in proportion to the merges; a
 transition between two tokens is resolved from them once and then kept in a table. A word is
-encoded by the one path that spells it, and decoded by joining the labels of its arcs.
+encoded by the one path that spells it, and decoded by joining the labels of its arcs. Every
+beginning of a path is the path of what it spells, so words share the paths of their beginnings.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -36,10 +38,10 @@ SPACE_RUN = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
 SPACES = re.compile(rf"[{SPACE}]+")
 #: Longest run of white space given to tiktoken, whose word split fails on a run of about a million.
 LONGEST_SPACES = 100_000
-#: Encoded words kept by each Python worker, about 200 bytes each.
-KEPT_WORDS = 400_000
-#: Bytes of the longest label that is looked for.
-LONGEST_LABEL = 256
+#: Encoded words, and as many texts between spaces, kept by each Python worker, about 200 bytes each.
+KEPT_WORDS = 800_000
+#: Bytes of the longest label that is looked for, and of the longest word whose beginnings are kept.
+LONGEST_LABEL, LONGEST_KEPT = 256, 64
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ class MergeAutomaton:
         self._removed: dict[tuple[int, int], int] = {}
         self._made: dict[int, tuple[int, int, int]] = {}
         self._steps: dict[tuple[int, int], bool] = {}
+        self._joins: dict[bytes, bool] = {}
         merged = {c for _, _, c in vocabulary.merges}
         self._arcs = {_letters(label): i for i, label in enumerate(self.labels) if len(label) == 1 and i not in merged}
         for rank, (a, b, c) in enumerate(vocabulary.merges):
@@ -97,8 +100,20 @@ class MergeAutomaton:
         self._trie = ahocorasick.Automaton()
         for label in self._arcs:
             self._trie.add_word(label, 0)
-        self._kept_words = _Kept(lambda word: array("I", self.encode_word(word.encode("utf-8", "surrogatepass"))).tobytes())
-        self._chunks = _Kept(lambda chunk: self._kept_words[f" {chunk}"] if chunk.isalpha() else self._words(f" {chunk}"))
+        self._ids = [array("I", [i]).tobytes() for i in range(len(self.labels))]
+        self._backwards = ahocorasick.Automaton()
+        #: The longest arc that ends in some letters, and the next shorter one for each arc; letters are read backwards.
+        self._last: dict[str, int] = {}
+        for label, i in self._arcs.items():
+            self._backwards.add_word(label[::-1], 0)
+            self._last[label[::-1]] = i
+        for label in list(self._last):
+            for size in range(1, len(label)):
+                if label[:size] not in self._last:
+                    self._last[label[:size]] = self._last[label[: size - 1]]
+        self._shorter = [self._last.get(_letters(label)[:0:-1], -1) for label in self.labels]
+        self._paths = _Kept(self._path)
+        self._chunks = _Kept(self._chunk)
         self._flat = np.frombuffer(b"".join(self.labels), np.uint8)
         self._sizes = np.array([len(label) for label in self.labels], np.int64)
         self._starts = np.cumsum(self._sizes) - self._sizes
@@ -159,6 +174,23 @@ class MergeAutomaton:
                 size -= 1
         return path
 
+    def _path(self, spelled: str) -> bytes:
+        """Token ids of a word of at most LONGEST_KEPT letters: the path of its beginning and one arc more."""
+        if spelled in self._arcs:
+            return self._ids[self._arcs[spelled]]
+        backwards = spelled[::-1]
+        token = self._last[backwards[: self._backwards.longest_prefix(backwards)]]
+        while True:
+            ids = self._ids[token]
+            before = self._paths[spelled[: -len(self.labels[token])]]
+            join = before[-4:] + ids
+            known = self._joins.get(join)
+            if known is None:
+                known = self._joins[join] = self._follows(int.from_bytes(before[-4:], sys.byteorder), token)
+            if known:
+                return before + ids
+            token = self._shorter[token]
+
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
         if self._special_pattern and self._special_pattern.search(text):
@@ -173,7 +205,22 @@ class MergeAutomaton:
         return self._words(first) + b"".join(map(self._chunks.__getitem__, chunks))
 
     def _words(self, text: str) -> bytes:
-        return b"".join(map(self._kept_words.__getitem__, WORDS.findall(text)))
+        return b"".join(map(self._word, WORDS.findall(text)))
+
+    def _word(self, word: str) -> bytes:
+        spelled = word if word.isascii() else _letters(word.encode("utf-8", "surrogatepass"))
+        if len(spelled) <= LONGEST_KEPT:
+            return self._paths[spelled]
+        return array("I", self.encode_word(spelled.encode("latin-1"))).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Token ids of the text between two spaces, with the space before it."""
+        if chunk.isalpha():
+            return self._word(f" {chunk}")
+        start, end = chunk[:-1], chunk[-1:]
+        if end.isascii() and start.isalpha():
+            return self._chunks[start] + self._word(end)
+        return self._words(f" {chunk}")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The joined labels of token ids; null or unknown ids have none."""
@@ -190,17 +237,21 @@ def _letters(label: bytes) -> str:
 
 
 class _Kept(dict):
-    """Encoded words, or text between two spaces with the space before it, computed when first asked for."""
+    """Encoded texts, computed when first asked for; those not asked for in a while are forgotten."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self._encode(text)
+        ids = self._older.get(text)
+        if ids is None:
+            ids = self._encode(text)
         if len(text) < 100:
+            if len(self) >= KEPT_WORDS // 2:
+                self._older = dict(self)
+                self.clear()
             self[text] = ids
         return ids
 

@@ -35,6 +35,17 @@ def test_automaton_encodes_and_decodes_as_the_library(library):
         assert automaton.decode(ids).decode("utf-8", "replace") == library.decode(expected, skip_special_tokens=False) == text
 
 
+def test_words_in_use_stay_encoded_among_many_rare_ones(library, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 40)
+    automaton = bpe.MergeAutomaton(bpe.read_vocabulary())
+    encoded, plain = [], automaton._chunks._encode
+    automaton._chunks._encode = lambda chunk: encoded.append(chunk) or plain(chunk)
+    text = " ".join(f"often rare{k}. xq{'abcdefghij'[k % 10] * (k // 10)}zj," for k in range(300))
+    assert np.frombuffer(automaton.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoded.count("often") == 1
+    assert len(automaton._chunks) + len(automaton._chunks._older) <= 40
+
+
 def test_columns_of_ids_and_texts(spark):
     tokenizer = bpe.BpeTokenizer(spark)
     texts = spark.createDataFrame([(t,) for t in [None, *odd_texts(50)]], "text string")
